@@ -1,0 +1,54 @@
+"""A join for the places where single order rows, which cannot be pre-aggregated, meet another table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quayside.functions.frames import having_key_in, lacking_key_in
+
+# Session setting: from about how many rows on a key is kept out of the shuffle.
+HOT_KEY_ROWS_SETTING = "spark.quayside.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 100_000
+
+# Bounds both broadcasts. Each key beyond it holds under 1/5000 of the rows and is shuffled as usual.
+MAX_HOT_KEYS = 5_000
+
+# How often a key right at the threshold is expected to show up in the probe.
+_SIGHTINGS = 100
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The heaviest values of ``key`` as a small fixed table, or None if no value is heavy.
+
+    The weights are estimates. They only choose the route that a row takes, never its result.
+    """
+    spark = rows.sparkSession
+    threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    sightings = min(_SIGHTINGS, threshold)
+    keys = rows.select(*key)
+    weights = keys.sample(sightings / threshold, seed=0).groupBy(*key).count()
+    heaviest = weights.where(f"count >= {sightings}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    if not heaviest:
+        return None
+    values = pa.table({column: [row[column] for row in heaviest] for column in key})
+    return spark.createDataFrame(values, keys.schema)
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """``rows.join(table, key, how)`` for a ``table`` with at most one row per key, safe against hot keys.
+
+    Rows of hot keys stay in the tasks that read them and get their few table rows by broadcast.
+    All other rows take the ordinary join. ``how`` is inner, left, left_semi or left_anti.
+    """
+    key = list(key)
+    heavy = hot_keys(rows, key)
+    if heavy is None:
+        return rows.join(table, key, how)
+    heavy = F.broadcast(heavy)
+    in_place = having_key_in(rows, heavy, key).join(F.broadcast(having_key_in(table, heavy, key)), key, how)
+    shuffled = lacking_key_in(rows, heavy, key).join(table, key, how)
+    return in_place.unionByName(shuffled)
