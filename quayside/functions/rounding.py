@@ -40,6 +40,19 @@ def whole_mean(values: str) -> str:
     return whole_ratio(f"sum({values})", f"count({values})")
 
 
+def fractional_mean(values: str, digits: int) -> str:
+    """Aggregate: the mean of floating-point ``values``, nulls skipped.
+
+    Whole parts are summed apart from fractions, so that one huge outlier cannot blur the digit that
+    decides the rounding.
+    """
+    count, wholes, fractions = f"count({values})", f"sum(BIGINT({values}))", f"sum({values} - BIGINT({values}))"
+    sign = f"IF({wholes} + {fractions} < 0, -1, 1)"
+    remainder = f"({wholes} % {count} + {fractions}) / {count} * 1e{digits}"
+    half = 0.5 + TOLERANCE * 10**digits
+    return f"((({wholes} div {count}) * {10**digits} + {sign} * floor({sign} * {remainder} + {half!r}D)) / 1e{digits})"
+
+
 def percent_of_rows(flag: str, digits: int) -> str:
     """Aggregate: the percentage of all rows where ``flag`` holds; a null flag counts as false."""
     return percent(f"count_if({flag})", "count(*)", digits)

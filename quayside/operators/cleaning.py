@@ -56,7 +56,7 @@ def lowest_counts(inventory: DataFrame) -> DataFrame:
         inventory,
         CELL,
         stock_level="min(stock_level)",
-        pair=f"min(shiftleft(CAST(stock_level AS BIGINT), 32) + (warehouse_capacity + {2**31}L))",
+        pair=f"min(shiftleft(CAST(stock_level AS BIGINT), 32) | (warehouse_capacity + {2**31}L))",
         capacity_without_stock="min(IF(stock_level IS NULL, warehouse_capacity, NULL))",
     )
     capacity = f"""CASE

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate
 from quayside.functions.matrix import matrix
-from quayside.functions.rounding import percent_of_rows, rounded
+from quayside.functions.rounding import fractional_mean, percent_of_rows
 
 
 def by_product(production: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def by_product(production: DataFrame) -> DataFrame:
     return aggregate(
         production,
         ["plant", "product"],
-        avg_utilization=rounded("avg(utilization_rate)", 3),
+        avg_utilization=fractional_mean("utilization_rate", 3),
         over_capacity_pct=percent_of_rows("over_capacity", 1),
     )
 
@@ -27,7 +27,7 @@ def by_site(cells: DataFrame) -> DataFrame:
         cells.where("plant IS NOT NULL"),
         ["plant", "region", "product"],
         days="count(*)",
-        avg_utilization=rounded("avg(utilization_rate)", 4),
+        avg_utilization=fractional_mean("utilization_rate", 4),
         over_capacity_days="count_if(over_capacity)",
         over_capacity_pct=percent_of_rows("over_capacity", 2),
     )
@@ -35,5 +35,5 @@ def by_site(cells: DataFrame) -> DataFrame:
 
 def product_matrix(production: DataFrame, plants: Sequence[str], digits: int = 3) -> DataFrame:
     """Mean utilization with one row per product and one column per given plant; the rest are pooled."""
-    measure = rounded("avg(utilization_rate)", digits)
+    measure = fractional_mean("utilization_rate", digits)
     return matrix(production, down="product", across="plant", shown=plants, rest="other_plants", measure=measure)
