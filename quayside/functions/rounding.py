@@ -40,17 +40,19 @@ def whole_mean(values: str) -> str:
     return whole_ratio(f"sum({values})", f"count({values})")
 
 
-def fractional_mean(values: str, digits: int) -> str:
-    """Aggregate: the mean of floating-point ``values``, nulls skipped.
+def mean_ratio(numerator: str, denominator: str, digits: int) -> str:
+    """Aggregate: the unweighted mean of the rows' own ratios, skipping nulls and zero denominators.
 
     Whole parts are summed apart from fractions, so that one huge outlier cannot blur the digit that
     decides the rounding.
     """
-    count, wholes, fractions = f"count({values})", f"sum(BIGINT({values}))", f"sum({values} - BIGINT({values}))"
+    divisor = f"IF({denominator} = 0, NULL, {denominator})"
+    count, wholes = f"count({numerator} div {divisor})", f"sum({numerator} div {divisor})"
+    fractions = f"sum({numerator} % {divisor} / {divisor})"
     sign = f"IF({wholes} + {fractions} < 0, -1, 1)"
     remainder = f"({wholes} % {count} + {fractions}) / {count} * 1e{digits}"
-    half = 0.5 + TOLERANCE * 10**digits
-    return f"((({wholes} div {count}) * {10**digits} + {sign} * floor({sign} * {remainder} + {half!r}D)) / 1e{digits})"
+    last_places = f"{sign} * floor({sign} * {remainder} + {0.5 + TOLERANCE * 10**digits!r}D)"
+    return f"((({wholes} div {count}) * {10**digits} + {last_places}) / 1e{digits})"
 
 
 def percent_of_rows(flag: str, digits: int) -> str:

@@ -82,10 +82,10 @@ def silver_inventory(inventory: DataFrame) -> DataFrame:
 
 
 def silver_tables(raw: Mapping[str, DataFrame], drop_order_copies: bool = False) -> dict[str, DataFrame]:
-    """Clean all three tables. Exact copies of orders count as orders unless ``drop_order_copies`` is set."""
-    orders = raw[ORDERS.name]
-    return {
-        ORDERS.name: silver_orders(without_exact_copies(orders) if drop_order_copies else orders),
-        PRODUCTION.name: silver_production(raw[PRODUCTION.name]),
-        INVENTORY.name: silver_inventory(raw[INVENTORY.name]),
+    """Clean raw tables, given by name. Exact copies of orders count unless ``drop_order_copies`` is set."""
+    steps = {
+        ORDERS.name: lambda orders: silver_orders(without_exact_copies(orders) if drop_order_copies else orders),
+        PRODUCTION.name: silver_production,
+        INVENTORY.name: silver_inventory,
     }
+    return {name: steps[name](rows) for name, rows in raw.items()}

@@ -12,6 +12,7 @@ from quayside.functions.frames import aggregate, derive, total
 from quayside.functions.rounding import percent, percent_of_rows
 from quayside.functions.skew import lookup
 from quayside.schemas import ORDERS
+from quayside.session import checkpointed
 
 # Each order column and the name under which its distinct values are counted.
 _VALUE_COUNTS = {
@@ -24,28 +25,25 @@ _VALUE_COUNTS = {
 }
 
 
-def repeated_ids(orders: DataFrame) -> DataFrame:
-    """Each repeated order number with its ``row_count`` and whether it is ``divergent``.
-
-    Comparing a column's minimum and maximum needs constant memory per id, unlike counting its values.
-    """
-    differs = " OR ".join(f"min({column}) < max({column})" for column in _VALUE_COUNTS)
-    groups = aggregate(orders, ORDERS.key, row_count="count(*)", divergent=f"coalesce({differs}, false)")
-    return groups.where("row_count > 1")
-
-
 def _rows_of(orders: DataFrame, ids: DataFrame) -> DataFrame:
     return lookup(orders, ids.select(*ORDERS.key), ORDERS.key, "left_semi")
 
 
 def repeated_rows(orders: DataFrame) -> DataFrame:
-    """All rows of every repeated order number."""
-    return _rows_of(orders, repeated_ids(orders))
+    """All rows of every repeated order number. They are few, so the finer checks start from them."""
+    return _rows_of(orders, aggregate(orders, ORDERS.key, row_count="count(*)").where("row_count > 1"))
+
+
+def _judged_ids(repeated: DataFrame) -> DataFrame:
+    """Each id with its ``row_count`` and whether it is ``divergent``, in constant memory per id."""
+    differs = " OR ".join(f"min({column}) < max({column})" for column in _VALUE_COUNTS)
+    return aggregate(repeated, ORDERS.key, row_count="count(*)", divergent=f"coalesce({differs}, false)")
 
 
 def divergent_rows(orders: DataFrame) -> DataFrame:
     """All rows of every divergent order number."""
-    return _rows_of(orders, repeated_ids(orders).where("divergent"))
+    repeated = checkpointed(repeated_rows(orders))
+    return _rows_of(repeated, _judged_ids(repeated).where("divergent"))
 
 
 def classes(orders: DataFrame) -> DataFrame:
@@ -58,7 +56,7 @@ def classes(orders: DataFrame) -> DataFrame:
 def summary(orders: DataFrame) -> DataFrame:
     """One row: repeated order numbers by kind, and the rows that the divergent ones hold."""
     return aggregate(
-        repeated_ids(orders),
+        _judged_ids(repeated_rows(orders)),
         duplicate_groups="count(*)",
         identical_groups="count_if(NOT divergent)",
         divergent_groups="count_if(divergent)",

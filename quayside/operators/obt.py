@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from quayside.functions import daysets
 from quayside.functions.frames import aggregate, derive, total, union_all
 from quayside.functions.periods import month_start
 from quayside.functions.rounding import mean
@@ -37,9 +38,15 @@ def join_cells(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(right.hint("merge"), list(CELL), how)
 
 
+def _with_counted(cells: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Add ``counted``: whether ``inventory`` has a row for the cell. Its day masks are all that is joined."""
+    blocks = derive(cells, block=daysets.block_of("date")).join(daysets.day_masks(inventory, SITE), [*SITE, "block"], "left")
+    return blocks.selectExpr(*cells.columns, f"coalesce((days & {daysets.bit_of('date')}) <> 0, false) AS counted")
+
+
 def on_stocked_days(cells: DataFrame, inventory: DataFrame) -> DataFrame:
     """The ``cells`` for which ``inventory``, raw or silver, has a row: those that reach the gold table."""
-    return join_cells(cells, inventory.select(*CELL).distinct(), "left_semi")
+    return _with_counted(cells, inventory).where("counted").drop("counted")
 
 
 def with_orders(cells: DataFrame, orders: DataFrame) -> DataFrame:
@@ -83,10 +90,9 @@ def reconciliation(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     The outcomes are ``null_key`` (no region or product), ``unknown_site`` (never stocked),
     ``no_stock_row`` (no count on the order day) and ``matched``. All four are always listed.
     """
-    placed = orders.selectExpr("order_date AS date", *SITE, "1 AS orders", "quantity", "false AS counted")
-    counts = inventory.selectExpr(*CELL, "true AS counted")
+    placed = aggregate(orders.withColumnRenamed("order_date", "date"), CELL, orders="count(*)", quantity="sum(quantity)")
+    cells = union_all([_with_counted(placed, inventory), inventory.selectExpr(*SITE, "true AS counted")])
     sums = {"orders": total("orders"), "quantity": total("quantity")}
-    cells = aggregate(union_all([placed, counts]), CELL, **sums, counted="bool_or(counted)")
     outcome = """CASE
         WHEN region IS NULL OR product IS NULL THEN 'null_key'
         WHEN counted THEN 'matched'

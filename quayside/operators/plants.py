@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate
 from quayside.functions.matrix import matrix
-from quayside.functions.rounding import fractional_mean, percent_of_rows
+from quayside.functions.rounding import mean_ratio, percent_of_rows
+
+
+def _mean_utilization(digits: int) -> str:
+    return mean_ratio("produced_quantity", "production_capacity", digits)
 
 
 def by_product(production: DataFrame) -> DataFrame:
@@ -16,7 +20,7 @@ def by_product(production: DataFrame) -> DataFrame:
     return aggregate(
         production,
         ["plant", "product"],
-        avg_utilization=fractional_mean("utilization_rate", 3),
+        avg_utilization=_mean_utilization(3),
         over_capacity_pct=percent_of_rows("over_capacity", 1),
     )
 
@@ -27,7 +31,7 @@ def by_site(cells: DataFrame) -> DataFrame:
         cells.where("plant IS NOT NULL"),
         ["plant", "region", "product"],
         days="count(*)",
-        avg_utilization=fractional_mean("utilization_rate", 4),
+        avg_utilization=_mean_utilization(4),
         over_capacity_days="count_if(over_capacity)",
         over_capacity_pct=percent_of_rows("over_capacity", 2),
     )
@@ -35,5 +39,5 @@ def by_site(cells: DataFrame) -> DataFrame:
 
 def product_matrix(production: DataFrame, plants: Sequence[str], digits: int = 3) -> DataFrame:
     """Mean utilization with one row per product and one column per given plant; the rest are pooled."""
-    measure = fractional_mean("utilization_rate", digits)
+    measure = _mean_utilization(digits)
     return matrix(production, down="product", across="plant", shown=plants, rest="other_plants", measure=measure)

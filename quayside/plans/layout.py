@@ -20,10 +20,6 @@ DISTINCT_ORDERS = "silver/distinct_orders"
 COPIES_REPORT = "silver/copies_removed.json"
 OBT = "gold/obt"
 
-# The change message last applied to each key, so that an older one can be told and turned away.
-ORDER_LEDGER = "ledger/orders"
-INVENTORY_LEDGER = "ledger/inventory"
-
 LAYERS = {
     "bronze": tuple(f"bronze/{dataset.name}" for dataset in CORE_DATASETS),
     "silver": (SILVER_ORDERS, SILVER_PRODUCTION, SILVER_INVENTORY),
@@ -31,6 +27,11 @@ LAYERS = {
 }
 
 
+def ledger_of(table: str) -> str:
+    """The table that holds the change message last applied to each key of ``table``."""
+    return f"ledger/{table}"
+
+
 def read_layer(stored: Snapshot, layer: str) -> dict[str, DataFrame]:
     """The tables of a layer by their short names, such as ``orders``."""
     return {name.removeprefix(f"{layer}/"): stored.read(name) for name in LAYERS[layer]}

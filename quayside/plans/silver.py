@@ -10,22 +10,22 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, union_all
 from quayside.operators.cleaning import silver_tables, without_exact_copies
-from quayside.plans.layout import COPIES_REPORT, DISTINCT_ORDERS, INVENTORY_LEDGER, ORDER_LEDGER, read_layer, write_layer
+from quayside.plans.layout import COPIES_REPORT, DISTINCT_ORDERS, ledger_of, read_layer, write_layer
 from quayside.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
 
 def transform(lake: Lake, bronze: Mapping[str, DataFrame] | None = None, drop_order_copies: bool = False) -> None:
-    """Rebuild the three silver tables from ``bronze``, by default the lake's own bronze layer.
+    """Rebuild the silver table of each table in ``bronze``, by default the lake's whole bronze layer.
 
     Merged changes go with the old tables, so their ledgers are reset and the feeds can be applied anew.
     """
     with lake.commit() as commit:
         raw = read_layer(commit, "bronze") if bronze is None else bronze
         write_layer(commit, "silver", silver_tables(raw, drop_order_copies))
-        commit.forget(ORDER_LEDGER)
-        commit.forget(INVENTORY_LEDGER)
+        for name in raw:
+            commit.forget(ledger_of(f"silver/{name}"))
 
 
 def removal_report(lake: Lake, bronze: Mapping[str, DataFrame] | None = None) -> DataFrame:

@@ -8,21 +8,18 @@ from quayside.plans import layout, refresh
 from quayside.queries import inputs
 from quayside.schemas import INVENTORY_UPDATES, ORDER_UPDATES, ORDERS
 from quayside.sources.extract import read_extract
-from quayside.sources.lake import Lake
 
 
 def orders_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the orders, merge later deliveries, corrections and new orders into them, and return them all."""
-    lake = Lake.at(spark, lake_dir)
-    lake.replace(layout.SILVER_ORDERS, inputs.orders(spark, data_dir))
+    lake = inputs.lake_with_silver(spark, data_dir, lake_dir, only=ORDERS)
     refresh.merge_orders(lake, read_extract(spark, data_dir, ORDER_UPDATES))
     return lake.read(layout.SILVER_ORDERS).selectExpr(*ORDERS.columns)
 
 
 def inventory_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store silver stock, merge recounts and further days into it, and return the whole table."""
-    lake = Lake.at(spark, lake_dir)
-    lake.replace(layout.SILVER_INVENTORY, inputs.stock_cells(spark, data_dir))
+    lake = inputs.lake_with_silver(spark, data_dir, lake_dir, only=INVENTORY)
     refresh.merge_inventory(lake, read_extract(spark, data_dir, INVENTORY_UPDATES))
     return lake.read(layout.SILVER_INVENTORY)
 

@@ -56,10 +56,10 @@ def gold_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return obt.one_big_table(**cleaning.silver_tables(raw_tables(spark, data_dir)))
 
 
-def lake_with_silver(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Lake:
-    """A lake whose silver layer has just been built from the extract."""
+def lake_with_silver(spark: SparkSession, data_dir: str, lake_dir: str | None, only: Dataset | None = None) -> Lake:
+    """A lake whose silver layer, or ``only`` one table of it, has just been built from the extract."""
     lake = Lake.at(spark, lake_dir)
-    silver.transform(lake, raw_tables(spark, data_dir))
+    silver.transform(lake, {only.name: read_extract(spark, data_dir, only)} if only else raw_tables(spark, data_dir))
     return lake
 
 

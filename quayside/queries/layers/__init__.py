@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import cleaning, obt, slicing
+from quayside.operators import obt, slicing
 from quayside.operators.slicing import Slice
 from quayside.plans import bronze, gold, layout, medallion, silver
 from quayside.queries import inputs
 from quayside.queries.defaults import WESTERN_SLICE
-from quayside.schemas import INVENTORY, ORDERS
+from quayside.schemas import INVENTORY, ORDERS, PRODUCTION
 from quayside.session import scratch_path
 from quayside.sources.csv_exports import CsvExports, write_exports
 from quayside.sources.extract import read_extract
@@ -52,17 +52,17 @@ def silver_transform(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 def silver_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store and return all order rows with lead time, delay and the on-time flag."""
-    return Lake.at(spark, lake_dir).replace(layout.SILVER_ORDERS, inputs.orders(spark, data_dir))
+    return inputs.lake_with_silver(spark, data_dir, lake_dir, only=ORDERS).read(layout.SILVER_ORDERS)
 
 
 def silver_production(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store and return one production row per cell, with its utilization and over-capacity flag."""
-    return Lake.at(spark, lake_dir).replace(layout.SILVER_PRODUCTION, inputs.production(spark, data_dir))
+    return inputs.lake_with_silver(spark, data_dir, lake_dir, only=PRODUCTION).read(layout.SILVER_PRODUCTION)
 
 
 def silver_inventory(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store and return one stock count per cell, with its flags and warehouse utilization."""
-    return Lake.at(spark, lake_dir).replace(layout.SILVER_INVENTORY, inputs.stock_cells(spark, data_dir))
+    return inputs.lake_with_silver(spark, data_dir, lake_dir, only=INVENTORY).read(layout.SILVER_INVENTORY)
 
 
 def orders_exact_dedup(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.functions.frames import union_all
 from quayside.operators import causes, exposure
 from quayside.operators.slicing import EVERYTHING, Slice
 from quayside.queries import inputs
@@ -48,8 +49,10 @@ def stockout_free_otif(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliced_stockout_free_otif(spark: SparkSession, data_dir: str, selection: Slice = WESTERN_SLICE) -> DataFrame:
     """A slice's OTIF now, and if its orders that met a stockout had done as well as the rest."""
-    cells = inputs.stock_and_order_cells(spark, data_dir, selection)
-    return exposure.sliced_stockout_free_otif(*_orders_and_counts(spark, data_dir), cells, selection)
+    orders, counts = _orders_and_counts(spark, data_dir)
+    # Of the cells without orders only the keys matter, and the raw counts have those.
+    cells = union_all([inputs.order_cells(spark, data_dir, selection), counts])
+    return exposure.sliced_stockout_free_otif(orders, counts, cells, selection)
 
 
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
