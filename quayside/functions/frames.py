@@ -6,10 +6,11 @@ operators costs several per node; on interactive slices that overhead rivals the
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.session import checkpointed
@@ -31,8 +32,8 @@ def total(values: str, where: str | None = None) -> str:
 
 
 def text_literal(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a SQL string literal. Braces are escaped too, or Spark would expand ``${...}``."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -63,17 +64,3 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """
     rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
     return derive(rows, _rank=rank).where("_rank = 1").drop("_rank")
-
-
-def _same_key(key: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"ours.{column} <=> theirs.{column}" for column in key))
-
-
-def having_key_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose ``key`` occurs in ``other``, null matching null."""
-    return rows.alias("ours").join(other.alias("theirs"), _same_key(key), "left_semi")
-
-
-def lacking_key_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose ``key`` does not occur in ``other``, null matching null."""
-    return rows.alias("ours").join(other.alias("theirs"), _same_key(key), "left_anti")

@@ -39,3 +39,14 @@ def totals_by_period(
     periods = ", ".join(f"'{granularity}', {period_label(granularity, 'month')}" for granularity in granularities)
     labelled = monthly.selectExpr("*", f"stack({len(granularities)}, {periods}) AS (granularity, period)")
     return aggregate(labelled, [*by, "granularity", "period"], **{name: f"sum({name})" for name in measures})
+
+
+def dates_in(rows: DataFrame, date: str) -> list[str]:
+    """The dates that occur in a column, as ISO text. There are no more than the calendar has days."""
+    return sorted(day for (day,) in rows.select(date).distinct().selectExpr(f"STRING({date})").collect() if day)
+
+
+def on_dates(date: str, days: Sequence[str]) -> str:
+    """A SQL filter for ``days`` and for null. Parquet statistics answer it, so other days need not be read."""
+    literals = ", ".join(f"DATE '{day}'" for day in days)
+    return f"({date} IS NULL OR {date} IN ({literals}))" if days else f"{date} IS NULL"

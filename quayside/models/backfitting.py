@@ -12,6 +12,9 @@ from quayside.session import checkpointed
 # Up to this many (region, month) pairs are solved in one task and broadcast; more are shuffled.
 MAX_BROADCAST_PAIRS = 200_000
 
+# Planning time grows with the square of the sweeps chained in one query.
+_SWEEPS_PER_CHECKPOINT = 2
+
 
 def _mean_over(level: str, remainder: str) -> str:
     return f"sum({remainder}) OVER (PARTITION BY {level}) / sum(orders) OVER (PARTITION BY {level})"
@@ -46,12 +49,12 @@ def delay_effects(orders: DataFrame, sweeps: int = 10) -> DataFrame:
         offsets = grid.selectExpr(
             "region", "month", "month_effect", f"{_mean_over('region', 'remainder - orders * month_effect')} AS region_effect"
         )
+        if sweep % _SWEEPS_PER_CHECKPOINT == 0:
+            offsets = checkpointed(offsets)
         fitted = derive(
             by_product.join(F.broadcast(offsets) if small else offsets, ["region", "month"]),
             product_effect=_mean_over("product", f"{excess} - orders * (region_effect + month_effect)"),
         )
-        if sweep == sweeps or sweep % 10 == 0:
-            fitted = checkpointed(fitted)
         grid = aggregate(
             fitted,
             ["region", "month"],

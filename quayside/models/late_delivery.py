@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.frames import aggregate, derive, union_all
-from quayside.functions.skew import lookup
+from quayside.functions.frames import aggregate, derive
+from quayside.functions.joins import join_hot_keys_apart, lookup
 from quayside.models.logistic import fit_logistic, season_features, stepped
 from quayside.operators.promises import PROMISED_DAYS
 from quayside.schemas import SITE
@@ -30,19 +30,19 @@ _FEATURES = {
 }
 
 
-def _site_records(history: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each site's past share of late orders, shrunk towards its region's. A new site gets its region's."""
-    sites = aggregate(
-        union_all([history.select(*SITE, "late"), cells.select(*SITE).distinct()]),
-        SITE,
-        late_orders="count_if(late)",
-        known_orders="count(late)",
-    )
-    regions = aggregate(history, ["region"], region_rate="(count_if(late) + 1) / (count(late) + 2)")
-    prior = f"{_PRIOR_ORDERS} * coalesce(region_rate, 0.5D)"
-    return sites.join(regions, "region", "left").selectExpr(
-        *SITE, f"(late_orders + {prior}) / (known_orders + {_PRIOR_ORDERS}) AS late_rate"
+def _site_records(rows: DataFrame, in_training: str) -> DataFrame:
+    """Each site's share of late orders in training, shrunk towards its region's. A new site gets its region's."""
+    sites = checkpointed(
+        aggregate(
+            rows,
+            SITE,
+            late_orders=f"count_if(late AND {in_training})",
+            known_orders=f"count_if(late IS NOT NULL AND {in_training})",
+        )
     )
+    regions = aggregate(sites, ["region"], region_rate="(sum(late_orders) + 1) / (sum(known_orders) + 2)")
+    shrunk = f"(late_orders + {_PRIOR_ORDERS} * region_rate) / (known_orders + {_PRIOR_ORDERS})"
+    return lookup(sites, regions, ["region"], "inner").selectExpr(*SITE, f"{shrunk} AS late_rate")
 
 
 def late_delivery_scores(orders: DataFrame, cells: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -60,12 +60,13 @@ def late_delivery_scores(orders: DataFrame, cells: DataFrame, cutoff: dt.date) -
         "datediff(requested_delivery_date, order_date) AS promise",
         "NOT on_time AS late",
     )
-    context = cells.selectExpr("date AS order_date", *SITE, "warehouse_utilization").join(
-        _site_records(rows.where(in_training), cells), list(SITE)
-    )
-    described = derive(lookup(rows, context, ["order_date", *SITE]), **_FEATURES)
-    examples = checkpointed(described.selectExpr("order_id", *SITE, "order_date", "late", *_FEATURES))
-    model = fit_logistic(examples.where(f"{in_training} AND late IS NOT NULL"), list(_FEATURES), "late")
-    return examples.where(f"NOT {in_training}").selectExpr(
+    stock = cells.selectExpr("date AS order_date", *SITE, "warehouse_utilization")
+    context = stock.join(_site_records(rows, in_training), list(SITE))
+
+    def with_features(period: str) -> DataFrame:
+        return derive(join_hot_keys_apart(rows.where(period), context.where(period), ["order_date", *SITE]), **_FEATURES)
+
+    model = fit_logistic(with_features(in_training).where("late IS NOT NULL"), list(_FEATURES), "late")
+    return with_features(f"NOT {in_training}").selectExpr(
         "order_id", *SITE, "order_date", "late", f"{model.probability} AS late_probability"
     )

@@ -42,7 +42,7 @@ def profile_clusters(cells: DataFrame, clusters: int = 4, seed: int = 0) -> Data
     if profiles.isEmpty():
         return profiles.selectExpr(*SITE, "cells", "0 AS cluster")
     points = profiles.select(array_to_vector("profile").alias("features"))
-    fit = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-4).fit(points)
+    fit = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3).fit(points)
     centres = sorted((centre.tolist() for centre in fit.clusterCenters()), key=lambda c: (sum(c[:4]) - sum(c[4:]), c))
     distances = ", ".join(
         " + ".join(f"pow(profile[{index}] - {share!r}D, 2)" for index, share in enumerate(centre)) for centre in centres

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive, total
 from quayside.functions.rounding import percent, percent_of_rows
-from quayside.functions.skew import lookup
+from quayside.functions.joins import lookup
 from quayside.schemas import ORDERS
 from quayside.session import checkpointed
 
@@ -26,7 +26,7 @@ _VALUE_COUNTS = {
 
 
 def _rows_of(orders: DataFrame, ids: DataFrame) -> DataFrame:
-    return lookup(orders, ids.select(*ORDERS.key), ORDERS.key, "left_semi")
+    return lookup(orders, checkpointed(ids.select(*ORDERS.key)), ORDERS.key, "left_semi")
 
 
 def repeated_rows(orders: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans import layout, refresh
 from quayside.queries import inputs
-from quayside.schemas import INVENTORY_UPDATES, ORDER_UPDATES, ORDERS
+from quayside.schemas import INVENTORY, INVENTORY_UPDATES, ORDER_UPDATES, ORDERS
 from quayside.sources.extract import read_extract
 
 

@@ -5,12 +5,14 @@ Each derives only as much of the gold table as its users need, and applies the s
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import cleaning, obt
 from quayside.operators.slicing import EVERYTHING, Slice
 from quayside.plans import gold, silver
-from quayside.schemas import CORE_DATASETS, INVENTORY, ORDERS, PRODUCTION
+from quayside.schemas import CORE_DATASETS, INVENTORY, ORDERS, PRODUCTION, Dataset
 from quayside.sources.extract import read_extract
 from quayside.sources.lake import Lake
 
@@ -25,9 +27,9 @@ def orders(spark: SparkSession, data_dir: str, selection: Slice = EVERYTHING) ->
     return cleaning.silver_orders(selection.apply(read_extract(spark, data_dir, ORDERS), "order_date"))
 
 
-def production(spark: SparkSession, data_dir: str) -> DataFrame:
+def production(spark: SparkSession, data_dir: str, selection: Slice = EVERYTHING) -> DataFrame:
     """Silver production."""
-    return cleaning.silver_production(read_extract(spark, data_dir, PRODUCTION))
+    return cleaning.silver_production(selection.apply(read_extract(spark, data_dir, PRODUCTION)))
 
 
 def stock_cells(spark: SparkSession, data_dir: str, selection: Slice = EVERYTHING) -> DataFrame:
@@ -51,9 +53,12 @@ def stock_and_order_cells(spark: SparkSession, data_dir: str, selection: Slice =
     return obt.with_orders(stock_cells(spark, data_dir, selection), orders(spark, data_dir, selection))
 
 
-def gold_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole gold table, not stored."""
-    return obt.one_big_table(**cleaning.silver_tables(raw_tables(spark, data_dir)))
+def gold_cells(spark: SparkSession, data_dir: str, selection: Slice = EVERYTHING) -> DataFrame:
+    """Every gold cell with all columns. Days before the slice are read too, as balances look back."""
+    with_history = dataclasses.replace(selection, first_day=None)
+    stock = stock_cells(spark, data_dir, with_history)
+    table = obt.one_big_table(orders(spark, data_dir, selection), production(spark, data_dir, selection), stock)
+    return selection.apply(table)
 
 
 def lake_with_silver(spark: SparkSession, data_dir: str, lake_dir: str | None, only: Dataset | None = None) -> Lake:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import obt, slicing
@@ -10,36 +13,41 @@ from quayside.plans import bronze, gold, layout, medallion, silver
 from quayside.queries import inputs
 from quayside.queries.defaults import WESTERN_SLICE
 from quayside.schemas import INVENTORY, ORDERS, PRODUCTION
-from quayside.session import scratch_path
 from quayside.sources.csv_exports import CsvExports, write_exports
 from quayside.sources.extract import read_extract
+from quayside.sources.files import temporary_folder
 from quayside.sources.lake import Lake
 
 
-def _exported(spark: SparkSession, data_dir: str) -> CsvExports:
-    return write_exports(spark, inputs.raw_tables(spark, data_dir), scratch_path(spark, "exports"))
+@contextmanager
+def _exported(spark: SparkSession, data_dir: str) -> Iterator[CsvExports]:
+    with temporary_folder(spark, "exports") as folder:
+        yield write_exports(spark, inputs.raw_tables(spark, data_dir), folder)
 
 
 def medallion_full_run(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Export the extract as CSV, run it through all three layers, and list rows and units per stored table."""
     lake = Lake.at(spark, lake_dir)
-    medallion.run(lake, _exported(spark, data_dir))
+    with _exported(spark, data_dir) as exports:
+        medallion.run(lake, exports)
     return medallion.stored_totals(lake)
 
 
 def medallion_resume(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run up to silver, stop, finish the run from what is stored, and give the gold table's control totals."""
-    lake, exports = Lake.at(spark, lake_dir), _exported(spark, data_dir)
-    medallion.run(lake, exports, until="silver")
-    reopened = Lake(spark, lake.root)
-    medallion.resume(reopened, exports)
+    lake = Lake.at(spark, lake_dir)
+    with _exported(spark, data_dir) as exports:
+        medallion.run(lake, exports, until="silver")
+        reopened = Lake(spark, lake.root)
+        medallion.resume(reopened, exports)
     return obt.control_totals(reopened.read(layout.OBT))
 
 
 def bronze_load_validate(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Export the extract as CSV, load it as the bronze layer, and read back the stored quality report."""
     lake = Lake.at(spark, lake_dir)
-    bronze.load(lake, _exported(spark, data_dir))
+    with _exported(spark, data_dir) as exports:
+        bronze.load(lake, exports)
     return bronze.quality_metrics(lake)
 
 
@@ -82,7 +90,7 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def obt_slice(spark: SparkSession, data_dir: str, selection: Slice = WESTERN_SLICE) -> DataFrame:
     """The gold rows of a slice with their period labels. Balances still use stock from before its first day."""
-    return slicing.with_periods(selection.apply(inputs.gold_cells(spark, data_dir)))
+    return slicing.with_periods(inputs.gold_cells(spark, data_dir, selection))
 
 
 def slice_domain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def product_period_stockout(spark: SparkSession, data_dir: str, selection: Slice
 
 def negative_balance_days(spark: SparkSession, data_dir: str, selection: Slice = EVERYTHING) -> DataFrame:
     """Per site, the days on which output and the previous stock did not cover demand."""
-    return stock.negative_balance_days(selection.apply(inputs.gold_cells(spark, data_dir)))
+    return stock.negative_balance_days(inputs.gold_cells(spark, data_dir, selection))
 
 
 def stock_placement_kpis(spark: SparkSession, data_dir: str, selection: Slice = EVERYTHING) -> DataFrame:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from quayside.session import scratch_path
+
 
 class Folder:
     """Hadoop file system calls on paths relative to ``root``. Meant for metadata, never for rows."""
@@ -49,3 +53,14 @@ class Folder:
 
     def remove(self, relative: str) -> None:
         self._system.delete(self._at(relative), True)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path in the shared folder. Whatever the block writes there is removed when it ends."""
+    path = scratch_path(spark, purpose)
+    try:
+        yield path
+    finally:
+        parent, name = path.rsplit("/", 1)
+        Folder(spark, parent).remove(name)

@@ -23,8 +23,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quayside.functions.frames import derive, keep_first, lacking_key_in, union_all
-from quayside.functions.skew import lookup
+from quayside.functions.frames import derive, keep_first, union_all
+from quayside.functions.joins import lacking_key_in, lookup
 from quayside.session import scratch_path
 from quayside.sources.files import Folder
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive, union_all
+from quayside.functions.periods import dates_in, on_dates
 from quayside.operators.cleaning import OVERFLOW, STOCKOUT
 from quayside.operators.imbalance import match_regions
 from quayside.schemas import CELL, INVENTORY, SITE
 from quayside.sources.lake import Commit
 from quayside.streaming.job import StreamJob
-from quayside.streaming.sinks import append_unseen, on_dates_of
+from quayside.streaming.sinks import append_unseen
 
 _LEVELS = "live/stock_levels"
 _STOCKOUT_ALERTS = "live/stockout_alerts"
@@ -73,7 +74,7 @@ def _store_imbalance_alerts(commit: Commit, batch: DataFrame) -> None:
     """Record new stockouts and overflows, and alert on every pair that at least one new incident is part of."""
     flagged = batch.where(f"{STOCKOUT} OR {OVERFLOW}")
     kinds = flagged.selectExpr(*CELL, f"stack(2, false, {STOCKOUT}, true, {OVERFLOW}) AS (overflow, occurred)")
-    same_days = on_dates_of(flagged, "date")
+    same_days = on_dates("date", dates_in(flagged, "date"))
     reported = kinds.where("occurred").drop("occurred")
     known = commit.read(_INCIDENTS).where(same_days) if _INCIDENTS in commit else reported.where("false")
     new = append_unseen(commit, _INCIDENTS, reported, same_days)

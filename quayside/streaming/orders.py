@@ -7,13 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive
+from quayside.functions.periods import dates_in, on_dates
 from quayside.functions.rounding import percent_of_rows
 from quayside.operators.cleaning import silver_orders
 from quayside.operators.obt import daily_orders
 from quayside.schemas import CELL, ORDER_UPDATES, ORDERS, Dataset
 from quayside.sources.lake import Commit
 from quayside.streaming.job import StreamJob
-from quayside.streaming.sinks import append_unseen, on_dates_of
+from quayside.streaming.sinks import append_unseen
 
 WINDOW_WEEKS = 4
 
@@ -55,7 +56,8 @@ def order_states(feed: DataFrame) -> DataFrame:
 
 
 def _store_distinct_orders(commit: Commit, batch: DataFrame) -> None:
-    append_unseen(commit, _DISTINCT_ORDERS_TABLE, silver_orders(batch), on_dates_of(batch, "order_date"))
+    same_days = on_dates("order_date", dates_in(batch, "order_date"))
+    append_unseen(commit, _DISTINCT_ORDERS_TABLE, silver_orders(batch), same_days)
 
 
 def _upserting(table: str, source: Dataset, transform: Callable[[DataFrame], DataFrame], key: Sequence[str]) -> StreamJob:

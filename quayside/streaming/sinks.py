@@ -4,20 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.frames import lacking_key_in
+from quayside.functions.joins import lacking_key_in
 from quayside.sources.lake import Commit
 
 
-def on_dates_of(batch: DataFrame, date: str) -> str:
-    """A SQL filter for the dates that occur in ``batch``; there are no more than the calendar has days.
-
-    Parquet statistics answer it, so a micro-batch reads the stored days that it touches and not the history.
-    """
-    days = batch.selectExpr(f"unix_date({date})").distinct().collect()
-    known = "".join(f", date_from_unix_date({day})" for (day,) in days if day is not None)
-    return f"({date} IS NULL OR {date} IN ({known[2:]}))" if known else f"{date} IS NULL"
-
-
 def append_unseen(commit: Commit, table: str, rows: DataFrame, stored_filter: str) -> DataFrame:
     """Append, once each, the ``rows`` that are not among the stored rows meeting ``stored_filter``.
 

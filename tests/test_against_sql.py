@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quayside.functions.skew import HOT_KEY_ROWS_SETTING
+from quayside.functions.joins import HOT_KEY_ROWS_SETTING
 from quayside.queries.catalog import all_queries
 from quayside.queries.statements import has_statement
 from quayside.session import concurrently, session_settings
