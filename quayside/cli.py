@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.periods import GRANULARITIES
 from quayside.operators.slicing import Slice
-from quayside.plans import bronze, dashboard, gold, inbox, insights, layout, medallion, profiles, refresh, silver
+from quayside.plans import bronze, dashboard, gold, insights, layout, medallion, profiles, refresh, silver
 from quayside.queries.catalog import all_queries
 from quayside.schemas import EXPORT_FILES, INVENTORY_UPDATES, ORDER_UPDATES, Dataset
 from quayside.session import build_session
 from quayside.sources.csv_exports import CsvExports
+from quayside.sources.extract import ParquetExtract
 from quayside.sources.lake import Lake
 from quayside.streaming import alerts, orders
+from quayside.streaming.job import FILES_PER_BATCH
 
 Arguments = argparse.Namespace
 Handler = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -40,8 +42,10 @@ def _parquet(spark: SparkSession, path: str | None, dataset: Dataset) -> DataFra
     return spark.read.schema(dataset.ddl).parquet(path) if path else None
 
 
-def _source(spark: SparkSession, args: Arguments) -> CsvExports | DataFrame:
-    return CsvExports(args.csv, args.verbatim) if args.csv else _parquet(spark, args.inbox, EXPORT_FILES)
+def _source(spark: SparkSession, args: Arguments) -> medallion.Source:
+    if args.csv:
+        return CsvExports(args.csv, args.verbatim)
+    return ParquetExtract(args.parquet) if args.parquet else _parquet(spark, args.inbox, EXPORT_FILES)
 
 
 def _selection(args: Arguments) -> Slice:
@@ -58,7 +62,7 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
 def _bronze(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load and type the inputs, and report on their quality."""
     lake = Lake(spark, args.lake)
-    (bronze.load if args.csv else inbox.load)(lake, _source(spark, args))
+    medallion.load_bronze(lake, _source(spark, args))
     return bronze.quality_metrics(lake)
 
 
@@ -132,6 +136,7 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 def _add_source_options(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", help="folder with orders.csv, production.csv and inventory.csv")
+    source.add_argument("--parquet", help="folder of a Parquet extract")
     source.add_argument("--inbox", help="Parquet table of sent-in CSV texts")
     command.add_argument("--verbatim", action="store_true", help='allow line breaks in quotes, and read "" as text')
 
@@ -174,8 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     stream = add(_stream)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("folder")
-    stream.add_argument("--files-per-batch", type=int, default=1_000)
-    stream.add_argument("--every", help='keep running at this interval, such as "1 minute"; default: stop when caught up')
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    stream.add_argument("--every", help='keep running at an interval such as "1 minute"; default: stop when caught up')
     add(_superseded)
     query = add(_query, needs_lake=False)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")

@@ -41,7 +41,8 @@ def lacking_key_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Dat
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    number, unit = re.match(r"\s*(-?\d+)([kmgt]?)", spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?\d+)([kmgt]?)", setting).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
 
 

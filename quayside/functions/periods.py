@@ -10,6 +10,9 @@ from quayside.functions.frames import aggregate, derive
 
 GRANULARITIES = ("quarter", "month")
 
+# The columns that name a period in a result.
+PERIOD = ("granularity", "period")
+
 _LABELS = {
     "quarter": "concat('Q', quarter({0}))",
     "month": "format_string('%04d-%02d', year({0}), month({0}))",
@@ -38,7 +41,7 @@ def totals_by_period(
     monthly = aggregate(derive(cells, month=month_start()), [*by, "month"], **measures)
     periods = ", ".join(f"'{granularity}', {period_label(granularity, 'month')}" for granularity in granularities)
     labelled = monthly.selectExpr("*", f"stack({len(granularities)}, {periods}) AS (granularity, period)")
-    return aggregate(labelled, [*by, "granularity", "period"], **{name: f"sum({name})" for name in measures})
+    return aggregate(labelled, [*by, *PERIOD], **{name: f"sum({name})" for name in measures})
 
 
 def dates_in(rows: DataFrame, date: str) -> list[str]:

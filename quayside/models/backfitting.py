@@ -47,7 +47,10 @@ def delay_effects(orders: DataFrame, sweeps: int = 10) -> DataFrame:
     grid = derive(margins.coalesce(1) if small else margins, remainder=excess, month_effect="0D")
     for sweep in range(1, sweeps + 1):
         offsets = grid.selectExpr(
-            "region", "month", "month_effect", f"{_mean_over('region', 'remainder - orders * month_effect')} AS region_effect"
+            "region",
+            "month",
+            "month_effect",
+            f"{_mean_over('region', 'remainder - orders * month_effect')} AS region_effect",
         )
         if sweep % _SWEEPS_PER_CHECKPOINT == 0:
             offsets = checkpointed(offsets)
@@ -62,7 +65,8 @@ def delay_effects(orders: DataFrame, sweeps: int = 10) -> DataFrame:
             remainder=f"sum({excess} - orders * product_effect)",
             region_effect="max(region_effect)",
         )
-        grid = derive(grid.coalesce(1) if small else grid, month_effect=_mean_over("month", "remainder - orders * region_effect"))
+        month_effect = _mean_over("month", "remainder - orders * region_effect")
+        grid = derive(grid.coalesce(1) if small else grid, month_effect=month_effect)
 
     levels = fitted.selectExpr(
         "orders",

@@ -64,7 +64,8 @@ def late_delivery_scores(orders: DataFrame, cells: DataFrame, cutoff: dt.date) -
     context = stock.join(_site_records(rows, in_training), list(SITE))
 
     def with_features(period: str) -> DataFrame:
-        return derive(join_hot_keys_apart(rows.where(period), context.where(period), ["order_date", *SITE]), **_FEATURES)
+        described = join_hot_keys_apart(rows.where(period), context.where(period), ["order_date", *SITE])
+        return derive(described, **_FEATURES)
 
     model = fit_logistic(with_features(in_training).where("late IS NOT NULL"), list(_FEATURES), "late")
     return with_features(f"NOT {in_training}").selectExpr(

@@ -37,9 +37,9 @@ def lead_time_regimes(orders: DataFrame, fast_start: float = 5.0, slow_start: fl
         struct(0L AS orders, 0L AS days),
         (taken, entry) -> struct(taken.orders + entry.orders AS orders, taken.days + entry.orders * entry.days AS days),
         taken -> {moved_centres})"""
-    start = f"struct({float(fast_start)!r}D AS fast, {float(slow_start)!r}D AS slow, -1L AS fast_orders, false AS settled)"
+    start = f"struct({fast_start}D AS fast, {slow_start}D AS slow, -1L AS fast_orders, false AS settled)"
     fitted = derive(
-        sites, fit=f"aggregate(sequence(0, size(tally) + 1), {start}, (state, turn) -> IF(state.settled, state, {step}))"
+        sites, fit=f"aggregate(sequence(0, size(tally) + 1), {start}, (state, _) -> IF(state.settled, state, {step}))"
     )
     return fitted.selectExpr(
         *SITE,

@@ -48,7 +48,9 @@ def _centred_moments(orders: DataFrame, cells: DataFrame) -> DataFrame:
         smallest="min(quantity)",
         largest="max(quantity)",
     )
-    flags = cells.where("stockout_flag IS NOT NULL").selectExpr(*CELL, "INT(stockout_flag) AS s", "INT(quarter(date) = 3) AS q")
+    flags = cells.where("stockout_flag IS NOT NULL").selectExpr(
+        *CELL, "INT(stockout_flag) AS s", "INT(quarter(date) = 3) AS q"
+    )
     terms = {
         "stockout": "s * n",
         "q3": "q * n",

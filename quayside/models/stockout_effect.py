@@ -25,7 +25,11 @@ _GROUP_COUNTS = ("affected_orders", "affected_on_time", "other_orders", "other_o
 def _strata(orders: DataFrame, cells: DataFrame) -> DataFrame:
     """Affected and other orders, and those on time, per site, quarter and size class (a doubling of quantity)."""
     promised = orders.where("requested_delivery_date IS NOT NULL").selectExpr(
-        "order_date AS date", *SITE, "requested_delivery_date", "on_time", "IF(quantity > 0, floor(log2(quantity + 0.5D)), NULL) AS size_class"
+        "order_date AS date",
+        *SITE,
+        "requested_delivery_date",
+        "on_time",
+        "IF(quantity > 0, floor(log2(quantity + 0.5D)), NULL) AS size_class",
     )
     alike = aggregate(
         promised, [*CELL, "requested_delivery_date", "size_class"], orders="count(*)", on_time="count_if(on_time)"

@@ -40,7 +40,8 @@ def join_cells(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
 
 def _with_counted(cells: DataFrame, inventory: DataFrame) -> DataFrame:
     """Add ``counted``: whether ``inventory`` has a row for the cell. Its day masks are all that is joined."""
-    blocks = derive(cells, block=daysets.block_of("date")).join(daysets.day_masks(inventory, SITE), [*SITE, "block"], "left")
+    masks = daysets.day_masks(inventory, SITE)
+    blocks = derive(cells, block=daysets.block_of("date")).join(masks, [*SITE, "block"], "left")
     return blocks.selectExpr(*cells.columns, f"coalesce((days & {daysets.bit_of('date')}) <> 0, false) AS counted")
 
 
@@ -90,7 +91,8 @@ def reconciliation(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     The outcomes are ``null_key`` (no region or product), ``unknown_site`` (never stocked),
     ``no_stock_row`` (no count on the order day) and ``matched``. All four are always listed.
     """
-    placed = aggregate(orders.withColumnRenamed("order_date", "date"), CELL, orders="count(*)", quantity="sum(quantity)")
+    dated = orders.withColumnRenamed("order_date", "date")
+    placed = aggregate(dated, CELL, orders="count(*)", quantity="sum(quantity)")
     cells = union_all([_with_counted(placed, inventory), inventory.selectExpr(*SITE, "true AS counted")])
     sums = {"orders": total("orders"), "quantity": total("quantity")}
     outcome = """CASE

@@ -57,7 +57,9 @@ def filter_choices(inventory: DataFrame) -> DataFrame:
     """What a slice can choose from: regions and products, each numbered in text order, and the date range."""
     sites = aggregate(inventory, SITE, first_day="min(date)", last_day="max(date)")
     codes = sites.selectExpr("stack(2, 'product', product, 'region', region) AS (dimension, value)", "*")
-    choices = checkpointed(aggregate(codes, ["dimension", "value"], first_day="min(first_day)", last_day="max(last_day)"))
+    choices = checkpointed(
+        aggregate(codes, ["dimension", "value"], first_day="min(first_day)", last_day="max(last_day)")
+    )
     extent = aggregate(
         choices, products="count_if(dimension = 'product')", min_date="min(first_day)", max_date="max(last_day)"
     )

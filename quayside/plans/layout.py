@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from quayside.schemas import CORE_DATASETS
-from quayside.session import concurrently
-from quayside.sources.lake import Commit, Snapshot
+from quayside.sources.lake import Snapshot
 
 QUALITY_REPORT = "bronze/quality_report.json"
 FILE_VERDICTS = "inbox/verdicts"
@@ -35,8 +32,3 @@ def ledger_of(table: str) -> str:
 def read_layer(stored: Snapshot, layer: str) -> dict[str, DataFrame]:
     """The tables of a layer by their short names, such as ``orders``."""
     return {name.removeprefix(f"{layer}/"): stored.read(name) for name in LAYERS[layer]}
-
-
-def write_layer(commit: Commit, layer: str, tables: Mapping[str, DataFrame]) -> None:
-    """Replace the given tables of a layer, writing them side by side."""
-    concurrently(commit.spark, lambda name: commit.replace(f"{layer}/{name}", tables[name]), tables)

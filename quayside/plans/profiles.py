@@ -15,14 +15,14 @@ def _bronze_figures(stored: Snapshot) -> list[Figure]:
     raw = layout.read_layer(stored, "bronze")
     orders, production, inventory = raw["orders"], raw["production"], raw["inventory"]
     return [
-        Figure("orders", "duplicates", lambda: duplicates.summary(orders)),
-        Figure("orders", "duplicate_impact", lambda: duplicates.impact(orders), ("region",)),
-        Figure("codes", "frequencies", lambda: quality.code_frequencies(raw), ("table_name", "column_name", "value")),
-        Figure("inventory", "calendar", lambda: quality.calendar_completeness(inventory)),
-        Figure("inventory", "nonpositive_stock", lambda: quality.nonpositive_stock(inventory), SITE),
-        Figure("inventory", "overflow_excess", lambda: quality.overflow_excess(inventory), SITE),
-        Figure("production", "excess_output", lambda: quality.excess_output(production), ("plant", "product")),
-        Figure("production", "excess_histogram", lambda: quality.excess_output_histogram(production), ("bin",)),
+        Figure("orders/duplicates", lambda: duplicates.summary(orders)),
+        Figure("orders/duplicate_impact", lambda: duplicates.impact(orders), ("region",)),
+        Figure("codes/frequencies", lambda: quality.code_frequencies(raw), ("table_name", "column_name", "value")),
+        Figure("inventory/calendar", lambda: quality.calendar_completeness(inventory)),
+        Figure("inventory/nonpositive_stock", lambda: quality.nonpositive_stock(inventory), SITE, ranked_by="-days"),
+        Figure("inventory/overflow_excess", lambda: quality.overflow_excess(inventory), SITE, ranked_by="-days"),
+        Figure("production/excess", lambda: quality.excess_output(production), ("plant", "product"), ranked_by="-days"),
+        Figure("production/excess_histogram", lambda: quality.excess_output_histogram(production), ("bin",)),
     ]
 
 
@@ -30,26 +30,26 @@ def _silver_figures(stored: Snapshot) -> list[Figure]:
     clean = layout.read_layer(stored, "silver")
     orders, production, inventory = clean["orders"], clean["production"], clean["inventory"]
     return [
-        Figure("orders", "reconciliation", lambda: obt.reconciliation(orders, inventory), ("outcome",)),
-        Figure("orders", "delivered", lambda: promises.delivered_summary(orders)),
-        Figure("orders", "lead_time_histogram", lambda: promises.lead_time_histogram(orders), ("bin",)),
-        Figure("orders", "delay_histogram", lambda: promises.delay_histogram(orders), ("bin",)),
-        Figure("production", "utilization", lambda: plants.by_product(production), ("plant", "product")),
-        Figure("inventory", "summary", lambda: stock.summary(inventory)),
-        Figure("inventory", "utilization_histogram", lambda: stock.utilization_histogram(inventory), ("bin",)),
+        Figure("orders/reconciliation", lambda: obt.reconciliation(orders, inventory), ("outcome",)),
+        Figure("orders/delivered", lambda: promises.delivered_summary(orders)),
+        Figure("orders/lead_time_histogram", lambda: promises.lead_time_histogram(orders), ("bin",)),
+        Figure("orders/delay_histogram", lambda: promises.delay_histogram(orders), ("bin",)),
+        Figure("production/utilization", lambda: plants.by_product(production), ("plant", "product")),
+        Figure("inventory/summary", lambda: stock.summary(inventory)),
+        Figure("inventory/utilization_histogram", lambda: stock.utilization_histogram(inventory), ("bin",)),
     ]
 
 
 def _gold_figures(stored: Snapshot) -> list[Figure]:
     cells = stored.read(layout.OBT)
     return [
-        Figure("delivery", "regions", lambda: otif.by_region(cells), ("region",)),
-        Figure("delivery", "overall", lambda: otif.overall(cells)),
-        Figure("delivery", "products", lambda: otif.by_product(cells), ("product",)),
-        Figure("delivery", "months", lambda: otif.by_month(cells), ("month",)),
-        Figure("stock", "incidents", lambda: stock.incident_frequency(cells), SITE),
-        Figure("stock", "negative_balance", lambda: stock.negative_balance_days(cells), SITE),
-        Figure("production", "utilization", lambda: plants.by_site(cells), ("plant", *SITE)),
+        Figure("delivery/regions", lambda: otif.by_region(cells), ("region",), ranked_by="otif_pct"),
+        Figure("delivery/overall", lambda: otif.overall(cells)),
+        Figure("delivery/products", lambda: otif.by_product(cells), ("product",), ranked_by="otif_pct"),
+        Figure("delivery/months", lambda: otif.by_month(cells), ("month",)),
+        Figure("stock/incidents", lambda: stock.incident_frequency(cells), SITE, ranked_by="-stockout_pct"),
+        Figure("stock/negative_balance", lambda: stock.negative_balance_days(cells), SITE, ranked_by="-negative_days"),
+        Figure("production/utilization", lambda: plants.by_site(cells), ("plant", *SITE), ranked_by="-avg_utilization"),
     ]
 
 

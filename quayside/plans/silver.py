@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, union_all
 from quayside.operators.cleaning import silver_tables, without_exact_copies
-from quayside.plans.layout import COPIES_REPORT, DISTINCT_ORDERS, ledger_of, read_layer, write_layer
+from quayside.plans.layout import COPIES_REPORT, DISTINCT_ORDERS, ledger_of, read_layer
+from quayside.session import concurrently
 from quayside.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -23,9 +24,10 @@ def transform(lake: Lake, bronze: Mapping[str, DataFrame] | None = None, drop_or
     """
     with lake.commit() as commit:
         raw = read_layer(commit, "bronze") if bronze is None else bronze
-        write_layer(commit, "silver", silver_tables(raw, drop_order_copies))
-        for name in raw:
-            commit.forget(ledger_of(f"silver/{name}"))
+        clean = {f"silver/{name}": rows for name, rows in silver_tables(raw, drop_order_copies).items()}
+        concurrently(lake.spark, lambda table: commit.replace(table, clean[table]), clean)
+        for table in clean:
+            commit.forget(ledger_of(table))
 
 
 def removal_report(lake: Lake, bronze: Mapping[str, DataFrame] | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from quayside.queries import inputs
 from quayside.queries.defaults import WESTERN_SLICE
 from quayside.schemas import INVENTORY, ORDERS, PRODUCTION
 from quayside.sources.csv_exports import CsvExports, write_exports
-from quayside.sources.extract import read_extract
+from quayside.sources.extract import ParquetExtract, read_extract
 from quayside.sources.files import temporary_folder
 from quayside.sources.lake import Lake
 
@@ -35,11 +35,10 @@ def medallion_full_run(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 def medallion_resume(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run up to silver, stop, finish the run from what is stored, and give the gold table's control totals."""
-    lake = Lake.at(spark, lake_dir)
-    with _exported(spark, data_dir) as exports:
-        medallion.run(lake, exports, until="silver")
-        reopened = Lake(spark, lake.root)
-        medallion.resume(reopened, exports)
+    lake, source = Lake.at(spark, lake_dir), ParquetExtract(data_dir)
+    medallion.run(lake, source, until="silver")
+    reopened = Lake(spark, lake.root)
+    medallion.resume(reopened, source)
     return obt.control_totals(reopened.read(layout.OBT))
 
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.sources.extract import read_extract
+from quayside.sources.extract import extract_path
 from quayside.sources.lake import Lake
 from quayside.streaming import alerts, orders
 from quayside.streaming.job import StreamJob
 
 
 def _replayed(job: StreamJob, spark: SparkSession, data_dir: str, lake_dir: str | None) -> DataFrame:
-    return job.replay(Lake.at(spark, lake_dir), read_extract(spark, data_dir, job.source))
+    return job.replay(Lake.at(spark, lake_dir), extract_path(data_dir, job.source))
 
 
 def stream_daily_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

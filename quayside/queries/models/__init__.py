@@ -6,7 +6,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.models import backfitting, late_delivery, regimes, regression, stock_profiles, stockout_effect, stockout_risk
+from quayside.models import (
+    backfitting,
+    late_delivery,
+    regimes,
+    regression,
+    stock_profiles,
+    stockout_effect,
+    stockout_risk,
+)
 from quayside.queries import inputs
 from quayside.queries.defaults import MODEL_CUTOFF
 
@@ -33,7 +41,8 @@ def stock_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_delivery_model(spark: SparkSession, data_dir: str, cutoff: dt.date = MODEL_CUTOFF) -> DataFrame:
     """The probability of arriving late for every order from the cutoff on, learnt from those before."""
-    return late_delivery.late_delivery_scores(inputs.orders(spark, data_dir), inputs.stock_cells(spark, data_dir), cutoff)
+    orders, cells = inputs.orders(spark, data_dir), inputs.stock_cells(spark, data_dir)
+    return late_delivery.late_delivery_scores(orders, cells, cutoff)
 
 
 def stockout_risk_model(spark: SparkSession, data_dir: str, cutoff: dt.date = MODEL_CUTOFF) -> DataFrame:

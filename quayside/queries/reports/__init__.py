@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.slicing import EVERYTHING, Slice
-from quayside.plans import dashboard, insights, layout, profiles
+from quayside.plans import bronze, dashboard, insights, profiles
 from quayside.queries import inputs
+from quayside.sources.extract import ParquetExtract
 from quayside.sources.lake import Lake
 
 
@@ -29,8 +30,7 @@ def insights_report(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 def bronze_profile_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the extract as bronze, then its profile: duplicates, codes, calendar and doubtful values."""
     lake = Lake.at(spark, lake_dir)
-    with lake.commit() as commit:
-        layout.write_layer(commit, "bronze", inputs.raw_tables(spark, data_dir))
+    bronze.load(lake, ParquetExtract(data_dir))
     return profiles.profile(lake, "bronze")
 
 

@@ -17,6 +17,10 @@ def _orders_and_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return inputs.orders(spark, data_dir), read_extract(spark, data_dir, INVENTORY)
 
 
+def _exposure_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exposure.exposure_groups(*_orders_and_counts(spark, data_dir))
+
+
 def delay_cause_kpis(spark: SparkSession, data_dir: str, selection: Slice = EVERYTHING) -> DataFrame:
     """The causes tab's headline: late orders, dates with a stockout, and OTIF in and out of stock."""
     return causes.headline(inputs.stock_and_order_cells(spark, data_dir, selection))
@@ -34,17 +38,17 @@ def order_stockout_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_group_otif(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-time share of delivered orders that met a stockout, and of those that did not."""
-    return exposure.group_otif(*_orders_and_counts(spark, data_dir))
+    return exposure.group_otif(_exposure_groups(spark, data_dir))
 
 
 def same_day_exposure_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many affected orders a check of the order day finds, beside a check of the whole cycle."""
-    return exposure.method_comparison(*_orders_and_counts(spark, data_dir))
+    return exposure.method_comparison(_exposure_groups(spark, data_dir))
 
 
 def stockout_free_otif(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall OTIF now, and if orders that met a stockout had done as well as the rest."""
-    return exposure.stockout_free_otif(*_orders_and_counts(spark, data_dir), inputs.order_cells(spark, data_dir))
+    return exposure.stockout_free_otif(_exposure_groups(spark, data_dir), inputs.order_cells(spark, data_dir))
 
 
 def sliced_stockout_free_otif(spark: SparkSession, data_dir: str, selection: Slice = WESTERN_SLICE) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.schemas import ORDERS, Dataset
@@ -17,3 +19,13 @@ def extract_path(folder: str, dataset: Dataset) -> str:
 def read_extract(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     """Read one table of the extract with its declared schema."""
     return spark.read.schema(dataset.ddl).parquet(extract_path(folder, dataset))
+
+
+@dataclass(frozen=True)
+class ParquetExtract:
+    """An extract as the source of the bronze layer, for systems that need no detour through CSV."""
+
+    folder: str
+
+    def read(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
+        return read_extract(spark, self.folder, dataset)

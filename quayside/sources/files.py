@@ -32,6 +32,11 @@ class Folder:
         """Bytes held by a file, or by everything below a folder."""
         return self._system.getContentSummary(self._at(relative)).getLength()
 
+    def subfolders(self, relative: str) -> list[str]:
+        """The names of the folders directly inside a folder."""
+        listing = self._system.listStatus(self._at(relative)) if self.exists(relative) else []
+        return [entry.getPath().getName() for entry in listing if entry.isDirectory()]
+
     def read_text(self, relative: str) -> str:
         stream = self._system.open(self._at(relative))
         try:

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import copy
 import json
+import posixpath
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -31,6 +33,8 @@ from quayside.sources.files import Folder
 # A table with more parts than this has its newest parts rewritten as one.
 MAX_PARTS = 12
 
+_PART_NAME = re.compile(r"v(?P<version>\d+)-[0-9a-f]{12}")
+
 
 def _catalog_file(version: int) -> str:
     return f"_catalog/{version}.json"
@@ -63,7 +67,7 @@ class Snapshot:
         return self._entries[name]["version"] if name in self else 0
 
     def paths(self, name: str | None = None) -> list[str]:
-        """Where a table's parts or a document lie, oldest first; without a name, all paths in use."""
+        """The folders that hold a table or a document, oldest first; without a name, all folders in use."""
         entries = self._entries.values() if name is None else [self._entry(name)]
         return [self._folder.path(part) for entry in entries for part in entry["parts"]]
 
@@ -73,7 +77,9 @@ class Snapshot:
         return self._combine(entry, entry["parts"])
 
     def read_document(self, name: str) -> str:
-        return self._folder.read_text(self._entry(name)["parts"][0])
+        """The text of a stored document."""
+        [part] = self._entry(name)["parts"]
+        return self._folder.read_text(f"{part}/{posixpath.basename(name)}")
 
     def _scan(self, entry: dict[str, Any], parts: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
@@ -159,9 +165,9 @@ class Commit(Snapshot):
 
     def put_document(self, name: str, text: str) -> None:
         """Store a small text file, such as ``bronze/quality_report.json``."""
-        file = f"{self._new_folder(name.rsplit('.', 1)[0])}/{name.rsplit('/', 1)[-1]}"
-        self._folder.create_text(file, text)
-        self._entries[name] = {"parts": [file], "version": self.version}
+        part = self._new_folder(posixpath.splitext(name)[0])
+        self._folder.create_text(f"{part}/{posixpath.basename(name)}", text)
+        self._entries[name] = {"parts": [part], "version": self.version}
 
     def forget(self, name: str) -> None:
         """Take a table out of the catalog, if it is there. Its files stay."""
@@ -230,15 +236,27 @@ class Lake:
         except Exception:
             commit.abandon()
             raise
-        if catalog != unchanged:
+        if catalog == unchanged:
+            return
+        try:
             self._folder.create_text(_catalog_file(commit.version), json.dumps(catalog))
-            self._catalog = copy.deepcopy(catalog)
+        except FileExistsError:
+            commit.abandon()
+            raise
+        self._catalog = copy.deepcopy(catalog)
+
+    def _parts_below(self, prefix: str, up_to_version: int) -> Iterator[str]:
+        for name in self._folder.subfolders(prefix):
+            if part := _PART_NAME.fullmatch(name):
+                if int(part["version"]) <= up_to_version:
+                    yield self._folder.path(prefix + name)
+            elif not name.startswith("_"):
+                yield from self._parts_below(f"{prefix}{name}/", up_to_version)
 
     def superseded_paths(self) -> list[str]:
-        """Paths that earlier versions used and the current one does not.
+        """Folders that neither the current tables nor a running job use: replaced data and leftovers of crashes.
 
-        The library never deletes published data; a retention job can, once no reader needs it.
+        The library never deletes them; a retention job can, once no reader needs the older versions.
         """
         current = self.snapshot()
-        earlier = {path for version in range(1, current.version) for path in self.snapshot(version).paths()}
-        return sorted(earlier - set(current.paths()))
+        return sorted(set(self._parts_below("", current.version)) - set(current.paths()))

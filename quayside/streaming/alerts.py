@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive, union_all
-from quayside.functions.periods import dates_in, on_dates
 from quayside.operators.cleaning import OVERFLOW, STOCKOUT
 from quayside.operators.imbalance import match_regions
 from quayside.schemas import CELL, INVENTORY, SITE
@@ -51,9 +50,12 @@ def _store_stockout_alerts(commit: Commit, batch: DataFrame) -> None:
         reported="bool_or(old_level IS NULL)",
     )
     in_order = "OVER (PARTITION BY region, product ORDER BY date)"
-    timeline = derive(cells, was_out=f"lag({STOCKOUT}) {in_order}", valid_until=f"lead(date, 1, {_STILL_VALID}) {in_order}")
+    timeline = derive(
+        cells, was_out=f"lag({STOCKOUT}) {in_order}", valid_until=f"lead(date, 1, {_STILL_VALID}) {in_order}"
+    )
     # A first row that this batch did not report is only there as a predecessor, and its alert stands.
-    judged = derive(timeline, alerts=f"IF(was_out IS NULL AND NOT reported, alerted, ({STOCKOUT}) <> coalesce(was_out, false))")
+    turns = f"({STOCKOUT}) <> coalesce(was_out, false)"
+    judged = derive(timeline, alerts=f"IF(was_out IS NULL AND NOT reported, alerted, {turns})")
     changed = judged.where("NOT (stock_level <=> old_level AND valid_until <=> old_until AND alerts = alerted)")
     levels = changed.selectExpr(
         *CELL,
@@ -74,10 +76,7 @@ def _store_imbalance_alerts(commit: Commit, batch: DataFrame) -> None:
     """Record new stockouts and overflows, and alert on every pair that at least one new incident is part of."""
     flagged = batch.where(f"{STOCKOUT} OR {OVERFLOW}")
     kinds = flagged.selectExpr(*CELL, f"stack(2, false, {STOCKOUT}, true, {OVERFLOW}) AS (overflow, occurred)")
-    same_days = on_dates("date", dates_in(flagged, "date"))
-    reported = kinds.where("occurred").drop("occurred")
-    known = commit.read(_INCIDENTS).where(same_days) if _INCIDENTS in commit else reported.where("false")
-    new = append_unseen(commit, _INCIDENTS, reported, same_days)
+    new, known = append_unseen(commit, _INCIDENTS, kinds.where("occurred").drop("occurred"), "date")
     alerts = union_all(
         [
             match_regions(new.where("overflow"), union_all([known, new]).where("NOT overflow")),

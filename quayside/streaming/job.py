@@ -14,15 +14,21 @@ from quayside.schemas import Dataset
 from quayside.session import session_settings
 from quayside.sources.lake import Commit, Lake
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # State is never evicted, so it belongs on disk. Sessions that have chosen otherwise keep their choice.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # A query copies the session's settings as it starts, so queries with different needs start one at a time.
 _STARTING = threading.Lock()
 
+FILES_PER_BATCH = 1_000
+
 _REPLAY_ROWS_PER_FILE = 5_000_000
 _REPLAY_ROWS_PER_STATE_PARTITION = 5_000_000
 
@@ -42,8 +48,8 @@ class StreamJob:
     table: str
     source: Dataset
     store: Callable[[Commit, DataFrame], object]
-    transform: Callable[[DataFrame], DataFrame] = _unchanged
-    present: Callable[[DataFrame], DataFrame] = _unchanged
+    transform: Transform = _unchanged
+    present: Transform = _unchanged
 
     def apply_batch(self, lake: Lake, batch: DataFrame, batch_id: int) -> None:
         """Store a micro-batch together with its number, so that Spark's repeat of it after a crash is seen."""
@@ -63,7 +69,7 @@ class StreamJob:
         self,
         lake: Lake,
         folder: str,
-        files_per_batch: int = 1_000,
+        files_per_batch: int = FILES_PER_BATCH,
         every: str | None = None,
         state_partitions: int | None = None,
     ) -> StreamingQuery:
@@ -92,19 +98,21 @@ class StreamJob:
         """The job's result as far as it has got."""
         return self.present(lake.read(self.table))
 
-    def replay(self, lake: Lake, history: DataFrame, batches: int = 3) -> DataFrame:
-        """Feed an existing table through the job in about ``batches`` micro-batches, and return the result.
+    def replay(self, lake: Lake, path: str, batches: int = 3) -> DataFrame:
+        """Feed the Parquet table at ``path`` through the job in ``batches`` or more, and return the result.
 
-        The table is first cut into files inside the lake. A second call finds them there and resumes.
+        A table of enough files is streamed where it lies; any other is first cut into files inside the lake.
+        After a failure, the same call resumes.
         """
-        staged = f"replay/{self.table}"
+        history = lake.spark.read.schema(self.source.ddl).parquet(path)
         size = history.count()
-        with lake.commit() as commit:
-            if staged not in commit:
-                rows_per_file = min(_REPLAY_ROWS_PER_FILE, max(1, math.ceil(size / batches)))
-                commit.replace(staged, history, rows_per_file=rows_per_file)
-            [folder], files = commit.paths(staged), len(commit.read(staged).inputFiles())
-        cores = lake.spark.sparkContext.defaultParallelism
-        partitions = max(cores, math.ceil(size / _REPLAY_ROWS_PER_STATE_PARTITION))
-        self.start(lake, folder, math.ceil(files / batches), state_partitions=partitions).awaitTermination()
+        if len(history.inputFiles()) < max(batches, 2):
+            staged = f"replay/{self.table}"
+            with lake.commit() as commit:
+                if staged not in commit:
+                    commit.replace(staged, history, min(math.ceil(size / batches), _REPLAY_ROWS_PER_FILE))
+                [path], history = commit.paths(staged), commit.read(staged)
+        files_per_batch = min(max(len(history.inputFiles()) // batches, 1), FILES_PER_BATCH)
+        partitions = max(lake.spark.sparkContext.defaultParallelism, size // _REPLAY_ROWS_PER_STATE_PARTITION)
+        self.start(lake, path, files_per_batch, state_partitions=partitions).awaitTermination()
         return self.read(lake)

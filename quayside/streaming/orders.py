@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive
-from quayside.functions.periods import dates_in, on_dates
 from quayside.functions.rounding import percent_of_rows
 from quayside.operators.cleaning import silver_orders
 from quayside.operators.obt import daily_orders
 from quayside.schemas import CELL, ORDER_UPDATES, ORDERS, Dataset
 from quayside.sources.lake import Commit
-from quayside.streaming.job import StreamJob
+from quayside.streaming.job import StreamJob, Transform
 from quayside.streaming.sinks import append_unseen
 
 WINDOW_WEEKS = 4
@@ -26,7 +25,7 @@ def rolling_otif(orders: DataFrame) -> DataFrame:
 
     The windows are worked out on dates. Spark's time windows would tie them to a time zone.
     """
-    mondays = ", ".join(f"date_sub(order_date, weekday(order_date) + {7 * weeks})" for weeks in range(WINDOW_WEEKS))
+    mondays = ", ".join(f"date_sub(order_date, weekday(order_date) + {7 * back})" for back in range(WINDOW_WEEKS))
     return aggregate(
         derive(silver_orders(orders), window_start=f"explode(array({mondays}))"),
         ["window_start", "region"],
@@ -56,12 +55,11 @@ def order_states(feed: DataFrame) -> DataFrame:
 
 
 def _store_distinct_orders(commit: Commit, batch: DataFrame) -> None:
-    same_days = on_dates("order_date", dates_in(batch, "order_date"))
-    append_unseen(commit, _DISTINCT_ORDERS_TABLE, silver_orders(batch), same_days)
+    append_unseen(commit, _DISTINCT_ORDERS_TABLE, silver_orders(batch), "order_date")
 
 
-def _upserting(table: str, source: Dataset, transform: Callable[[DataFrame], DataFrame], key: Sequence[str]) -> StreamJob:
-    return StreamJob(table, source, store=lambda commit, changed: commit.upsert(table, changed, key), transform=transform)
+def _upserting(table: str, source: Dataset, transform: Transform, key: Sequence[str]) -> StreamJob:
+    return StreamJob(table, source, lambda commit, changed: commit.upsert(table, changed, key), transform)
 
 
 DAILY_ORDERS = _upserting("live/daily_orders", ORDERS, lambda orders: daily_orders(silver_orders(orders)), CELL)

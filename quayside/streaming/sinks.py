@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.joins import lacking_key_in
+from quayside.functions.frames import aggregate, derive, union_all
+from quayside.functions.periods import dates_in, on_dates
 from quayside.sources.lake import Commit
 
 
-def append_unseen(commit: Commit, table: str, rows: DataFrame, stored_filter: str) -> DataFrame:
-    """Append, once each, the ``rows`` that are not among the stored rows meeting ``stored_filter``.
+def append_unseen(commit: Commit, table: str, rows: DataFrame, date: str) -> tuple[DataFrame, DataFrame]:
+    """Append, once each, the ``rows`` that ``table`` lacks. Returns them, and the older rows of the same days.
 
-    The table is its own memory of what has been seen. ``dropDuplicates`` would keep a second copy of it
-    in the state store, and would send all copies of a row to one task instead of merging them first.
+    The table is its own memory of what has been seen, and since copies share their ``date``, only the days
+    in the batch are read. ``dropDuplicates`` would keep a second copy of the table in the state store, and
+    would send all copies of a row to one task instead of merging them first.
     """
-    unseen = rows.distinct()
-    if table in commit:
-        unseen = lacking_key_in(unseen, commit.read(table).where(stored_filter).hint("merge"), rows.columns)
-    return commit.append(table, unseen)
+    older = commit.read(table).where(on_dates(date, dates_in(rows, date))) if table in commit else rows.where("false")
+    sightings = aggregate(union_all([rows, derive(older, stored="true")]), rows.columns, stored="bool_or(stored)")
+    unseen = sightings.where("stored IS NULL").drop("stored")
+    return commit.append(table, unseen.sortWithinPartitions(date)), older

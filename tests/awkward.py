@@ -16,6 +16,8 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 REGIONS = ["NA", "EU", "LATAM", "APAC", "na", "NA ", ""]
 PLANTS = [None, "EU-1", "EU-2", "NA-1", "APAC-1", "eu-1", ""]
 PRODUCTS = ["A", "a", ' can, 12" \\ tall ', "two\r\nlines\n", "café", "café", "～", "\U0001f96b"]
+PROMISES = [None, -1, 2, 5, 5, 5]
+LEAD_TIMES = [None, None, -70, -2, 0, 1, 2, 3, 5, 6, 8, 13, 400]
 
 # Short runs of days around a slice boundary, a year end, a leap day, the models' cutoff and the epoch.
 DAYS = [
@@ -29,7 +31,7 @@ def _order(rng: random.Random) -> tuple:
     placed = rng.choice(DAYS)
     requested, delivered = (
         None if days is None else placed + dt.timedelta(days=days)
-        for days in (rng.choice([None, -1, 2, 5, 5, 5]), rng.choice([None, None, -70, -2, 0, 1, 2, 3, 5, 6, 8, 13, 400]))
+        for days in (rng.choice(PROMISES), rng.choice(LEAD_TIMES))
     )
     return (
         2**40 + rng.randrange(1500),

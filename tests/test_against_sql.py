@@ -26,7 +26,8 @@ AS_IF_LARGE = {
 def outcomes(request, spark, awkward_extract, empty_extract):
     """An extract's folder and each selected query's result or error. The queries run side by side, to save time."""
     folder = {"sample": sample_extract("sf0.01"), "awkward": awkward_extract, "empty": empty_extract}[request.param]
-    names = list({item.callspec.params["name"]: None for item in request.session.items if item.module is request.module})
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = list(dict.fromkeys(item.callspec.params["name"] for item in selected))
 
     def outcome(name):
         try:

@@ -25,18 +25,20 @@ def half_away(value: Fraction, digits: int) -> float:
 
 def test_ratios_round_like_exact_fractions(spark):
     quotients = spark.range(-420, 420).selectExpr("id AS a", "explode(array(3, 8, 40, 200, 2000, 99999)) AS b")
-    both_ways = quotients.selectExpr("a", "b", f"{rounding.ratio('a', 'b', 2)} AS x", f"{rounding.rounded('a / b', 2)} AS y")
-    for a, b, from_integers, from_double in rows_of(both_ways):
+    both_ways = quotients.selectExpr("a", "b", rounding.ratio("a", "b", 2), rounding.rounded("a / b", 2))
+    for a, b, from_integers, from_double in both_ways.collect():
         assert repr(from_integers) == repr(from_double) == repr(half_away(Fraction(a, b), 2))
 
 
 def test_a_zero_denominator_gives_null(spark):
-    assert tuple(spark.sql(f"SELECT {rounding.percent('1', '0', 1)}, {rounding.mean_ratio('1', '0', 3)}").first()) == (None, None)
+    results = spark.range(1).selectExpr(rounding.percent("1", "0", 1), rounding.mean_ratio("1", "0", 3))
+    assert tuple(results.first()) == (None, None)
 
 
 def test_an_outlier_does_not_blur_the_mean_of_ratios(spark):
     pairs = [(2**31 - 1, 16_000), (41, 16_000)]
-    mean = spark.sql(f"SELECT {rounding.mean_ratio('a', 'b', 4)} FROM VALUES {str(pairs)[1:-1]} AS given(a, b)").first()[0]
+    given = spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, pairs))} AS given(a, b)")
+    [mean] = given.selectExpr(rounding.mean_ratio("a", "b", 4)).first()
     assert mean == half_away(sum(Fraction(*pair) for pair in pairs) / 2, 4) == 67108.8653
 
 
@@ -46,7 +48,8 @@ def test_text_literals_survive_the_sql_parser(spark):
 
 
 def test_span_masks_hold_exactly_the_days_of_the_span(spark):
-    spans = spark.range(-70, 70).selectExpr("INT(id) AS a", "explode(transform(array(0, 1, 63, 130), n -> INT(id) + n)) AS b")
+    starts = spark.range(-70, 70).selectExpr("INT(id) AS a")
+    spans = starts.selectExpr("a", "explode(array(a, a + 1, a + 63, a + 130)) AS b")
     first, last = "date_from_unix_date(a)", "date_from_unix_date(b)"
     blocks = spans.selectExpr("*", f"explode(sequence({daysets.block_of(first)}, {daysets.block_of(last)})) AS block")
     for a, b, block, mask in rows_of(blocks.selectExpr("*", f"{daysets.span_mask('block', first, last)} AS mask")):
@@ -81,7 +84,8 @@ def test_matrix_refuses_values_that_would_share_a_column(spark):
 @pytest.fixture
 def skewed(spark):
     """A third of the rows are copies of one row, a sixth have no key, and the table knows every other key."""
-    rows = spark.range(6000, numPartitions=8).selectExpr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 <> 1 THEN id END AS key")
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 <> 1 THEN id END AS key"
+    rows = spark.range(6000, numPartitions=8).selectExpr(key)
     return rows, spark.range(0, 6000, 2).selectExpr("id AS key", "-id AS value")
 
 

@@ -47,7 +47,7 @@ def test_a_rerun_replaces_every_table_and_the_report(spark, lake, exports, tiny_
     assert_matches_sql(medallion.stored_totals(lake), "medallion_full_run", tiny_extract)
     assert_matches_sql(spark.sql("SELECT * FROM obt"), "gold_obt", tiny_extract)
     [report] = lake.snapshot().paths(layout.QUALITY_REPORT)
-    assert json.loads(Path(report).read_text())["inventory"] == {
+    assert json.loads(Path(report, "quality_report.json").read_text())["inventory"] == {
         "total_rows": 3,
         "nulls_per_column": {"date": 0, "region": 0, "product": 0, "stock_level": 0, "warehouse_capacity": 0},
         "duplicate_primary_keys": 1,
@@ -56,7 +56,7 @@ def test_a_rerun_replaces_every_table_and_the_report(spark, lake, exports, tiny_
     }
 
 
-def test_a_half_written_gold_table_is_rebuilt_and_finished_layers_are_kept(spark, lake, exports, tiny_extract, monkeypatch):
+def test_half_written_gold_is_rebuilt_and_finished_layers_are_kept(spark, lake, exports, tiny_extract, monkeypatch):
     replace = Commit.replace
 
     def die_while_writing_gold(commit, name, rows):
@@ -75,6 +75,7 @@ def test_a_half_written_gold_table_is_rebuilt_and_finished_layers_are_kept(spark
     assert files_of(lake, "bronze", "silver") == finished
     assert_matches_sql(restarted.read(layout.OBT), "gold_obt", tiny_extract)
     assert medallion.resume(restarted, exports) == []
+    assert [Path(leftover).parent for leftover in lake.superseded_paths()] == [Path(lake.root, layout.OBT)]
 
 
 def test_layers_left_by_an_earlier_run_do_not_count_as_finished(lake, exports, tmp_path):
@@ -92,13 +93,14 @@ def test_gold_files_are_in_order_of_region_product_and_date(spark, lake):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         gold.build(lake)
     files = sorted(Path(lake.snapshot().paths(layout.OBT)[0]).glob("*.parquet"))
-    keys = [tuple(row.values()) for file in files for row in pq.read_table(file, columns=["region", "product", "date"]).to_pylist()]
+    keys = [(row["region"], row["product"], row["date"]) for file in files for row in pq.read_table(file).to_pylist()]
     assert len(files) > 1 and keys == sorted(keys)
 
 
 def test_exact_copies_of_orders_are_removed_only_on_request(spark, lake, tiny_extract):
     raw = inputs.raw_tables(spark, tiny_extract)
     silver.transform(lake, raw, drop_order_copies=True)
-    assert rows_of(silver.removal_report(lake, raw)) == [("inventory", 3, 2, 1), ("orders", 3, 2, 1), ("production", 2, 1, 1)]
+    removed = rows_of(silver.removal_report(lake, raw))
+    assert removed == [("inventory", 3, 2, 1), ("orders", 3, 2, 1), ("production", 2, 1, 1)]
     layers.orders_exact_dedup(spark, tiny_extract, lake.root)
     assert json.loads(lake.snapshot().read_document(layout.COPIES_REPORT))["rows_removed"] == 1

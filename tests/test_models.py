@@ -56,7 +56,8 @@ def test_regimes_refill_an_empty_pattern_and_give_ties_to_the_fast_one(spark):
     lead_times = {"refilled": [8, 40, 60], "all fast": [3, 3], "tie": [1, 1, 7, 11], "creeping": list(range(0, 300, 3))}
     orders = [order(1, 1, 1 + days, product=name) for name, values in lead_times.items() for days in values]
     fits = regimes.lead_time_regimes(silver_orders(frame(spark, ORDERS, orders)))
-    assert {row[1]: row[2:] for row in rows_of(fits)} == {name: two_means(np.array(v)) for name, v in lead_times.items()}
+    expected = {name: two_means(np.array(values)) for name, values in lead_times.items()}
+    assert {row[1]: row[2:] for row in rows_of(fits)} == expected
 
 
 def backfit(folder: str, sweeps: int) -> dict[tuple, tuple]:
@@ -125,7 +126,7 @@ def test_regression_on_a_constant_delay_has_no_r2(spark):
 
 def test_clusters_are_stable_and_explain_the_profiles(spark, folder):
     flags = ["stockout", "overflow"]
-    columns = "region, product, quarter(date) AS q, stockout_flag IS TRUE AS stockout, overflow_flag IS TRUE AS overflow"
+    columns = "*, quarter(date) AS q, stockout_flag IS TRUE AS stockout, overflow_flag IS TRUE AS overflow"
     cells = table(folder, "silver_inventory", columns)
     seasonal, overall = cells.groupby([*SITE, "q"])[flags].mean().unstack(), cells.groupby(SITE)[flags].mean()
     profiles = seasonal.apply(lambda shares: shares.fillna(overall[shares.name[0]]))
@@ -180,7 +181,8 @@ def test_scores_do_not_depend_on_the_future(spark):
         cells = silver_inventory(counts)
         late = late_delivery.late_delivery_scores(silver_orders(orders), cells, MODEL_CUTOFF)
         risk = stockout_risk.stockout_risk_scores(cells, MODEL_CUTOFF)
-        return rows_of(late.where(f"order_date <= {today}").drop("late")), rows_of(risk.where(f"date <= {today}").drop("runs_out"))
+        until_today = late.where(f"order_date <= {today}"), risk.where(f"date <= {today}")
+        return [rows_of(scored.drop("late", "runs_out")) for scored in until_today]
 
     real = scores(orders, counts)
     assert all(real) and real == scores(other_orders, other_counts)
@@ -195,7 +197,8 @@ def test_stockout_effect_recovers_a_planted_loss_despite_confounding(spark):
             counts += [count(on, 50, product=str(site)), count(on + 3, 0 if empty else 50, product=str(site))]
             on_time_chance = (0.45 if slow else 0.85) - 0.2 * empty
             for _ in range(20):
-                orders.append(order(len(orders), on, on + (5 if rng.random() < on_time_chance else 9), product=str(site)))
+                lead_time = 5 if rng.random() < on_time_chance else 9
+                orders.append(order(len(orders), on, on + lead_time, product=str(site)))
     effects = stockout_effect.stockout_effect(
         silver_orders(frame(spark, ORDERS, orders)), silver_inventory(frame(spark, INVENTORY, counts))
     )
@@ -207,11 +210,11 @@ def test_stockout_effect_recovers_a_planted_loss_despite_confounding(spark):
 
 def test_stockout_effect_matches_a_row_by_row_comparison(spark, folder):
     lost = f"""WITH marked AS (
-            SELECT *, EXISTS (FROM inventory i WHERE (i.region, i.product) = (o.region, o.product) AND i.stock_level <= 0
+            SELECT *, EXISTS (FROM inventory i WHERE (i.region, i.product) = (o.region, o.product) AND stock_level <= 0
                               AND i.date BETWEEN o.order_date AND o.requested_delivery_date) AS hit
             FROM ({statement("silver_orders")}) o
             WHERE requested_delivery_date IS NOT NULL
-              AND EXISTS (FROM inventory i WHERE i.region = o.region AND i.product = o.product AND i.date = o.order_date)
+              AND EXISTS (FROM inventory i WHERE i.region = o.region AND i.product = o.product AND date = order_date)
         ), strata AS (
             SELECT count(*) FILTER (hit) AS n,
                    avg((on_time IS TRUE)::INT) FILTER (NOT hit) - avg((on_time IS TRUE)::INT) FILTER (hit) AS gap
@@ -219,7 +222,8 @@ def test_stockout_effect_matches_a_row_by_row_comparison(spark, folder):
         ) SELECT sum(n)::BIGINT AS a, sum(n) FILTER (gap IS NOT NULL)::BIGINT AS b, sum(n * gap) AS c FROM strata"""
     overall = models.stockout_causal_effect(spark, folder).where("scope = 'overall'")
     [expected] = rows_of(run_sql(folder, lost))
-    assert rows_of(overall.select("affected_orders", "compared_orders", "lost_orders")) == [pytest.approx(expected, abs=0.051)]
+    [actual] = rows_of(overall.select("affected_orders", "compared_orders", "lost_orders"))
+    assert actual == pytest.approx(expected, abs=0.051)
 
 
 @pytest.mark.parametrize(

@@ -22,11 +22,16 @@ def cells(spark):
 
 def test_an_undelivered_order_is_neither_on_time_nor_late(orders):
     silver = orders(order(1, 1, 5), order(2, 1, 6), order(3, 1, 7), order(4, 1, None), order(5, 1, 3, promise=None))
-    assert [row[-3:] for row in rows_of(silver)] == [(4, -1, True), (5, 0, True), (6, 1, False), (None, None, None), (2, None, None)]
+    measures = [row[-3:] for row in rows_of(silver)]
+    assert measures == [(4, -1, True), (5, 0, True), (6, 1, False), (None, None, None), (2, None, None)]
 
 
 def test_the_lowest_count_is_kept_whole(cells):
-    reports = {1: [(5, None), (6, 1)], 2: [(None, 9), (None, 3), (None, None)], 3: [(None, 1), (8, 7), (8, None), (8, -2)]}
+    reports = {
+        1: [(5, None), (6, 1)],
+        2: [(None, 9), (None, 3), (None, None)],
+        3: [(None, 1), (8, 7), (8, None), (8, -2)],
+    }
     kept = cells(*(count(on, *values) for on, rows in reports.items() for values in rows))
     assert [row[3:5] for row in rows_of(kept)] == [(5, None), (None, 3), (8, -2)]
 
@@ -35,7 +40,8 @@ def test_the_balance_starts_from_the_previous_count_however_old(spark, orders, c
     production = cleaning.silver_production(frame(spark, PRODUCTION, [output(1, 30), output(9, 30)]))
     placed = orders(order(1, 9, 12, quantity=50), order(2, 5, 8))
     table = obt.one_big_table(placed, production, cells(count(1, 15), count(9, 0), count(10, 4)))
-    assert rows_of(table.select("date", "total_quantity", "daily_gap")) == [(day(1), 0, None), (day(9), 50, -5), (day(10), 0, None)]
+    balances = rows_of(table.select("date", "total_quantity", "daily_gap"))
+    assert balances == [(day(1), 0, None), (day(9), 50, -5), (day(10), 0, None)]
 
 
 def test_a_missing_value_contradicts_nothing(spark):
@@ -67,29 +73,37 @@ def test_exposure_covers_the_whole_cycle_with_both_ends(orders, cells):
     placed = orders(*(order(number, *cycle) for number, cycle in cycles.items()), order(1, 1, 2, region=None))
     flags = rows_of(exposure.order_exposure(placed, stock).select("order_id", "had_stockout"))
     assert flags == [(1, True), (1, True), (2, True), (3, True), (4, False), (5, False), (6, False), (7, True)]
-    assert [row[:2] for row in rows_of(exposure.method_comparison(placed, stock))] == [("cycle", 5), ("same_day", 2)]
+    methods = exposure.method_comparison(exposure.exposure_groups(placed, stock))
+    assert [row[:2] for row in rows_of(methods)] == [("cycle", 5), ("same_day", 2)]
     assert rows_of(exposure.stockout_episodes(placed, stock)) == [("EU", "A", day(4), day(7), 4, 0, 4)]
 
 
 def test_transfers_serve_the_largest_need_from_the_largest_surplus(cells):
     levels = {"EU": 130, "NA": 130, "ANZ": 105, "MEA": -40, "APAC": -20, "LATAM": -9}
     plan = imbalance.transfer_plan(cells(*(count(1, stock, region=region) for region, stock in levels.items())))
-    assert [row[2:] for row in rows_of(plan)] == [("ANZ", "LATAM", 5), ("EU", "MEA", 30), ("NA", "APAC", 20), ("NA", "MEA", 10)]
+    transfers = [row[2:] for row in rows_of(plan)]
+    assert transfers == [("ANZ", "LATAM", 5), ("EU", "MEA", 30), ("NA", "APAC", 20), ("NA", "MEA", 10)]
 
 
 def test_constant_and_disjoint_series_have_no_correlation(cells):
     series = {"A": {1: 1, 2: 2, 3: 3}, "B": {1: 9, 2: 7, 3: 5}, "C": {1: 4, 2: 4, 8: 6}, "D": {9: 1}}
-    stock = cells(*(count(on, level, region=region) for region, levels in series.items() for on, level in levels.items()))
+    stock = cells(*(count(*report, region=region) for region, levels in series.items() for report in levels.items()))
     against_first = imbalance.stock_correlation(stock).where("region_b = 'A'").drop("product", "region_b")
     assert rows_of(against_first) == [("B", 3, -1.0), ("C", 2, None), ("D", 0, None)]
 
 
 @pytest.mark.parametrize(
     ("selection", "kept"),
-    [(Slice(), 3), (Slice(regions=[]), 0), (Slice(regions={"NA"}), 1), (Slice(products=["A"], first_day=day(2), last_day=day(2)), 1)],
+    [
+        (Slice(), 3),
+        (Slice(regions=[]), 0),
+        (Slice(regions={"NA"}), 1),
+        (Slice(products=["A"], first_day=day(2), last_day=day(2)), 1),
+    ],
 )
 def test_slices(spark, selection, kept):
-    assert selection.apply(frame(spark, INVENTORY, [count(1, 1), count(2, 1), count(3, 1, region="NA")])).count() == kept
+    inventory = frame(spark, INVENTORY, [count(1, 1), count(2, 1), count(3, 1, region="NA")])
+    assert selection.apply(inventory).count() == kept
 
 
 def test_a_single_code_is_not_mistaken_for_a_collection():

@@ -24,7 +24,6 @@ SHUFFLE_BUDGETS = {
     "inventory_summary": 2,
     "imbalance_by_overflow_region": 3,
     "transfer_plan": 2,
-    "same_day_exposure_undercount": 5,
     "stockout_episodes": 2,
     "delay_driver_regression": 3,
 }

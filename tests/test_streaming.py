@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quayside.schemas import INVENTORY
-from quayside.sources.extract import extract_path, read_extract
+from quayside.sources.extract import extract_path
 from quayside.sources.lake import Lake
 from quayside.streaming import alerts, orders
 from quayside.streaming.job import StreamJob
@@ -61,8 +61,8 @@ def test_a_replay_takes_several_batches_and_resumes_after_a_failed_write(spark,
         assert not stored_before, "crash planned by the test"
 
     with pytest.raises(StreamingQueryException, match="crash planned"):
-        dataclasses.replace(job, store=fail_second_batch).replay(lake, read_extract(spark, folder, job.source))
-    assert_matches_sql(job.replay(lake, read_extract(spark, folder, job.source)), "stream_rolling_otif", folder)
+        dataclasses.replace(job, store=fail_second_batch).replay(lake, extract_path(folder, job.source))
+    assert_matches_sql(job.replay(lake, extract_path(folder, job.source)), "stream_rolling_otif", folder)
     assert len(list(Path(lake.root).glob("_checkpoints/live/*/commits/[0-9]*"))) == 3
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
@@ -80,7 +80,10 @@ def test_late_and_conflicting_counts_correct_the_stockout_alerts(spark, lake):
         ([count(3, -1)], [(3, "stockout", -1), (300, "recovered", 4)]),
         ([count(300, 0), count(302, 8), count(3, 50)], [(3, "stockout", -1), (302, "recovered", 8)]),
         ([count(2, None)], [(3, "stockout", -1), (302, "recovered", 8)]),
-        ([count(4, 6), count(302, 7)], [(3, "stockout", -1), (4, "recovered", 6), (5, "stockout", 0), (302, "recovered", 7)]),
+        (
+            [count(4, 6), count(302, 7)],
+            [(3, "stockout", -1), (4, "recovered", 6), (5, "stockout", 0), (302, "recovered", 7)],
+        ),
     ]
     for batch_id, (counts, expected) in enumerate(story):
         alerts.STOCKOUT_ALERTS.apply_batch(lake, frame(spark, INVENTORY, counts), batch_id)
