@@ -13,6 +13,8 @@ GRANULARITIES = ("quarter", "month")
 # The columns that name a period in a result.
 PERIOD = ("granularity", "period")
 
+_MAX_LISTED_DATES = 2_000
+
 _LABELS = {
     "quarter": "concat('Q', quarter({0}))",
     "month": "format_string('%04d-%02d', year({0}), month({0}))",
@@ -44,12 +46,14 @@ def totals_by_period(
     return aggregate(labelled, [*by, *PERIOD], **{name: f"sum({name})" for name in measures})
 
 
-def dates_in(rows: DataFrame, date: str) -> list[str]:
-    """The dates that occur in a column, as ISO text. There are no more than the calendar has days."""
-    return sorted(day for (day,) in rows.select(date).distinct().selectExpr(f"STRING({date})").collect() if day)
-
+def on_dates_of(rows: DataFrame, date: str) -> str:
+    """A SQL filter on column ``date`` that lets through at least the dates which occur in ``rows``.
 
-def on_dates(date: str, days: Sequence[str]) -> str:
-    """A SQL filter for ``days`` and for null. Parquet statistics answer it, so other days need not be read."""
-    literals = ", ".join(f"DATE '{day}'" for day in days)
-    return f"({date} IS NULL OR {date} IN ({literals}))" if days else f"{date} IS NULL"
+    Parquet statistics answer it, so a large table that is about to meet ``rows`` need not read other days.
+    With too many dates to list, the filter lets everything through.
+    """
+    days = rows.select(date).distinct().selectExpr(f"STRING({date})").take(_MAX_LISTED_DATES + 1)
+    if len(days) > _MAX_LISTED_DATES:
+        return "true"
+    literals = ", ".join(f"DATE '{day}'" for (day,) in days if day)
+    return f"({date} IS NULL OR {date} IN ({literals}))" if literals else f"{date} IS NULL"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -33,20 +35,27 @@ def seasonal_profiles(cells: DataFrame) -> DataFrame:
     return aggregate(quarters, SITE, cells=total("cells"), profile=f"array({', '.join(shares)})")
 
 
+def _centres(profiles: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+    """The k-means centres. Where there are no more different profiles than clusters, each is its own centre."""
+    different = profiles.select("profile").distinct().take(clusters + 1)
+    if len(different) <= clusters:
+        return [row.profile for row in different]
+    points = profiles.select(array_to_vector("profile").alias("features"))
+    fit = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3).fit(points)
+    return [centre.tolist() for centre in fit.clusterCenters()]
+
+
+def _squared_distance(centre: Sequence[float]) -> str:
+    return " + ".join(f"pow(profile[{index}] - {share!r}D, 2)" for index, share in enumerate(centre))
+
+
 def profile_clusters(cells: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Assign every site to one of at most ``clusters`` groups by k-means on its profile.
 
     Clusters are numbered from the one that leans most to overflow to the one that leans most to stockouts.
     """
     profiles = checkpointed(seasonal_profiles(cells))
-    if profiles.isEmpty():
-        return profiles.selectExpr(*SITE, "cells", "0 AS cluster")
-    points = profiles.select(array_to_vector("profile").alias("features"))
-    fit = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3).fit(points)
-    centres = sorted((centre.tolist() for centre in fit.clusterCenters()), key=lambda c: (sum(c[:4]) - sum(c[4:]), c))
-    distances = ", ".join(
-        " + ".join(f"pow(profile[{index}] - {share!r}D, 2)" for index, share in enumerate(centre)) for centre in centres
-    )
-    return derive(profiles, distances=f"array({distances})").selectExpr(
-        *SITE, "cells", "INT(array_position(distances, array_min(distances)) - 1) AS cluster"
+    centres = sorted(_centres(profiles, clusters, seed), key=lambda shares: (sum(shares[:4]) - sum(shares[4:]), shares))
+    return derive(profiles, distances=f"array({', '.join(map(_squared_distance, centres))})").selectExpr(
+        *SITE, "cells", "INT(array_position(distances, DOUBLE(array_min(distances))) - 1) AS cluster"
     )

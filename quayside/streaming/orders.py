@@ -35,11 +35,17 @@ def rolling_otif(orders: DataFrame) -> DataFrame:
     )
 
 
+def _each_message_once(feed: DataFrame) -> DataFrame:
+    """Drop resent messages, first per input task, so that a flood of one message does not pile up in one place."""
+    thinned = derive(feed, input_task="spark_partition_id()").dropDuplicates(["update_id", "input_task"])
+    return thinned.drop("input_task").dropDuplicates(["update_id"])
+
+
 def order_states(feed: DataFrame) -> DataFrame:
     """Each order as its latest message left it, and how many different messages it has had."""
     details = [column for column in ORDERS.columns if column not in ORDERS.key]
     histories = aggregate(
-        feed.dropDuplicates(["update_id"]),
+        _each_message_once(feed),
         ORDERS.key,
         latest=f"max(struct(changed_at, update_id, {', '.join(details)}))",
         updates="count(*)",

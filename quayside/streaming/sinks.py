@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive, union_all
-from quayside.functions.periods import dates_in, on_dates
+from quayside.functions.periods import on_dates_of
 from quayside.sources.lake import Commit
 
 
@@ -16,7 +16,7 @@ def append_unseen(commit: Commit, table: str, rows: DataFrame, date: str) -> tup
     in the batch are read. ``dropDuplicates`` would keep a second copy of the table in the state store, and
     would send all copies of a row to one task instead of merging them first.
     """
-    older = commit.read(table).where(on_dates(date, dates_in(rows, date))) if table in commit else rows.where("false")
+    older = commit.read(table).where(on_dates_of(rows, date)) if table in commit else rows.where("false")
     sightings = aggregate(union_all([rows, derive(older, stored="true")]), rows.columns, stored="bool_or(stored)")
     unseen = sightings.where("stored IS NULL").drop("stored")
     return commit.append(table, unseen.sortWithinPartitions(date)), older

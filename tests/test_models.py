@@ -9,7 +9,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quayside.models import backfitting, late_delivery, regimes, regression, stockout_effect, stockout_risk
+from quayside.models import (
+    backfitting,
+    late_delivery,
+    regimes,
+    regression,
+    stock_profiles,
+    stockout_effect,
+    stockout_risk,
+)
 from quayside.operators.cleaning import silver_inventory, silver_orders
 from quayside.queries import inputs, models
 from quayside.queries.defaults import MODEL_CUTOFF
@@ -143,6 +151,13 @@ def test_clusters_are_stable_and_explain_the_profiles(spark, folder):
         assert own.sum() <= 0.65 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize(("levels", "expected"), [([5, 5], [0, 0]), ([0, 5, 500, 5], [2, 1, 0, 1])])
+def test_a_few_different_profiles_each_get_a_cluster(spark, levels, expected):
+    counts = [count(1, level, product=str(site)) for site, level in enumerate(levels)]
+    clusters = stock_profiles.profile_clusters(silver_inventory(frame(spark, INVENTORY, counts)))
+    assert [row[-1] for row in rows_of(clusters)] == expected
+
+
 def test_every_later_order_gets_a_useful_late_probability(spark, folder):
     scores = models.late_delivery_model(spark, folder).toArrow()
     later = f"""SELECT order_id, region, product, order_date, actual_delivery_date > requested_delivery_date AS late
