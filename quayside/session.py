@@ -15,23 +15,37 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that are fixed once Spark has started.
+_START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs a dozen JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One report generates more classes than Spark's default cache of 100 can keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
+# Settings that apply only where neither the cluster nor the caller has chosen a value.
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Lets the many figures that begin with the same steps share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A row takes three to six bytes in Parquet. Spark's usual 128 MB would give a task some 40 million.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the launcher (spark-submit) decides where it runs."""
-    builder = SparkSession.builder.appName("quayside").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("quayside").config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
