@@ -12,6 +12,7 @@ from quayside.functions.frames import text_literal
 from quayside.functions.histogram import histogram
 from quayside.functions.matrix import matrix
 from quayside.functions.ordering import numbered
+from quayside.functions.periods import on_dates_of
 from quayside.session import session_settings
 from tests.support import assert_same, rows_of
 
@@ -70,6 +71,12 @@ def test_histogram(spark, values, expected):
     assert rows_of(histogram(spark.sql(f"SELECT explode(array({values})) AS x"), "x", 2)) == expected
 
 
+@pytest.mark.parametrize(("days", "passed"), [(0, 0), (3, 3), (2500, 3000)])
+def test_a_date_filter_never_shuts_out_a_date_in_use(spark, days, passed):
+    calendar = spark.range(3000).selectExpr("id", "date_from_unix_date(id) AS date")
+    assert calendar.where(on_dates_of(calendar.where(f"id < {days}"), "date")).count() == passed
+
+
 def test_numbering_runs_on_across_partitions(spark):
     with session_settings(spark, NO_BROADCAST):
         result = numbered(spark.range(500).selectExpr("(id * 7919) % 500 AS x"), ["x"], "place")

@@ -67,6 +67,14 @@ def test_a_replay_takes_several_batches_and_resumes_after_a_failed_write(spark,
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_table_of_many_files_is_streamed_in_place_through_compactions(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr("quayside.sources.lake.MAX_PARTS", 2)
+    folder, files = sample_extract("sf0.001"), str(tmp_path / "counts")
+    spark.read.parquet(extract_path(folder, INVENTORY)).repartition(5).write.parquet(files)
+    assert_matches_sql(alerts.STOCKOUT_ALERTS.replay(lake, files, batches=5), "stream_stockout_alerts", folder)
+    assert not Path(lake.root, "replay").exists()
+
+
 def test_a_lost_checkpoint_is_noticed(spark, lake):
     batch = frame(spark, INVENTORY, [count(1, 0)])
     alerts.IMBALANCE_ALERTS.apply_batch(lake, batch, 5)
