@@ -76,6 +76,14 @@ class Snapshot:
         entry = self._entry(name)
         return self._combine(entry, entry["parts"])
 
+    def read_versions(self, name: str) -> DataFrame:
+        """All stored rows of a table, replaced ones too, with the number of their part in ``_part``.
+
+        Nothing has to be merged for this, so any filter on it goes straight to the Parquet scans.
+        """
+        entry = self._entry(name)
+        return self._scan_numbered(entry, entry["parts"])
+
     def read_document(self, name: str) -> str:
         """The text of a stored document."""
         [part] = self._entry(name)["parts"]
@@ -85,19 +93,22 @@ class Snapshot:
         schema = StructType.fromJson(entry["schema"])
         return self.spark.read.schema(schema).parquet(*map(self._folder.path, parts))
 
+    def _scan_numbered(self, entry: dict[str, Any], parts: Sequence[str]) -> DataFrame:
+        return union_all(derive(self._scan(entry, [part]), _part=str(number)) for number, part in enumerate(parts))
+
     def _combine(self, entry: dict[str, Any], parts: Sequence[str]) -> DataFrame:
+        """The rows of consecutive parts, in which later rows stand in for earlier ones of the same key."""
         key = entry.get("key")
         if not key or len(parts) == 1:
             return self._scan(entry, parts)
-        oldest, *later = (self._scan(entry, [part]) for part in parts)
-        changes = later[0]
-        if len(later) > 1:
-            aged = union_all(derive(rows, _part=str(index)) for index, rows in enumerate(later))
-            changes = keep_first(aged, key, "_part DESC").drop("_part")
+        oldest, later = self._scan(entry, parts[:1]), self._scan(entry, parts[1:])
+        changes = later
+        if len(parts) > 2:
+            changes = keep_first(self._scan_numbered(entry, parts[1:]), key, "_part DESC").drop("_part")
         if entry["repeated_keys"]:
             untouched = lookup(oldest, changes.select(*key), key, "left_anti")
         else:
-            untouched = lacking_key_in(oldest, self._scan(entry, parts[1:]), key)
+            untouched = lacking_key_in(oldest, later, key)
         return changes.unionByName(untouched)
 
 

@@ -20,50 +20,49 @@ _IMBALANCE_ALERTS = "live/imbalance_alerts"
 _STILL_VALID = "DATE '9999-12-31'"
 
 
-def _reachable_levels(commit: Commit, counts: DataFrame) -> DataFrame:
-    """The stored levels that new counts can affect: from each site's level before its earliest new count on."""
-    if _LEVELS not in commit:
-        return counts.selectExpr("*", "date AS valid_until", "STRING(NULL) AS alert").where("false")
-    since = aggregate(counts, SITE, since="min(date)")
-    earliest = aggregate(counts, day=f"unix_date(coalesce(min(date), {_STILL_VALID}))").first().day
-    recent = commit.read(_LEVELS).where(f"valid_until >= date_from_unix_date({earliest})")
-    return recent.join(since, list(SITE)).where("valid_until >= since")
+def _with_stored_neighbours(commit: Commit, counts: DataFrame) -> DataFrame:
+    """One row per cell that is ``reported`` in this batch or was still in force on the batch's earliest day.
 
-
-def _store_stockout_alerts(commit: Commit, batch: DataFrame) -> None:
-    """Fit new counts into the stored levels and correct the alerts around them.
-
-    Each level is stored with the date of its successor. That finds the neighbours of a late count, however
-    far apart they are, without going through the site's whole history.
+    Each level is stored with the date of its successor. That finds the level before a late count, however
+    old, while Parquet statistics skip the history before it. A few outdated rows may come along; they lie
+    before that level and are left alone.
     """
-    counts = batch.where("stock_level IS NOT NULL").select(*CELL, "stock_level")
-    stored = _reachable_levels(commit, counts).selectExpr(
-        *CELL, "stock_level", "stock_level AS old_level", "valid_until AS old_until", "alert IS NOT NULL AS alerted"
-    )
-    cells = aggregate(
+    stored = counts.selectExpr("*", "date AS valid_until", "STRING(NULL) AS alert", "0 AS _part").where("false")
+    if _LEVELS in commit:
+        [earliest] = counts.selectExpr(f"STRING(coalesce(min(date), {_STILL_VALID}))").first()
+        stored = commit.read_versions(_LEVELS).where(f"valid_until >= DATE '{earliest}'")
+    # From one version of a cell to the next, its level and its successor's date can only fall.
+    return aggregate(
         union_all([counts, stored]),
         CELL,
+        reported="bool_or(_part IS NULL)",
         stock_level="min(stock_level)",
-        old_level="min(old_level)",
-        old_until="min(old_until)",
-        alerted="coalesce(bool_or(alerted), false)",
-        reported="bool_or(old_level IS NULL)",
+        old_level="min(IF(_part IS NULL, NULL, stock_level))",
+        old_until="min(valid_until)",
+        alerted="coalesce(max_by(alert IS NOT NULL, _part), false)",
     )
-    in_order = "OVER (PARTITION BY region, product ORDER BY date)"
+
+
+def _store_stockout_alerts(commit: Commit, batch: DataFrame) -> None:
+    """Fit new counts into the stored levels, and raise, correct or withdraw the alerts around them."""
+    counts = batch.where("stock_level IS NOT NULL").select(*CELL, "stock_level")
+    in_order = "PARTITION BY region, product ORDER BY date"
     timeline = derive(
-        cells, was_out=f"lag({STOCKOUT}) {in_order}", valid_until=f"lead(date, 1, {_STILL_VALID}) {in_order}"
+        _with_stored_neighbours(commit, counts),
+        first_new=f"min(IF(reported, date, NULL)) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 FOLLOWING)",
+        turns=f"({STOCKOUT}) <> lag({STOCKOUT}, 1, false) OVER ({in_order})",
+        valid_until=f"lead(date, 1, {_STILL_VALID}) OVER ({in_order})",
     )
-    # A first row that this batch did not report is only there as a predecessor, and its alert stands.
-    turns = f"({STOCKOUT}) <> coalesce(was_out, false)"
-    judged = derive(timeline, alerts=f"IF(was_out IS NULL AND NOT reported, alerted, {turns})")
-    changed = judged.where("NOT (stock_level <=> old_level AND valid_until <=> old_until AND alerts = alerted)")
+    # The level just before a site's first new count may get a new successor, but its own alert stands.
+    reached = derive(timeline.where("first_new IS NOT NULL"), alerts="IF(date < first_new, alerted, turns)")
+    changed = reached.where("NOT (stock_level <=> old_level AND valid_until <=> old_until AND alerts = alerted)")
     levels = changed.selectExpr(
         *CELL,
         "stock_level",
         "valid_until",
         f"IF(alerts, IF({STOCKOUT}, 'stockout', 'recovered'), NULL) AS alert",
         "alerted AND NOT alerts AS withdrawn",
-    )
+    ).sortWithinPartitions("valid_until")
     corrections = commit.upsert(_LEVELS, levels, CELL).where("alert IS NOT NULL OR withdrawn")
     commit.upsert(_STOCKOUT_ALERTS, corrections.select(*SITE, "date", "alert", "stock_level", "withdrawn"), CELL)
 
