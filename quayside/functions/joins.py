@@ -46,11 +46,18 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
 
 
+def _value_bytes(column: str, kind: str) -> str:
+    """SQL for the size of one value: text, an array of fixed-width items, or a fixed-width value."""
+    if kind == "string":
+        return f"8L + coalesce(octet_length({column}), 0)"
+    return f"8L + 8L * coalesce(array_size({column}), 0)" if kind.startswith("array") else "8L"
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the values of ``table``, measured and not estimated, are within the session's broadcast limit."""
     limit = _broadcast_limit(table.sparkSession)
-    text = "".join(f" + coalesce(octet_length({column}), 0)" for column, kind in table.dtypes if kind == "string")
-    return limit >= 0 and table.selectExpr(f"coalesce(sum({8 * len(table.columns)}L{text}), 0)").first()[0] <= limit
+    row_bytes = " + ".join(_value_bytes(column, kind) for column, kind in table.dtypes)
+    return limit >= 0 and table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:

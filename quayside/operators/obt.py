@@ -10,6 +10,8 @@ from quayside.functions.periods import month_start
 from quayside.functions.rounding import mean
 from quayside.schemas import CELL, SITE
 
+ALONG_SITE = "OVER (PARTITION BY region, product ORDER BY date NULLS LAST)"
+
 _ORDER_COUNTS = ("total_orders", "total_quantity", "on_time_orders", "late_orders", "undelivered_orders")
 
 
@@ -58,7 +60,7 @@ def with_orders(cells: DataFrame, orders: DataFrame) -> DataFrame:
 
 def with_previous_stock(cells: DataFrame) -> DataFrame:
     """Add ``previous_stock``, the site's preceding count however old. A site holds one row per day at most."""
-    return derive(cells, previous_stock="lag(stock_level) OVER (PARTITION BY region, product ORDER BY date NULLS LAST)")
+    return derive(cells, previous_stock=f"lag(stock_level) {ALONG_SITE}")
 
 
 def with_daily_gap(cells: DataFrame) -> DataFrame:

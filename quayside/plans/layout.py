@@ -16,6 +16,7 @@ SILVER_INVENTORY = "silver/inventory"
 DISTINCT_ORDERS = "silver/distinct_orders"
 COPIES_REPORT = "silver/copies_removed.json"
 OBT = "gold/obt"
+EXPOSED_ORDERS = "gold/exposed_orders"
 
 LAYERS = {
     "bronze": tuple(f"bronze/{dataset.name}" for dataset in CORE_DATASETS),
@@ -32,3 +33,8 @@ def ledger_of(table: str) -> str:
 def read_layer(stored: Snapshot, layer: str) -> dict[str, DataFrame]:
     """The tables of a layer by their short names, such as ``orders``."""
     return {name.removeprefix(f"{layer}/"): stored.read(name) for name in LAYERS[layer]}
+
+
+def behind_silver(stored: Snapshot, table: str) -> bool:
+    """Whether a table derived from silver is missing, or older than some silver table."""
+    return stored.written_at(table) < max(map(stored.written_at, LAYERS["silver"]))

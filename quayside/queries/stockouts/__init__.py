@@ -10,6 +10,7 @@ from quayside.operators.slicing import EVERYTHING, Slice
 from quayside.queries import inputs
 from quayside.queries.defaults import WESTERN_SLICE
 from quayside.schemas import INVENTORY
+from quayside.session import checkpointed
 from quayside.sources.extract import read_extract
 
 
@@ -17,6 +18,10 @@ def _orders_and_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return inputs.orders(spark, data_dir), read_extract(spark, data_dir, INVENTORY)
 
 
+def _exposed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkpointed(exposure.exposed_ids(*_orders_and_counts(spark, data_dir)))
+
+
 def _exposure_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.exposure_groups(*_orders_and_counts(spark, data_dir))
 
@@ -33,7 +38,7 @@ def stockout_delay_by_period(spark: SparkSession, data_dir: str, selection: Slic
 
 def order_stockout_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered order, flagged if it met a stockout between ordering and delivery."""
-    return exposure.order_exposure(*_orders_and_counts(spark, data_dir))
+    return exposure.order_exposure(inputs.orders(spark, data_dir), _exposed_ids(spark, data_dir))
 
 
 def exposure_group_otif(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +61,7 @@ def sliced_stockout_free_otif(spark: SparkSession, data_dir: str, selection: Sli
     orders, counts = _orders_and_counts(spark, data_dir)
     # Of the cells without orders only the keys matter, and the raw counts have those.
     cells = union_all([inputs.order_cells(spark, data_dir, selection), counts])
-    return exposure.sliced_stockout_free_otif(orders, counts, cells, selection)
+    return exposure.sliced_stockout_free_otif(orders, _exposed_ids(spark, data_dir), cells, selection)
 
 
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

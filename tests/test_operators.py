@@ -71,7 +71,8 @@ def test_exposure_covers_the_whole_cycle_with_both_ends(orders, cells):
     stock = cells(*(count(on, 0 if 4 <= on <= 7 else 450) for on in range(1, 11)))
     cycles = {1: (1, 10), 2: (7, 9), 3: (1, 4), 4: (1, 3), 5: (8, 10), 6: (6, 5), 7: (-900, 900), 8: (5, None)}
     placed = orders(*(order(number, *cycle) for number, cycle in cycles.items()), order(1, 1, 2, region=None))
-    flags = rows_of(exposure.order_exposure(placed, stock).select("order_id", "had_stockout"))
+    exposed = exposure.exposed_ids(placed, stock)
+    flags = rows_of(exposure.order_exposure(placed, exposed).select("order_id", "had_stockout"))
     assert flags == [(1, True), (1, True), (2, True), (3, True), (4, False), (5, False), (6, False), (7, True)]
     methods = exposure.method_comparison(exposure.exposure_groups(placed, stock))
     assert [row[:2] for row in rows_of(methods)] == [("cycle", 5), ("same_day", 2)]
