@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -13,6 +14,7 @@ from quayside.schemas import SITE
 from quayside.session import checkpointed
 
 _MAX_ITERATIONS = 200
+_SITES_PER_PARTITION = 200_000
 
 
 def seasonal_profiles(cells: DataFrame) -> DataFrame:
@@ -40,7 +42,10 @@ def _centres(profiles: DataFrame, clusters: int, seed: int) -> list[list[float]]
     different = profiles.select("profile").distinct().take(clusters + 1)
     if len(different) <= clusters:
         return [row.profile for row in different]
-    points = profiles.select(array_to_vector("profile").alias("features"))
+    # The starting centres are drawn per partition. A layout fixed by the values makes the result repeatable.
+    partitions = math.ceil(profiles.count() / _SITES_PER_PARTITION)
+    laid_out = profiles.repartition(partitions, *SITE).sortWithinPartitions(*SITE)
+    points = laid_out.select(array_to_vector("profile").alias("features"))
     fit = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3).fit(points)
     return [centre.tolist() for centre in fit.clusterCenters()]
 

@@ -151,6 +151,11 @@ def test_clusters_are_stable_and_explain_the_profiles(spark, folder):
         assert own.sum() <= 0.65 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_clusters_do_not_depend_on_the_layout_of_the_input(spark):
+    cells = inputs.stock_cells(spark, sample_extract("sf0.01"))
+    assert_same(stock_profiles.profile_clusters(cells.repartition(13)), stock_profiles.profile_clusters(cells))
+
+
 @pytest.mark.parametrize(("levels", "expected"), [([5, 5], [0, 0]), ([0, 5, 500, 5], [2, 1, 0, 1])])
 def test_a_few_different_profiles_each_get_a_cluster(spark, levels, expected):
     counts = [count(1, level, product=str(site)) for site, level in enumerate(levels)]
