@@ -116,6 +116,13 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     _STREAMS[args.job].start(Lake(spark, args.lake), args.folder, args.files_per_batch, args.every).awaitTermination()
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Fold merged changes into their tables, so that readers no longer have to."""
+    with Lake(spark, args.lake).commit() as commit:
+        for table in args.tables or commit.tables():
+            commit.compact(table)
+
+
 def _superseded(spark: SparkSession, args: Arguments) -> None:
     """List the paths that no current table uses, for a retention job."""
     for path in Lake(spark, args.lake).superseded_paths():
@@ -181,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.add_argument("--every", help='keep running at an interval such as "1 minute"; default: stop when caught up')
+    add(_compact).add_argument("tables", nargs="*", help="such as gold/obt; default: all")
     add(_superseded)
     query = add(_query, needs_lake=False)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")

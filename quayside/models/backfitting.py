@@ -15,66 +15,75 @@ MAX_BROADCAST_PAIRS = 200_000
 # Planning time grows with the square of the sweeps chained in one query.
 _SWEEPS_PER_CHECKPOINT = 2
 
+_GRID = ("region", "month")
 
-def _mean_over(level: str, remainder: str) -> str:
-    return f"sum({remainder}) OVER (PARTITION BY {level}) / sum(orders) OVER (PARTITION BY {level})"
+
+def _mean_over(factor: str, days: str) -> str:
+    """SQL for the mean per order of summed ``days``, over all rows of the same level of ``factor``."""
+    return f"sum({days}) OVER (PARTITION BY {factor}) / sum(orders) OVER (PARTITION BY {factor})"
+
+
+def _fit_regions(grid: DataFrame) -> DataFrame:
+    effect = _mean_over("region", "beyond_products - orders * month_effect")
+    return grid.selectExpr(*_GRID, f"{effect} AS region_effect", "month_effect")
+
+
+def _fit_products(sums: DataFrame, grid_effects: DataFrame) -> DataFrame:
+    effect = _mean_over("product", "beyond_mean - orders * (region_effect + month_effect)")
+    return derive(sums.join(grid_effects, list(_GRID)), product_effect=effect)
+
+
+def _sum_over_products(fitted: DataFrame) -> DataFrame:
+    return aggregate(
+        fitted,
+        _GRID,
+        orders="sum(orders)",
+        beyond_products="sum(beyond_mean - orders * product_effect)",
+        region_effect="max(region_effect)",
+    )
+
+
+def _fit_months(grid: DataFrame) -> DataFrame:
+    return derive(grid, month_effect=_mean_over("month", "beyond_products - orders * region_effect"))
+
+
+def _effects_by_level(fitted: DataFrame) -> DataFrame:
+    """List every level in one aggregation, which is also the last sweep's update of the months."""
+    levels = f"""stack(4,
+        'overall', 'all', DOUBLE(delay),
+        'region', region, orders * region_effect,
+        'product', product, orders * product_effect,
+        'month', {period_label("month", "month")}, beyond_mean - orders * (region_effect + product_effect)
+    ) AS (factor, level, days)"""
+    weighted = fitted.selectExpr("orders", levels)
+    return aggregate(weighted, ["factor", "level"], orders="sum(orders)", effect="sum(days) / sum(orders)")
 
 
 def delay_effects(orders: DataFrame, sweeps: int = 10) -> DataFrame:
     """The overall mean delay and one effect in days per region, product and month, from silver orders.
 
     Each sweep re-estimates regions, then products, then months, as the mean of what the other two leave
-    unexplained. Orders are read once. The sweeps run on sums per (region, product, month), which stay
-    partitioned by product; only the (region, month) grid travels.
+    unexplained. Orders are read once, and the sweeps run on their sums per (region, product, month).
     """
     if sweeps < 1:
         raise ValueError("backfitting needs at least one sweep")
     usable = orders.where("region IS NOT NULL AND product IS NOT NULL AND delay_days IS NOT NULL")
-    sums = checkpointed(
-        aggregate(
-            derive(usable, month=month_start("order_date")),
-            ["region", "product", "month"],
-            orders="count(*)",
-            delay="sum(delay_days)",
-        )
-    )
-    margins = aggregate(sums, ["region", "month"], orders="sum(orders)", delay="sum(delay)")
-    pairs, mean = aggregate(margins, pairs="count(*)", mean="coalesce(sum(delay) / sum(orders), 0D)").first()
+    dated = derive(usable, month=month_start("order_date"))
+    sums = checkpointed(aggregate(dated, ["product", *_GRID], orders="count(*)", delay="sum(delay_days)"))
+    pairs, mean = sums.selectExpr("count(DISTINCT region, month)", "coalesce(sum(delay) / sum(orders), 0D)").first()
     small = pairs <= MAX_BROADCAST_PAIRS
 
-    excess = f"delay - orders * {mean!r}D"
-    by_product = sums.repartition("product")
-    grid = derive(margins.coalesce(1) if small else margins, remainder=excess, month_effect="0D")
+    def grid_of(fitted: DataFrame) -> DataFrame:
+        grid = _sum_over_products(fitted)
+        return grid.coalesce(1) if small else grid
+
+    centred = derive(sums, beyond_mean=f"delay - orders * {mean!r}D")
+    by_product = centred.repartition("product")
+    grid = derive(grid_of(derive(centred, region_effect="0D", product_effect="0D")), month_effect="0D")
     for sweep in range(1, sweeps + 1):
-        offsets = grid.selectExpr(
-            "region",
-            "month",
-            "month_effect",
-            f"{_mean_over('region', 'remainder - orders * month_effect')} AS region_effect",
-        )
+        grid_effects = _fit_regions(grid)
         if sweep % _SWEEPS_PER_CHECKPOINT == 0:
-            offsets = checkpointed(offsets)
-        fitted = derive(
-            by_product.join(F.broadcast(offsets) if small else offsets, ["region", "month"]),
-            product_effect=_mean_over("product", f"{excess} - orders * (region_effect + month_effect)"),
-        )
-        grid = aggregate(
-            fitted,
-            ["region", "month"],
-            orders="sum(orders)",
-            remainder=f"sum({excess} - orders * product_effect)",
-            region_effect="max(region_effect)",
-        )
-        month_effect = _mean_over("month", "remainder - orders * region_effect")
-        grid = derive(grid.coalesce(1) if small else grid, month_effect=month_effect)
-
-    levels = fitted.selectExpr(
-        "orders",
-        f"""stack(4,
-            'overall', 'all', DOUBLE(delay),
-            'region', region, orders * region_effect,
-            'product', product, orders * product_effect,
-            'month', {period_label("month", "month")}, {excess} - orders * (region_effect + product_effect)
-        ) AS (factor, level, days)""",
-    )
-    return aggregate(levels, ["factor", "level"], orders="sum(orders)", effect="sum(days) / sum(orders)")
+            grid_effects = checkpointed(grid_effects)
+        fitted = _fit_products(by_product, F.broadcast(grid_effects) if small else grid_effects)
+        grid = _fit_months(grid_of(fitted))
+    return _effects_by_level(fitted)

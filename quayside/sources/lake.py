@@ -162,17 +162,24 @@ class Commit(Snapshot):
         part = self._write(name, rows)
         entry.update(parts=[*entry["parts"], part], repeated_keys=repeated_keys, version=self.version)
         if len(entry["parts"]) > MAX_PARTS:
-            self._fold_newest_parts(name, entry)
+            self._fold_newest_parts(name)
         return self._scan(entry, [part])
 
-    def _fold_newest_parts(self, name: str, entry: dict[str, Any]) -> None:
+    def _fold_newest_parts(self, name: str) -> None:
         """Rewrite the newest parts as one. A large old part joins in only once they rival it in size."""
-        parts = entry["parts"]
+        parts = self._entry(name)["parts"]
         sizes = [self._folder.size(part) for part in parts]
         first = len(parts) - 2
         while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
-        entry["parts"] = [*parts[:first], self._write(name, self._combine(entry, parts[first:]))]
+        self.compact(name, keep=first)
+
+    def compact(self, name: str, keep: int = 0) -> None:
+        """Rewrite a table's parts, but for the oldest ``keep``, as one. Its rows stay the same."""
+        entry = self._entry(name)
+        kept, folded = entry["parts"][:keep], entry["parts"][keep:]
+        if len(folded) > 1:
+            entry["parts"] = [*kept, self._write(name, self._combine(entry, folded))]
 
     def put_document(self, name: str, text: str) -> None:
         """Store a small text file, such as ``bronze/quality_report.json``."""

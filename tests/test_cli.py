@@ -5,14 +5,16 @@ from __future__ import annotations
 import pytest
 
 from quayside.cli import main
+from quayside.plans.medallion import unfinished_layers
 from quayside.queries import inputs
 from quayside.schemas import INVENTORY_UPDATES, ORDER_UPDATES
 from quayside.sources.csv_exports import write_exports
 from quayside.sources.extract import extract_path
+from quayside.sources.lake import Lake
 from tests.support import assert_matches_sql, sample_extract
 
 
-def test_load_refresh_and_query_by_sql(spark, tmp_path, capsys):
+def test_load_refresh_query_and_compact(spark, tmp_path, capsys):
     folder, lake = sample_extract("sf0.001"), ["--lake", str(tmp_path / "lake")]
     exports = write_exports(spark, inputs.raw_tables(spark, folder), str(tmp_path / "csv"))
     main(["run", "--csv", exports.folder, *lake])
@@ -23,6 +25,12 @@ def test_load_refresh_and_query_by_sql(spark, tmp_path, capsys):
     main(["sql", "SELECT * FROM obt", "--output", str(tmp_path / "answer"), *lake])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "answer")), "gold_incremental_refresh", folder)
 
+    main(["compact", *lake])
+    stored = Lake(spark, lake[1])
+    [gold_folder] = stored.snapshot().paths("gold/obt")
+    assert_matches_sql(spark.read.parquet(gold_folder), "gold_incremental_refresh", folder)
+    assert unfinished_layers(stored) == []
+
 
 def test_a_query_takes_a_slice_only_if_it_can(spark, capsys):
     options = ["--data", sample_extract("sf0.001"), "--regions", "EU"]
