@@ -41,6 +41,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def in_one_row(*summaries: DataFrame) -> DataFrame:
+    """The columns of several one-row frames side by side. Spark computes them all at the same time."""
+    stacked = union_all(summaries)
+    return stacked.selectExpr(*(f"max({column}) AS {column}" for column in stacked.columns))
+
+
 def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Repeat the columns of the one-row ``summary`` on every row, through a scalar subquery."""
     packed = summary.selectExpr("struct(*)").scalar()

@@ -22,6 +22,9 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # Bounds the broadcasts for hot keys. Each key beyond it holds under 1/5000 of the rows and is shuffled.
 MAX_HOT_KEYS = 5_000
 
+# Spark holds compressed file sizes against its broadcast threshold. Measured, unpacked values may be larger.
+UNPACKED_ALLOWANCE = 4
+
 # How often a key right at the threshold is expected to show up in the probe.
 _SIGHTINGS = 100
 
@@ -43,7 +46,7 @@ def lacking_key_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Dat
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.match(r"(-?\d+)([kmgt]?)", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+    return UNPACKED_ALLOWANCE * int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
 
 
 def _value_bytes(column: str, kind: str) -> str:
@@ -54,12 +57,20 @@ def _value_bytes(column: str, kind: str) -> str:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the values of ``table``, measured and not estimated, are within the session's broadcast limit."""
+    """Whether the values of ``table``, measured and not estimated, are small enough for the session to broadcast."""
     limit = _broadcast_limit(table.sparkSession)
     row_bytes = " + ".join(_value_bytes(column, kind) for column, kind in table.dtypes)
     return limit >= 0 and table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
+def sized_for_join(table: DataFrame) -> DataFrame:
+    """A stored or checkpointed ``table``, marked for broadcast if it measures small and for a merge join if not.
+
+    Spark's own guess goes by file size, and takes millions of well compressed rows for a small table.
+    """
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """The heaviest values of ``key`` as a small fixed table, or None if no value is heavy.
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive
-from quayside.functions.joins import join_hot_keys_apart, lookup
+from quayside.functions.joins import join_hot_keys_apart, lookup, sized_for_join
 from quayside.models.logistic import fit_logistic, season_features, stepped
 from quayside.operators.promises import PROMISED_DAYS
 from quayside.schemas import SITE
@@ -42,7 +42,7 @@ def _site_records(rows: DataFrame, in_training: str) -> DataFrame:
     )
     regions = aggregate(sites, ["region"], region_rate="(sum(late_orders) + 1) / (sum(known_orders) + 2)")
     shrunk = f"(late_orders + {_PRIOR_ORDERS} * region_rate) / (known_orders + {_PRIOR_ORDERS})"
-    return lookup(sites, regions, ["region"], "inner").selectExpr(*SITE, f"{shrunk} AS late_rate")
+    return checkpointed(lookup(sites, regions, ["region"], "inner").selectExpr(*SITE, f"{shrunk} AS late_rate"))
 
 
 def late_delivery_scores(orders: DataFrame, cells: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -61,7 +61,7 @@ def late_delivery_scores(orders: DataFrame, cells: DataFrame, cutoff: dt.date) -
         "NOT on_time AS late",
     )
     stock = cells.selectExpr("date AS order_date", *SITE, "warehouse_utilization")
-    context = stock.join(_site_records(rows, in_training), list(SITE))
+    context = stock.join(sized_for_join(_site_records(rows, in_training)), list(SITE))
 
     def with_features(period: str) -> DataFrame:
         described = join_hot_keys_apart(rows.where(period), context.where(period), ["order_date", *SITE])

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside.functions.frames import derive, keep_first, union_all
-from quayside.functions.joins import lacking_key_in, lookup
+from quayside.functions.joins import lacking_key_in, lookup, sized_for_join
 from quayside.session import scratch_path
 from quayside.sources.files import Folder
 
@@ -108,7 +108,7 @@ class Snapshot:
         if entry["repeated_keys"]:
             untouched = lookup(oldest, changes.select(*key), key, "left_anti")
         else:
-            untouched = lacking_key_in(oldest, later, key)
+            untouched = lacking_key_in(oldest, sized_for_join(later.select(*key)), key)
         return changes.unionByName(untouched)
 
 

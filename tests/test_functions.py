@@ -114,7 +114,10 @@ def test_hot_keys_beyond_the_bound_take_the_ordinary_join(spark, skewed, monkeyp
         assert_same(joins.join_hot_keys_apart(rows, table, ["key"]), rows.join(table, "key", "left"))
 
 
-@pytest.mark.parametrize(("limit", "fits"), [("10MB", True), ("100800", True), ("98k", False), ("-1", False)])
+@pytest.mark.parametrize(
+    ("limit", "fits"), [("10MB", True), ("25200", True), ("25199", False), ("24k", False), ("-1", False)]
+)
 def test_a_broadcast_depends_on_the_measured_size(spark, limit, fits):
+    """The table holds 100,800 bytes, and unpacked values may take four times the threshold."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         assert joins.fits_broadcast(spark.range(100).selectExpr("repeat('é', 500) AS text")) == fits
