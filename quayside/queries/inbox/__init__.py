@@ -11,7 +11,7 @@ from quayside.sources.lake import Lake
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Judge every file, saying where it first goes wrong, and quarantine those that cannot be loaded."""
+    """Check every file, saying where it first goes wrong, and quarantine those that cannot be loaded."""
     return inbox.validate(Lake.at(spark, lake_dir), read_extract(spark, data_dir, EXPORT_FILES))
 
 

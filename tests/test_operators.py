@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from quayside.operators import cleaning, duplicates, exposure, imbalance, obt, otif, promises, quality
+from quayside.operators import causes, cleaning, duplicates, exposure, imbalance, obt, otif, promises, quality
 from quayside.operators.slicing import Slice
+from quayside.operators.stock import region_health
 from quayside.schemas import INVENTORY, ORDERS, PRODUCTION
 from tests.support import count, day, frame, order, output, rows_of
 
@@ -79,6 +80,12 @@ def test_exposure_covers_the_whole_cycle_with_both_ends(orders, cells):
     assert rows_of(exposure.stockout_episodes(placed, stock)) == [("EU", "A", day(4), day(7), 4, 0, 4)]
 
 
+def test_a_count_without_a_date_is_no_stockout_date(orders, cells):
+    undated = cells(count(1, 0), count(None, 0))
+    assert causes.headline(obt.with_orders(undated, orders())).first().stockout_date_pct == 100
+    assert region_health(undated).first().stockout_dates == imbalance.headline(undated).first().worst_region_days == 1
+
+
 def test_transfers_serve_the_largest_need_from_the_largest_surplus(cells):
     levels = {"EU": 130, "NA": 130, "ANZ": 105, "MEA": -40, "APAC": -20, "LATAM": -9}
     plan = imbalance.transfer_plan(cells(*(count(1, stock, region=region) for region, stock in levels.items())))
