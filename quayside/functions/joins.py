@@ -50,8 +50,8 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _value_bytes(column: str, kind: str) -> str:
-    """SQL for the size of one value: text, an array of fixed-width items, or a fixed-width value."""
-    if kind == "string":
+    """SQL for the size of one value: text or bytes, an array of fixed-width items, or a fixed-width value."""
+    if kind in ("string", "binary"):
         return f"8L + coalesce(octet_length({column}), 0)"
     return f"8L + 8L * coalesce(array_size({column}), 0)" if kind.startswith("array") else "8L"
 
