@@ -7,7 +7,7 @@ operators costs several per node; on interactive slices that overhead rivals the
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -31,6 +31,11 @@ def total(values: str, where: str | None = None) -> str:
     return f"coalesce(sum({values if where is None else f'IF({where}, {values}, NULL)'}), 0)"
 
 
+def additive(rows: DataFrame, measures: Mapping[str, str]) -> dict[str, str]:
+    """Aggregates that work on details and on subtotals alike: a measure that ``rows`` already holds is added up."""
+    return {name: total(name) if name in rows.columns else sql for name, sql in measures.items()}
+
+
 def text_literal(text: str) -> str:
     """``text`` as a SQL string literal. Braces are escaped too, or Spark would expand ``${...}``."""
     return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"

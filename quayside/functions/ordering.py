@@ -1,8 +1,10 @@
-"""Repeatable previews and gap-free numbering, neither of which sorts a table in one task."""
+"""Repeatable previews, gap-free numbering and key ranges, none of which sorts a table in one task."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -14,6 +16,8 @@ from quayside.session import checkpointed
 # monotonically_increasing_id() keeps the position within the partition in its low 33 bits.
 _POSITION_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
+_SAMPLES_PER_RANGE = 100
+
 
 def preview(rows: DataFrame, count: int = 10) -> DataFrame:
     """The first ``count`` rows, ascending by every column in turn with nulls last."""
@@ -32,3 +36,33 @@ def numbered(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     first_number = f"array({', '.join(f'{start}L' for start in starts)})[_range]"
     return derive(placed, **{name: f"{first_number} + _place"}).drop("_range", "_place")
+
+
+@dataclass(frozen=True)
+class KeyRanges:
+    """Consecutive ranges of text keys, known beforehand.
+
+    ``repartitionByRange`` computes its input twice, once to sample it, and gives every table other
+    bounds. Tables placed in the same ranges can instead be joined and stored in order where they are.
+    """
+
+    key: tuple[str, ...]
+    starts: tuple[tuple, ...]
+
+    @classmethod
+    def dividing(cls, rows: DataFrame, key: Sequence[str], count: int) -> KeyRanges:
+        """At most ``count`` ranges that hold about equally many of ``rows``."""
+        sample = rows.orderBy(F.xxhash64(*rows.columns)).limit(_SAMPLES_PER_RANGE * count).select(*key).collect()
+        sample.sort(key=lambda row: [(value is not None, value) for value in row])
+        starts = (tuple(sample[len(sample) * step // count]) for step in range(1, count) if sample)
+        return cls(tuple(key), tuple(dict.fromkeys(starts)))
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add ``key_range``, found by binary search, and send each row to the partition of that number."""
+        listed = json.dumps([dict(zip(self.key, start)) for start in self.starts])
+        starts = F.from_json(F.lit(listed), f"array<struct<{', '.join(f'{name}: string' for name in self.key)}>>")
+        rows, found = derive(rows, key_range="0"), F.col("key_range")
+        for bit in reversed(range(len(self.starts).bit_length())):
+            reached = F.get(starts, found + (2**bit - 1)) <= F.struct(*self.key)
+            rows = rows.withColumn("key_range", found + F.when(reached, 2**bit).otherwise(0))
+        return rows.repartitionById(len(self.starts) + 1, "key_range")

@@ -6,15 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.frames import aggregate, derive
+from quayside.functions.frames import additive, aggregate, derive
 
 GRANULARITIES = ("quarter", "month")
 
 # The columns that name a period in a result.
 PERIOD = ("granularity", "period")
 
-_MAX_LISTED_DATES = 2_000
-
 _LABELS = {
     "quarter": "concat('Q', quarter({0}))",
     "month": "format_string('%04d-%02d', year({0}), month({0}))",
@@ -33,6 +31,11 @@ def month_start(date: str = "date") -> str:
     return f"trunc({date}, 'MM')"
 
 
+def month_number(date: str = "date") -> str:
+    """SQL for the month that holds ``date`` as a number such as 202403, and 0 without a date."""
+    return f"coalesce(year({date}) * 100 + month({date}), 0)"
+
+
 def totals_by_period(
     cells: DataFrame, by: Sequence[str], granularities: Sequence[str], /, **measures: str
 ) -> DataFrame:
@@ -40,20 +43,13 @@ def totals_by_period(
 
     The cells are read once and reduced to months; each granularity is then rolled up from those.
     """
-    monthly = aggregate(derive(cells, month=month_start()), [*by, "month"], **measures)
+    monthly = aggregate(derive(cells, month=month_start()), [*by, "month"], **additive(cells, measures))
     periods = ", ".join(f"'{granularity}', {period_label(granularity, 'month')}" for granularity in granularities)
     labelled = monthly.selectExpr("*", f"stack({len(granularities)}, {periods}) AS (granularity, period)")
     return aggregate(labelled, [*by, *PERIOD], **{name: f"sum({name})" for name in measures})
 
 
-def on_dates_of(rows: DataFrame, date: str) -> str:
-    """A SQL filter on column ``date`` that lets through at least the dates which occur in ``rows``.
-
-    Parquet statistics answer it, so a large table that is about to meet ``rows`` need not read other days.
-    With too many dates to list, the filter lets everything through.
-    """
-    days = rows.select(date).distinct().selectExpr(f"STRING({date})").take(_MAX_LISTED_DATES + 1)
-    if len(days) > _MAX_LISTED_DATES:
-        return "true"
-    literals = ", ".join(f"DATE '{day}'" for (day,) in days if day)
-    return f"({date} IS NULL OR {date} IN ({literals}))" if literals else f"{date} IS NULL"
+def in_months_of(rows: DataFrame, date: str) -> str:
+    """The filter with which a table stored by month reads just the months of ``date`` in ``rows``."""
+    months = sorted(month for (month,) in rows.selectExpr(month_number(date)).distinct().collect())
+    return f"month IN ({', '.join(map(str, months))})" if months else "false"

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 
 from quayside.functions import daysets
 from quayside.functions.frames import aggregate, derive, total, union_all
-from quayside.functions.periods import month_start
+from quayside.functions.ordering import KeyRanges
+from quayside.functions.periods import month_number, month_start
 from quayside.functions.rounding import mean
 from quayside.schemas import CELL, SITE
 
+SITE_MONTH = (*SITE, "month")
+
 ALONG_SITE = "OVER (PARTITION BY region, product ORDER BY date NULLS LAST)"
 
 _ORDER_COUNTS = ("total_orders", "total_quantity", "on_time_orders", "late_orders", "undelivered_orders")
@@ -52,10 +55,13 @@ def on_stocked_days(cells: DataFrame, inventory: DataFrame) -> DataFrame:
     return _with_counted(cells, inventory).where("counted").drop("counted")
 
 
+def _zero_filled(cells: DataFrame) -> DataFrame:
+    return derive(cells, **{count: f"coalesce({count}, 0)" for count in _ORDER_COUNTS})
+
+
 def with_orders(cells: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the measures of each cell's orders. Counts are 0 without orders; means and maximum stay null."""
-    joined = join_cells(cells, daily_orders(orders), "left")
-    return derive(joined, **{count: f"coalesce({count}, 0)" for count in _ORDER_COUNTS})
+    return _zero_filled(join_cells(cells, daily_orders(orders), "left"))
 
 
 def with_previous_stock(cells: DataFrame) -> DataFrame:
@@ -74,17 +80,29 @@ def side_by_side(orders: DataFrame, production: DataFrame, inventory: DataFrame)
     return with_orders(join_cells(inventory, production, "left"), orders)
 
 
-def one_big_table(orders: DataFrame, production: DataFrame, inventory: DataFrame, ordered: bool = False) -> DataFrame:
-    """The gold table of the three silver tables.
+def one_big_table(orders: DataFrame, production: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The gold table of the three silver tables."""
+    return with_daily_gap(with_previous_stock(side_by_side(orders, production, inventory)))
 
-    With ``ordered``, the rows come sorted by region, product and date. That takes no extra shuffle:
-    the previous stock is then looked up within ranges of sites instead of hash buckets.
-    """
-    cells = side_by_side(orders, production, inventory)
-    if not ordered:
-        return with_daily_gap(with_previous_stock(cells))
-    table = with_daily_gap(with_previous_stock(cells.repartitionByRange(*SITE)))
-    return table.sortWithinPartitions(*SITE, table["date"].asc_nulls_last())
+
+def in_order(placed: DataFrame) -> DataFrame:
+    """Cells that ``KeyRanges.place`` has dealt out by site, sorted by region, product and date."""
+    return placed.sortWithinPartitions("key_range", *SITE, placed["date"].asc_nulls_last()).drop("key_range")
+
+
+def ordered_table(orders: DataFrame, production: DataFrame, inventory: DataFrame, ranges: KeyRanges) -> DataFrame:
+    """The gold table in order. Each input moves once, to its range of sites, where all further steps run."""
+    cells = ranges.place(inventory)
+    for other in (production, daily_orders(orders)):
+        cells = cells.join(ranges.place(other).hint("merge"), ["key_range", *SITE, "date"], "left")
+    previous = "lag(stock_level) OVER (PARTITION BY key_range, region, product ORDER BY date NULLS LAST)"
+    table = in_order(with_daily_gap(derive(_zero_filled(cells), previous_stock=previous)))
+    return table.selectExpr(*CELL, f"* EXCEPT ({', '.join(CELL)})")
+
+
+def site_months(inventory: DataFrame) -> DataFrame:
+    """Each site's ``first_day`` and ``last_day`` with a stock row, per month that has any."""
+    return aggregate(derive(inventory, month=month_number()), SITE_MONTH, first_day="min(date)", last_day="max(date)")
 
 
 def reconciliation(orders: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -17,6 +17,11 @@ DISTINCT_ORDERS = "silver/distinct_orders"
 COPIES_REPORT = "silver/copies_removed.json"
 OBT = "gold/obt"
 EXPOSED_ORDERS = "gold/exposed_orders"
+SITE_MONTHS = "gold/site_months"
+PUBLISHED_OBT = "published/obt"
+
+# The date by whose month each silver table is stored.
+SILVER_DATES = {SILVER_ORDERS: "order_date", SILVER_PRODUCTION: "date", SILVER_INVENTORY: "date"}
 
 LAYERS = {
     "bronze": tuple(f"bronze/{dataset.name}" for dataset in CORE_DATASETS),
@@ -38,3 +43,15 @@ def read_layer(stored: Snapshot, layer: str) -> dict[str, DataFrame]:
 def behind_silver(stored: Snapshot, table: str) -> bool:
     """Whether a table derived from silver is missing, or older than some silver table."""
     return stored.written_at(table) < max(map(stored.written_at, LAYERS["silver"]))
+
+
+def require_current_gold(stored: Snapshot) -> None:
+    """Refuse to go on while gold has missed a change to silver: figures from the two would not fit together."""
+    if behind_silver(stored, OBT) or SITE_MONTHS not in stored:
+        raise RuntimeError("The gold table is missing or behind silver; build it first")
+
+
+def current_gold(stored: Snapshot) -> DataFrame:
+    """The gold table, provided that it reflects the stored silver tables."""
+    require_current_gold(stored)
+    return stored.read(OBT)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, union_all
 from quayside.operators.cleaning import silver_tables, without_exact_copies
-from quayside.plans.layout import COPIES_REPORT, DISTINCT_ORDERS, ledger_of, read_layer
+from quayside.plans.layout import COPIES_REPORT, DISTINCT_ORDERS, SILVER_DATES, ledger_of, read_layer
 from quayside.session import concurrently
-from quayside.sources.lake import Lake
+from quayside.sources.lake import Lake, Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -25,14 +25,13 @@ def transform(lake: Lake, bronze: Mapping[str, DataFrame] | None = None, drop_or
     with lake.commit() as commit:
         raw = read_layer(commit, "bronze") if bronze is None else bronze
         clean = {f"silver/{name}": rows for name, rows in silver_tables(raw, drop_order_copies).items()}
-        concurrently(lake.spark, lambda table: commit.replace(table, clean[table]), clean)
+        concurrently(lake.spark, lambda name: commit.replace(name, clean[name], months_of=SILVER_DATES[name]), clean)
         for table in clean:
             commit.forget(ledger_of(table))
 
 
-def removal_report(lake: Lake, bronze: Mapping[str, DataFrame] | None = None) -> DataFrame:
+def removal_report(stored: Lake | Snapshot, bronze: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Per table of ``bronze``, its rows, the rows stored in silver, and the difference."""
-    stored = lake.snapshot()
     raw = read_layer(stored, "bronze") if bronze is None else bronze
     counts = union_all(
         table.selectExpr(f"'{name}' AS table_name", f"count(*) AS {column}")

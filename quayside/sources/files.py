@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside.session import scratch_path
 
@@ -56,6 +56,12 @@ class Folder:
             self._system.delete(draft, False)
             raise FileExistsError(self.path(relative))
 
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that is not taken."""
+        self._system.mkdirs(self._at(target).getParent())
+        if self.exists(target) or not self._system.rename(self._at(source), self._at(target)):
+            raise FileExistsError(self.path(target))
+
     def remove(self, relative: str) -> None:
         self._system.delete(self._at(relative), True)
 
@@ -69,3 +75,11 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     finally:
         parent, name = path.rsplit("/", 1)
         Folder(spark, parent).remove(name)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` computed once for the block. Unlike from a checkpoint, each use reads only its own columns."""
+    with temporary_folder(rows.sparkSession, "table") as path:
+        rows.write.parquet(path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -3,7 +3,8 @@
 Plain ``mode("overwrite")`` destroys a table before its successor exists. Here every write goes to a new
 folder, a *part*, and a numbered catalog file then says which parts make up which table::
 
-    <root>/silver/orders/<part>/*.parquet
+    <root>/gold/obt/<part>/*.parquet
+    <root>/silver/orders/<part>/month=202403/*.parquet
     <root>/_catalog/7.json
 
 A job that stops half-way has published nothing, so readers keep seeing the earlier tables. An upsert
@@ -27,6 +28,8 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.frames import derive, keep_first, union_all
 from quayside.functions.joins import lacking_key_in, lookup, sized_for_join
+from quayside.functions.periods import month_number
+from quayside.schemas import SITE
 from quayside.session import scratch_path
 from quayside.sources.files import Folder
 
@@ -40,6 +43,18 @@ def _catalog_file(version: int) -> str:
     return f"_catalog/{version}.json"
 
 
+def _part_folder(name: str, version: int) -> str:
+    return f"{name}/v{version}-{uuid.uuid4().hex[:12]}"
+
+
+def _table_entry(rows: DataFrame, months_of: str | None) -> dict[str, Any]:
+    return {"schema": rows.schema.jsonValue(), "months_of": months_of, "parts": []}
+
+
+def _in_months(entry: dict[str, Any], rows: DataFrame, months: str) -> DataFrame:
+    return rows.where(months).drop("month") if entry.get("months_of") else rows
+
+
 class Snapshot:
     """The tables of a lake as of one catalog version. Later commits do not change what it reads."""
 
@@ -71,18 +86,18 @@ class Snapshot:
         entries = self._entries.values() if name is None else [self._entry(name)]
         return [self._folder.path(part) for entry in entries for part in entry["parts"]]
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, name: str, months: str = "true") -> DataFrame:
+        """The current rows of a table. Of one stored by month, only ``months`` such as ``month >= 202403``."""
         entry = self._entry(name)
-        return self._combine(entry, entry["parts"])
+        return self._combine(entry, entry["parts"], months)
 
-    def read_versions(self, name: str) -> DataFrame:
+    def read_versions(self, name: str, months: str = "true") -> DataFrame:
         """All stored rows of a table, replaced ones too, with the number of their part in ``_part``.
 
         Nothing has to be merged for this, so any filter on it goes straight to the Parquet scans.
         """
         entry = self._entry(name)
-        return self._scan_numbered(entry, entry["parts"])
+        return _in_months(entry, self._scan_numbered(entry, entry["parts"]), months)
 
     def read_document(self, name: str) -> str:
         """The text of a stored document."""
@@ -90,26 +105,30 @@ class Snapshot:
         return self._folder.read_text(f"{part}/{posixpath.basename(name)}")
 
     def _scan(self, entry: dict[str, Any], parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"])
-        return self.spark.read.schema(schema).parquet(*map(self._folder.path, parts))
+        """The rows of some parts, with the column ``month`` if the table is stored by month."""
+        schema, paths = StructType.fromJson(entry["schema"]), map(self._folder.path, parts)
+        if entry.get("months_of"):
+            return union_all(map(self.spark.read.schema(schema.add("month", "integer")).parquet, paths))
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _scan_numbered(self, entry: dict[str, Any], parts: Sequence[str]) -> DataFrame:
         return union_all(derive(self._scan(entry, [part]), _part=str(number)) for number, part in enumerate(parts))
 
-    def _combine(self, entry: dict[str, Any], parts: Sequence[str]) -> DataFrame:
+    def _combine(self, entry: dict[str, Any], parts: Sequence[str], months: str = "true") -> DataFrame:
         """The rows of consecutive parts, in which later rows stand in for earlier ones of the same key."""
         key = entry.get("key")
         if not key or len(parts) == 1:
-            return self._scan(entry, parts)
-        oldest, later = self._scan(entry, parts[:1]), self._scan(entry, parts[1:])
-        changes = later
-        if len(parts) > 2:
-            changes = keep_first(self._scan_numbered(entry, parts[1:]), key, "_part DESC").drop("_part")
+            return _in_months(entry, self._scan(entry, parts), months)
+        oldest, later = self._scan(entry, parts[:1]), self._scan_numbered(entry, parts[1:])
+        # Unless the date is part of the key, a change can move a row out of the wanted months.
+        if entry.get("months_of") in key:
+            later = later.where(months)
+        changes = (keep_first(later, key, "_part DESC") if len(parts) > 2 else later).drop("_part")
         if entry["repeated_keys"]:
-            untouched = lookup(oldest, changes.select(*key), key, "left_anti")
+            untouched = lookup(_in_months(entry, oldest, months), changes.select(*key), key, "left_anti")
         else:
-            untouched = lacking_key_in(oldest, sized_for_join(later.select(*key)), key)
-        return changes.unionByName(untouched)
+            untouched = lacking_key_in(_in_months(entry, oldest, months), sized_for_join(later.select(*key)), key)
+        return _in_months(entry, changes, months).unionByName(untouched)
 
 
 class Commit(Snapshot):
@@ -121,49 +140,61 @@ class Commit(Snapshot):
 
     def __init__(self, spark: SparkSession, folder: Folder, catalog: dict[str, Any]) -> None:
         super().__init__(spark, folder, catalog)
-        self._new_folders: list[str] = []
+        self.new_folders: list[str] = []
 
     def _new_folder(self, name: str) -> str:
-        folder = f"{name}/v{self.version}-{uuid.uuid4().hex[:12]}"
-        self._new_folders.append(folder)
+        folder = _part_folder(name, self.version)
+        self.new_folders.append(folder)
         return folder
 
-    def _write(self, name: str, rows: DataFrame, rows_per_file: int | None = None) -> str:
-        part = self._new_folder(name)
-        writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+    def _write(self, name: str, rows: DataFrame, months_of: str | None, rows_per_file: int | None = None) -> str:
+        part, writer = self._new_folder(name), rows.write
+        if months_of:
+            # Rebalancing gives a month few files, and still divides a large one between tasks.
+            by_month = derive(rows, month=month_number(months_of)).hint("rebalance", "month")
+            order = [column for column in SITE if column in rows.columns]
+            writer = by_month.sortWithinPartitions("month", *order, months_of).write.partitionBy("month")
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(self._folder.path(part))
         return part
 
-    def replace(self, name: str, rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
-        """Make ``rows`` the whole content of a table."""
-        part = self._write(name, rows, rows_per_file)
-        self._entries[name] = {"schema": rows.schema.jsonValue(), "parts": [part], "version": self.version}
+    def replace(
+        self, name: str, rows: DataFrame, rows_per_file: int | None = None, months_of: str | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole content of a table, in a folder per month of the column ``months_of`` if given."""
+        part = self._write(name, rows, months_of, rows_per_file)
+        self._entries[name] = _table_entry(rows, months_of) | {"parts": [part], "version": self.version}
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table, which is created if it is missing."""
-        return self._extend(name, rows, key=None, repeated_keys=False)
+    def append(self, name: str, rows: DataFrame, months_of: str | None = None) -> DataFrame:
+        """Add ``rows`` to a table. If it is missing it is created, and only then does ``months_of`` count."""
+        return self._extend(name, rows, None, False, months_of)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], repeated_keys: bool = False) -> DataFrame:
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], repeated_keys: bool = False, months_of: str | None = None
+    ) -> DataFrame:
         """Let ``rows``, at most one per key, stand in for all stored rows of their keys.
 
         Null keys match each other. ``repeated_keys`` says that the table as first stored may hold
         one (non-null) key very many times, which reads then have to guard against.
         """
-        return self._extend(name, rows, key=list(key), repeated_keys=repeated_keys)
+        return self._extend(name, rows, list(key), repeated_keys, months_of)
 
-    def _extend(self, name: str, rows: DataFrame, key: list[str] | None, repeated_keys: bool) -> DataFrame:
-        entry = self._entries.setdefault(name, {"schema": rows.schema.jsonValue(), "parts": []})
+    def _extend(
+        self, name: str, rows: DataFrame, key: list[str] | None, repeated_keys: bool, months_of: str | None
+    ) -> DataFrame:
+        entry = self._entries.setdefault(name, _table_entry(rows, months_of))
         if entry.setdefault("key", key) != key:
             raise ValueError(f"{name} is kept by key {entry['key']}, not {key}")
         stored_schema = StructType.fromJson(entry["schema"]).simpleString()
         if rows.schema.simpleString() != stored_schema:
             raise ValueError(f"{name} holds {stored_schema}, not {rows.schema.simpleString()}")
-        part = self._write(name, rows)
+        part = self._write(name, rows, entry.get("months_of"))
         entry.update(parts=[*entry["parts"], part], repeated_keys=repeated_keys, version=self.version)
         if len(entry["parts"]) > MAX_PARTS:
             self._fold_newest_parts(name)
-        return self._scan(entry, [part])
+        return self._combine(entry, [part])
 
     def _fold_newest_parts(self, name: str) -> None:
         """Rewrite the newest parts as one. A large old part joins in only once they rival it in size."""
@@ -179,7 +210,7 @@ class Commit(Snapshot):
         entry = self._entry(name)
         kept, folded = entry["parts"][:keep], entry["parts"][keep:]
         if len(folded) > 1:
-            entry["parts"] = [*kept, self._write(name, self._combine(entry, folded))]
+            entry["parts"] = [*kept, self._write(name, self._combine(entry, folded), entry.get("months_of"))]
 
     def put_document(self, name: str, text: str) -> None:
         """Store a small text file, such as ``bronze/quality_report.json``."""
@@ -193,7 +224,7 @@ class Commit(Snapshot):
 
     def abandon(self) -> None:
         """Remove the folders that this commit made. Nobody else has seen them."""
-        for folder in self._new_folders:
+        for folder in self.new_folders:
             self._folder.remove(folder)
 
 
@@ -205,6 +236,7 @@ class Lake:
         self._folder = Folder(spark, root)
         self.root = self._folder.root
         self._catalog: dict[str, Any] = {"version": 0, "notes": {}, "entries": {}}
+        self._own_folders: set[str] = set()
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Lake:
@@ -262,6 +294,24 @@ class Lake:
             commit.abandon()
             raise
         self._catalog = copy.deepcopy(catalog)
+        self._own_folders.update(commit.new_folders)
+
+    def export(self, name: str, rows: DataFrame) -> str:
+        """Make ``<root>/<name>.parquet`` a plain Parquet table of ``rows``, and return that path.
+
+        The rows are written elsewhere first. Two renames then set the earlier export aside, as a superseded
+        folder, and put the new one in its place. A reader between the two finds no table, never a mixed one.
+        """
+        path, version = f"{name}.parquet", self.snapshot().version
+        draft, earlier = _part_folder(name, version + 1), _part_folder(name, version)
+        rows.write.parquet(self._folder.path(draft))
+        if self._folder.exists(path):
+            self._folder.move(path, earlier)
+            if path in self._own_folders:
+                self._own_folders.add(earlier)
+        self._folder.move(draft, path)
+        self._own_folders.add(path)
+        return self._folder.path(path)
 
     def _parts_below(self, prefix: str, up_to_version: int) -> Iterator[str]:
         for name in self._folder.subfolders(prefix):
@@ -274,7 +324,20 @@ class Lake:
     def superseded_paths(self) -> list[str]:
         """Folders that neither the current tables nor a running job use: replaced data and leftovers of crashes.
 
-        The library never deletes them; a retention job can, once no reader needs the older versions.
+        A retention job can delete them once no reader needs the older versions.
         """
         current = self.snapshot()
         return sorted(set(self._parts_below("", current.version)) - set(current.paths()))
+
+    def remove_replaced(self) -> list[str]:
+        """Delete the superseded folders that this very object wrote, and return their paths.
+
+        Frames read from the replaced versions stop working. What earlier runs wrote is never deleted,
+        only listed by ``superseded_paths``.
+        """
+        superseded = set(self.superseded_paths())
+        removable = sorted(folder for folder in self._own_folders if self._folder.path(folder) in superseded)
+        for folder in removable:
+            self._folder.remove(folder)
+        self._own_folders.difference_update(removable)
+        return list(map(self._folder.path, removable))

@@ -11,8 +11,8 @@ from quayside.functions import daysets, joins, rounding
 from quayside.functions.frames import text_literal
 from quayside.functions.histogram import histogram
 from quayside.functions.matrix import matrix
-from quayside.functions.ordering import numbered
-from quayside.functions.periods import on_dates_of
+from quayside.functions.ordering import KeyRanges, numbered
+from quayside.functions.periods import in_months_of, month_number
 from quayside.session import session_settings
 from tests.support import assert_same, rows_of
 
@@ -71,10 +71,19 @@ def test_histogram(spark, values, expected):
     assert rows_of(histogram(spark.sql(f"SELECT explode(array({values})) AS x"), "x", 2)) == expected
 
 
-@pytest.mark.parametrize(("days", "passed"), [(0, 0), (3, 3), (2500, 3000)])
-def test_a_date_filter_never_shuts_out_a_date_in_use(spark, days, passed):
-    calendar = spark.range(3000).selectExpr("id", "date_from_unix_date(id) AS date")
-    assert calendar.where(on_dates_of(calendar.where(f"id < {days}"), "date")).count() == passed
+@pytest.mark.parametrize("months", [0, 3, 2500])
+def test_a_month_filter_passes_just_the_months_in_use(spark, months):
+    dates = spark.range(3000).selectExpr("id", "IF(id = 1, NULL, add_months(DATE '1969-11-30', INT(id))) AS date")
+    calendar = dates.selectExpr("*", f"{month_number()} AS month")
+    assert calendar.where(in_months_of(dates.where(f"id < {months}"), "date")).count() == months
+
+
+@pytest.mark.parametrize("count", [1, 2, 7])
+def test_key_ranges_are_even_and_in_order(spark, count):
+    rows = spark.range(7000).selectExpr("IF(id % 9 = 0, NULL, STRING(id % 3)) AS a", "concat('é\"', id) AS b")
+    placed = KeyRanges.dividing(rows, ["a", "b"], count).place(rows).selectExpr("*", "spark_partition_id() AS task")
+    tasks = [row.task for row in placed.orderBy("a", "b").collect()]
+    assert tasks == sorted(tasks) and all(0.6 < tasks.count(task) * count / 7000 < 1.4 for task in range(count))
 
 
 def test_numbering_runs_on_across_partitions(spark):
