@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.functions.frames import aggregate, derive, union_all
+from quayside.functions.joins import sized_for_join
+from quayside.functions.periods import month_number
 from quayside.operators.cleaning import OVERFLOW, STOCKOUT
 from quayside.operators.imbalance import match_regions
 from quayside.schemas import CELL, INVENTORY, SITE
+from quayside.session import checkpointed
 from quayside.sources.lake import Commit
 from quayside.streaming.job import StreamJob
-from quayside.streaming.sinks import append_unseen
+from quayside.streaming.sinks import append_unseen, stored_near
 
 _LEVELS = "live/stock_levels"
 _STOCKOUT_ALERTS = "live/stockout_alerts"
@@ -20,17 +24,25 @@ _IMBALANCE_ALERTS = "live/imbalance_alerts"
 _STILL_VALID = "DATE '9999-12-31'"
 
 
-def _with_stored_neighbours(commit: Commit, counts: DataFrame) -> DataFrame:
-    """One row per cell that is ``reported`` in this batch or was still in force on the batch's earliest day.
+def _levels_in_reach(commit: Commit, counts: DataFrame) -> DataFrame:
+    """The stored levels of the batch's sites that were still in force on that site's earliest new day.
 
-    Each level is stored with the date of its successor. That finds the level before a late count, however
-    old, while Parquet statistics skip the history before it. A few outdated rows may come along; they lie
-    before that level and are left alone.
+    Levels are stored by the date of their successor. That finds the level before a late count, however
+    old, and skips the months before it. A few outdated rows may come along; they lie before that level
+    and are left alone.
     """
+    sites = checkpointed(aggregate(counts, SITE, since="min(date)"))
+    [earliest] = sites.selectExpr(month_number(f"coalesce(min(since), {_STILL_VALID})")).first()
+    levels = commit.read_versions(_LEVELS, f"month >= {earliest}").alias("old")
+    in_reach = F.expr("old.region <=> new.region AND old.product <=> new.product AND valid_until >= since")
+    return levels.join(sized_for_join(sites).alias("new"), in_reach, "left_semi")
+
+
+def _with_stored_neighbours(commit: Commit, counts: DataFrame) -> DataFrame:
+    """One row per cell that is ``reported`` in this batch or lies within its reach."""
     stored = counts.selectExpr("*", "date AS valid_until", "STRING(NULL) AS alert", "0 AS _part").where("false")
     if _LEVELS in commit:
-        [earliest] = counts.selectExpr(f"STRING(coalesce(min(date), {_STILL_VALID}))").first()
-        stored = commit.read_versions(_LEVELS).where(f"valid_until >= DATE '{earliest}'")
+        stored = _levels_in_reach(commit, counts)
     # From one version of a cell to the next, its level and its successor's date can only fall.
     return aggregate(
         union_all([counts, stored]),
@@ -62,8 +74,8 @@ def _store_stockout_alerts(commit: Commit, batch: DataFrame) -> None:
         "valid_until",
         f"IF(alerts, IF({STOCKOUT}, 'stockout', 'recovered'), NULL) AS alert",
         "alerted AND NOT alerts AS withdrawn",
-    ).sortWithinPartitions("valid_until")
-    corrections = commit.upsert(_LEVELS, levels, CELL).where("alert IS NOT NULL OR withdrawn")
+    )
+    corrections = commit.upsert(_LEVELS, levels, CELL, months_of="valid_until").where("alert IS NOT NULL OR withdrawn")
     commit.upsert(_STOCKOUT_ALERTS, corrections.select(*SITE, "date", "alert", "stock_level", "withdrawn"), CELL)
 
 
@@ -75,7 +87,9 @@ def _store_imbalance_alerts(commit: Commit, batch: DataFrame) -> None:
     """Record new stockouts and overflows, and alert on every pair that at least one new incident is part of."""
     flagged = batch.where(f"{STOCKOUT} OR {OVERFLOW}")
     kinds = flagged.selectExpr(*CELL, f"stack(2, false, {STOCKOUT}, true, {OVERFLOW}) AS (overflow, occurred)")
-    new, known = append_unseen(commit, _INCIDENTS, kinds.where("occurred").drop("occurred"), "date")
+    incidents = kinds.where("occurred").drop("occurred")
+    known = checkpointed(stored_near(commit, _INCIDENTS, incidents, "date", ["product"]))
+    new = append_unseen(commit, _INCIDENTS, incidents, known, "date")
     alerts = union_all(
         [
             match_regions(new.where("overflow"), union_all([known, new]).where("NOT overflow")),

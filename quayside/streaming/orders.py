@@ -6,18 +6,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.frames import aggregate, derive
+from quayside.functions.frames import aggregate, derive, union_all
+from quayside.functions.joins import having_key_in, sized_for_join
 from quayside.functions.rounding import percent_of_rows
 from quayside.operators.cleaning import silver_orders
 from quayside.operators.obt import daily_orders
 from quayside.schemas import CELL, ORDER_UPDATES, ORDERS, Dataset
+from quayside.session import checkpointed
 from quayside.sources.lake import Commit
 from quayside.streaming.job import StreamJob, Transform
-from quayside.streaming.sinks import append_unseen
+from quayside.streaming.sinks import append_unseen, stored_near
 
 WINDOW_WEEKS = 4
 
 _DISTINCT_ORDERS_TABLE = "live/orders"
+_ORDER_STATE_TABLE = "live/order_state"
+_ORDER_MESSAGES_TABLE = "live/order_messages"
+
+_DETAILS = [column for column in ORDERS.columns if column not in ORDERS.key]
+
+# The day in UTC, so that a message and its copy get the same one in any session.
+_SENT_ON = "date_from_unix_date(INT(floor(unix_seconds(changed_at) / 86400)))"
 
 
 def rolling_otif(orders: DataFrame) -> DataFrame:
@@ -35,33 +44,39 @@ def rolling_otif(orders: DataFrame) -> DataFrame:
     )
 
 
-def _each_message_once(feed: DataFrame) -> DataFrame:
-    """Drop resent messages, first per input task, so that a flood of one message does not pile up in one place."""
-    thinned = derive(feed, input_task="spark_partition_id()").dropDuplicates(["update_id", "input_task"])
-    return thinned.drop("input_task").dropDuplicates(["update_id"])
+def _store_order_states(commit: Commit, batch: DataFrame) -> None:
+    """Log the messages that have not been seen, and fold them into the state of just their orders."""
+    messages = derive(batch, sent_on=_SENT_ON)
+    known = stored_near(commit, _ORDER_MESSAGES_TABLE, messages, "sent_on", ORDER_UPDATES.key)
+    versions = derive(append_unseen(commit, _ORDER_MESSAGES_TABLE, messages, known, "sent_on"), updates="BIGINT(NULL)")
+    if _ORDER_STATE_TABLE in commit:
+        changed = sized_for_join(checkpointed(versions.select(*ORDERS.key).distinct()))
+        versions = union_all([versions, having_key_in(commit.read_versions(_ORDER_STATE_TABLE), changed, ORDERS.key)])
+    # An order's latest message and its count only ever rise, so replaced states need not be weeded out.
+    states = aggregate(
+        versions,
+        ORDERS.key,
+        latest=f"max(struct(changed_at, update_id, {', '.join(_DETAILS)}))",
+        updates="count_if(updates IS NULL) + coalesce(max(updates), 0)",
+    )
+    commit.upsert(_ORDER_STATE_TABLE, states.select(*ORDERS.key, "latest.*", "updates"), ORDERS.key)
 
 
-def order_states(feed: DataFrame) -> DataFrame:
+def _order_states(stored: DataFrame) -> DataFrame:
     """Each order as its latest message left it, and how many different messages it has had."""
-    details = [column for column in ORDERS.columns if column not in ORDERS.key]
-    histories = aggregate(
-        _each_message_once(feed),
-        ORDERS.key,
-        latest=f"max(struct(changed_at, update_id, {', '.join(details)}))",
-        updates="count(*)",
-    )
-    return histories.selectExpr(
-        "order_id",
-        *(f"latest.{column}" for column in details),
-        "latest.update_id AS last_update_id",
+    return stored.selectExpr(
+        *ORDERS.columns,
+        "update_id AS last_update_id",
         "updates",
-        "latest.actual_delivery_date IS NOT NULL AS delivered",
-        "latest.actual_delivery_date <= latest.requested_delivery_date AS on_time",
+        "actual_delivery_date IS NOT NULL AS delivered",
+        "actual_delivery_date <= requested_delivery_date AS on_time",
     )
 
 
 def _store_distinct_orders(commit: Commit, batch: DataFrame) -> None:
-    append_unseen(commit, _DISTINCT_ORDERS_TABLE, silver_orders(batch), "order_date")
+    rows = silver_orders(batch)
+    known = stored_near(commit, _DISTINCT_ORDERS_TABLE, rows, "order_date", ORDERS.key)
+    append_unseen(commit, _DISTINCT_ORDERS_TABLE, rows, known, "order_date")
 
 
 def _upserting(table: str, source: Dataset, transform: Transform, key: Sequence[str]) -> StreamJob:
@@ -70,5 +85,5 @@ def _upserting(table: str, source: Dataset, transform: Transform, key: Sequence[
 
 DAILY_ORDERS = _upserting("live/daily_orders", ORDERS, lambda orders: daily_orders(silver_orders(orders)), CELL)
 ROLLING_OTIF = _upserting("live/rolling_otif", ORDERS, rolling_otif, ["window_start", "region"])
-ORDER_STATE = _upserting("live/order_state", ORDER_UPDATES, order_states, ORDERS.key)
+ORDER_STATE = StreamJob(_ORDER_STATE_TABLE, ORDER_UPDATES, store=_store_order_states, present=_order_states)
 DISTINCT_ORDERS = StreamJob(_DISTINCT_ORDERS_TABLE, ORDERS, store=_store_distinct_orders)

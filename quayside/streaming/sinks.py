@@ -1,22 +1,31 @@
-"""Appending only what a stored table does not hold yet."""
+"""Meeting a micro-batch with just the stored rows that it concerns."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive, union_all
-from quayside.functions.periods import on_dates_of
+from quayside.functions.joins import having_key_in, sized_for_join
+from quayside.functions.periods import in_months_of
+from quayside.session import checkpointed
 from quayside.sources.lake import Commit
 
 
-def append_unseen(commit: Commit, table: str, rows: DataFrame, date: str) -> tuple[DataFrame, DataFrame]:
-    """Append, once each, the ``rows`` that ``table`` lacks. Returns them, and the older rows of the same days.
+def stored_near(commit: Commit, table: str, rows: DataFrame, date: str, key: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` that share ``date`` and ``key`` with one of ``rows``. Other months are not read."""
+    if table not in commit:
+        return rows.where("false")
+    keys = checkpointed(rows.select(date, *key).distinct())
+    return having_key_in(commit.read(table, in_months_of(keys, date)), sized_for_join(keys), keys.columns)
+
+
+def append_unseen(commit: Commit, table: str, rows: DataFrame, known: DataFrame, date: str) -> DataFrame:
+    """Append, once each, the ``rows`` that are not among the stored rows ``known``, and return them.
 
-    The table is its own memory of what has been seen, and since copies share their ``date``, only the days
-    in the batch are read. ``dropDuplicates`` would keep a second copy of the table in the state store, and
-    would send all copies of a row to one task instead of merging them first.
+    The table is its own memory of what has been seen. ``dropDuplicates`` would keep a second copy of it in
+    the state store, and would send all copies of a row to one task instead of merging them first.
     """
-    older = commit.read(table).where(on_dates_of(rows, date)) if table in commit else rows.where("false")
-    sightings = aggregate(union_all([rows, derive(older, stored="true")]), rows.columns, stored="bool_or(stored)")
-    unseen = sightings.where("stored IS NULL").drop("stored")
-    return commit.append(table, unseen.sortWithinPartitions(date)), older
+    sightings = aggregate(union_all([rows, derive(known, stored="true")]), rows.columns, stored="bool_or(stored)")
+    return commit.append(table, sightings.where("stored IS NULL").drop("stored"), months_of=date)
