@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.frames import aggregate, derive, total, with_totals
+from quayside.functions.frames import additive, aggregate, derive, total, with_totals
 from quayside.functions.matrix import matrix
 from quayside.functions.periods import GRANULARITIES, month_start, totals_by_period
 from quayside.functions.rounding import in_last_place, percent, ratio, rounded
@@ -19,6 +19,8 @@ from quayside.schemas import SITE
 
 CELL_DELAY_HUNDREDTHS = in_last_place("avg_delay", 2)
 
+DELAY_TOTALS = {"delay_hundredths": f"sum({CELL_DELAY_HUNDREDTHS})", "delay_known": "count(avg_delay)"}
+
 _ORDER_TOTALS = {"total_orders": total("total_orders"), "on_time_orders": total("on_time_orders")}
 
 
@@ -33,12 +35,13 @@ def _having_orders(cells: DataFrame) -> DataFrame:
 
 def by_columns(cells: DataFrame, columns: Sequence[str], digits: int = 2) -> DataFrame:
     """Orders, orders on time, OTIF and mean cell delay for any grouping that has orders."""
+    delay = additive(cells, DELAY_TOTALS)
     return aggregate(
         _having_orders(cells),
         columns,
         **_ORDER_TOTALS,
         otif_pct=pooled_otif(digits),
-        avg_delay=ratio(f"sum({CELL_DELAY_HUNDREDTHS})", "100 * count(avg_delay)", 2),
+        avg_delay=ratio(delay["delay_hundredths"], f"100 * {delay['delay_known']}", 2),
     )
 
 
@@ -141,13 +144,13 @@ def headline(cells: DataFrame, quarter: int = 3, promised_days: int = PROMISED_D
         otif_pct=pooled_otif(1),
         quarter_orders=total("total_orders", where=in_quarter),
         quarter_on_time=total("on_time_orders", where=in_quarter),
-        lead_hundredths=f"sum({CELL_DELAY_HUNDREDTHS} + {100 * promised_days:d})",
-        cells="count(avg_delay)",
+        **additive(cells, DELAY_TOTALS),
     )
+    lead_hundredths = f"sum(delay_hundredths + {100 * promised_days:d} * delay_known)"
     figures = aggregate(
         products,
         otif_pct=pooled_otif(1),
-        lead_time_days=ratio("sum(lead_hundredths)", "100 * sum(cells)", 1),
+        lead_time_days=ratio(lead_hundredths, "100 * sum(delay_known)", 1),
         quarter_pct=f"coalesce({percent('sum(quarter_on_time)', 'sum(quarter_orders)', 1)}, 0D)",
         worst="min(struct(otif_pct, product))",
     )

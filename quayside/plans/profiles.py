@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from quayside.functions.ordering import preview
 from quayside.operators import duplicates, obt, otif, plants, promises, quality, stock
-from quayside.plans import layout
-from quayside.plans.reporting import Figure, publish, published_values
+from quayside.plans import bronze, layout, silver
+from quayside.plans.reporting import Figure, merged_gold, publish, published_values
 from quayside.schemas import SITE
 from quayside.sources.lake import Lake, Snapshot
 
 
-def _bronze_figures(stored: Snapshot) -> list[Figure]:
-    raw = layout.read_layer(stored, "bronze")
+def _bronze_figures(lake: Lake) -> list[Figure]:
+    raw = layout.read_layer(lake.snapshot(), "bronze")
     orders, production, inventory = raw["orders"], raw["production"], raw["inventory"]
     return [
         Figure("orders/duplicates", lambda: duplicates.summary(orders)),
+        Figure("orders/duplicate_sample", lambda: preview(duplicates.repeated_rows(orders)), ("order_id",)),
+        Figure("orders/divergent_rows", lambda: duplicates.divergent_rows(orders), ("order_id",)),
+        Figure("tables/quality", lambda: bronze.quality_metrics(lake), ("table_name", "metric")),
         Figure("orders/duplicate_impact", lambda: duplicates.impact(orders), ("region",)),
         Figure("codes/frequencies", lambda: quality.code_frequencies(raw), ("table_name", "column_name", "value")),
         Figure("inventory/calendar", lambda: quality.calendar_completeness(inventory)),
@@ -26,7 +32,7 @@ def _bronze_figures(stored: Snapshot) -> list[Figure]:
     ]
 
 
-def _silver_figures(stored: Snapshot) -> list[Figure]:
+def _silver_figures(stored: Snapshot, shown_plants: Sequence[str]) -> list[Figure]:
     clean = layout.read_layer(stored, "silver")
     orders, production, inventory = clean["orders"], clean["production"], clean["inventory"]
     return [
@@ -35,13 +41,15 @@ def _silver_figures(stored: Snapshot) -> list[Figure]:
         Figure("orders/lead_time_histogram", lambda: promises.lead_time_histogram(orders), ("bin",)),
         Figure("orders/delay_histogram", lambda: promises.delay_histogram(orders), ("bin",)),
         Figure("production/utilization", lambda: plants.by_product(production), ("plant", "product")),
+        Figure("production/matrix", lambda: plants.product_matrix(production, shown_plants), ("product",)),
+        Figure("tables/removed_rows", lambda: silver.removal_report(stored), ("table_name",)),
         Figure("inventory/summary", lambda: stock.summary(inventory)),
         Figure("inventory/utilization_histogram", lambda: stock.utilization_histogram(inventory), ("bin",)),
     ]
 
 
-def _gold_figures(stored: Snapshot) -> list[Figure]:
-    cells = stored.read(layout.OBT)
+def _gold_figures(cells: DataFrame, shown_plants: Sequence[str]) -> list[Figure]:
+    named = cells.where("plant IS NOT NULL")
     return [
         Figure("delivery/regions", lambda: otif.by_region(cells), ("region",), ranked_by="otif_pct"),
         Figure("delivery/overall", lambda: otif.overall(cells)),
@@ -50,15 +58,24 @@ def _gold_figures(stored: Snapshot) -> list[Figure]:
         Figure("stock/incidents", lambda: stock.incident_frequency(cells), SITE, ranked_by="-stockout_pct"),
         Figure("stock/negative_balance", lambda: stock.negative_balance_days(cells), SITE, ranked_by="-negative_days"),
         Figure("production/utilization", lambda: plants.by_site(cells), ("plant", *SITE), ranked_by="-avg_utilization"),
+        Figure("production/matrix", lambda: plants.product_matrix(named, shown_plants, digits=4), ("product",)),
     ]
 
 
-_FIGURES = {"bronze": _bronze_figures, "silver": _silver_figures, "gold": _gold_figures}
-
+def profile(lake: Lake, layer: str, shown_plants: Sequence[str] = ()) -> DataFrame:
+    """Profile one stored layer, store the figures as ``<layer>_profile/...``, and return their values.
 
-def profile(lake: Lake, layer: str) -> DataFrame:
-    """Profile one stored layer, store the figures as ``<layer>_profile/...``, and return their values."""
+    ``shown_plants`` get a column of their own in the plant matrices. Silver is compared with stored bronze.
+    """
     report = f"{layer}_profile"
     with lake.commit() as commit:
-        publish(commit, report, _FIGURES[layer](commit))
+        if layer == "bronze":
+            publish(commit, report, _bronze_figures(lake))
+        elif layer == "silver":
+            publish(commit, report, _silver_figures(commit, shown_plants))
+        elif layer == "gold":
+            with merged_gold(commit) as cells:
+                publish(commit, report, _gold_figures(cells, shown_plants))
+        else:
+            raise ValueError(f"layer must be one of {list(layout.LAYERS)}, not {layer!r}")
     return published_values(lake, report)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.plans import layout, refresh
+from quayside.functions.frames import aggregate, derive, total, union_all
+from quayside.functions.periods import month_start
+from quayside.plans import gold, layout, refresh
 from quayside.queries import inputs
 from quayside.schemas import INVENTORY, INVENTORY_UPDATES, ORDER_UPDATES, ORDERS
+from quayside.session import checkpointed
 from quayside.sources.extract import read_extract
 
 
@@ -26,8 +29,24 @@ def inventory_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the gold table, rebuild only the cells that the two feeds reach, and return the whole table."""
-    return refresh.refresh_gold(
-        inputs.lake_with_gold(spark, data_dir, lake_dir),
-        order_feed=read_extract(spark, data_dir, ORDER_UPDATES),
-        stock_feed=read_extract(spark, data_dir, INVENTORY_UPDATES),
-    )
+    return refresh.refresh_gold(inputs.lake_with_gold(spark, data_dir, lake_dir), *inputs.feeds(spark, data_dir))
+
+
+def _totals_at(spark: SparkSession, path: str, stage: str) -> DataFrame:
+    """What any Parquet reader finds at ``path`` right now, summed by month and region."""
+    cells = derive(spark.read.parquet(path), stage=f"'{stage}'", month=month_start())
+    sums = {column: total(column) for column in ("stock_level", "total_orders", "on_time_orders", "daily_gap")}
+    return checkpointed(aggregate(cells, ["stage", "month", "region"], cells="count(*)", **sums))
+
+
+def gold_publish(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Totals of the published gold table after a build, a rerun, a refresh and the removal of what they replaced."""
+    lake = inputs.lake_with_gold(spark, data_dir, lake_dir)
+    path = gold.publish(lake)
+    built = _totals_at(spark, path, "build")
+    gold.build(lake)
+    rebuilt = _totals_at(spark, gold.publish(lake), "rerun")
+    refresh.refresh_gold(lake, *inputs.feeds(spark, data_dir))
+    refreshed = _totals_at(spark, gold.publish(lake), "refresh")
+    lake.remove_replaced()
+    return union_all([built, rebuilt, refreshed, _totals_at(spark, path, "cleanup")])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators import cleaning, obt
 from quayside.operators.slicing import EVERYTHING, Slice
 from quayside.plans import gold, silver
-from quayside.schemas import CORE_DATASETS, INVENTORY, ORDERS, PRODUCTION, Dataset
+from quayside.schemas import CORE_DATASETS, INVENTORY, INVENTORY_UPDATES, ORDER_UPDATES, ORDERS, PRODUCTION, Dataset
 from quayside.sources.extract import read_extract
 from quayside.sources.lake import Lake
 
@@ -22,6 +22,11 @@ def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {dataset.name: read_extract(spark, data_dir, dataset) for dataset in CORE_DATASETS}
 
 
+def feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The changes to orders and to stock counts that were sent after the extract."""
+    return read_extract(spark, data_dir, ORDER_UPDATES), read_extract(spark, data_dir, INVENTORY_UPDATES)
+
+
 def orders(spark: SparkSession, data_dir: str, selection: Slice = EVERYTHING) -> DataFrame:
     """Silver orders."""
     return cleaning.silver_orders(selection.apply(read_extract(spark, data_dir, ORDERS), "order_date"))

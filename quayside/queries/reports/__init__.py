@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.slicing import EVERYTHING, Slice
-from quayside.plans import bronze, dashboard, insights, profiles
+from quayside.plans import bronze, dashboard, editions, insights, medallion, profiles
 from quayside.queries import inputs
+from quayside.queries.defaults import MAIN_PLANTS
 from quayside.sources.extract import ParquetExtract
 from quayside.sources.lake import Lake
 
@@ -27,18 +28,28 @@ def insights_report(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     return insights.report(inputs.lake_with_gold(spark, data_dir, lake_dir))
 
 
+def feeds_to_reports(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Publish dashboard and findings before and after the two change feeds, and compare their main figures."""
+    lake = inputs.lake_with_gold(spark, data_dir, lake_dir)
+    before = editions.headline(editions.publish(lake))
+    after = editions.headline(editions.update(lake, *inputs.feeds(spark, data_dir)))
+    return before.selectExpr("'before' AS edition", "*").union(after.selectExpr("'after' AS edition", "*"))
+
+
 def bronze_profile_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store the extract as bronze, then its profile: duplicates, codes, calendar and doubtful values."""
+    """Store the extract as bronze, then its profile: nulls, duplicates, codes, calendar and doubtful values."""
     lake = Lake.at(spark, lake_dir)
     bronze.load(lake, ParquetExtract(data_dir))
     return profiles.profile(lake, "bronze")
 
 
 def silver_profile_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store silver, then its profile: lead times, delays, and plant and warehouse utilization."""
-    return profiles.profile(inputs.lake_with_silver(spark, data_dir, lake_dir), "silver")
+    """Store bronze and silver, then silver's profile: rows removed, lead times, delays and utilization."""
+    lake = Lake.at(spark, lake_dir)
+    medallion.run(lake, ParquetExtract(data_dir), until="silver")
+    return profiles.profile(lake, "silver", MAIN_PLANTS)
 
 
 def gold_profile_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store silver and gold, then gold's profile: OTIF, stock incidents, plant use and supply balance."""
-    return profiles.profile(inputs.lake_with_gold(spark, data_dir, lake_dir), "gold")
+    return profiles.profile(inputs.lake_with_gold(spark, data_dir, lake_dir), "gold", MAIN_PLANTS)

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from quayside.plans import gold, layout, medallion, silver
+from quayside.plans import gold, layout, medallion, refresh, silver
 from quayside.queries import inputs, layers
 from quayside.session import session_settings
 from quayside.sources.csv_exports import CsvExports, write_exports
@@ -59,9 +59,9 @@ def test_a_rerun_replaces_every_table_and_the_report(spark, lake, exports, tiny_
 def test_half_written_gold_is_rebuilt_and_finished_layers_are_kept(spark, lake, exports, tiny_extract, monkeypatch):
     replace = Commit.replace
 
-    def die_while_writing_gold(commit, name, rows):
+    def die_while_writing_gold(commit, name, rows, **options):
         if name != layout.OBT:
-            return replace(commit, name, rows)
+            return replace(commit, name, rows, **options)
         replace(commit, name, rows.limit(1))
         raise PowerCut
 
@@ -75,7 +75,8 @@ def test_half_written_gold_is_rebuilt_and_finished_layers_are_kept(spark, lake,
     assert files_of(lake, "bronze", "silver") == finished
     assert_matches_sql(restarted.read(layout.OBT), "gold_obt", tiny_extract)
     assert medallion.resume(restarted, exports) == []
-    assert [Path(leftover).parent for leftover in lake.superseded_paths()] == [Path(lake.root, layout.OBT)]
+    leftovers = [Path(leftover).parent for leftover in lake.superseded_paths()]
+    assert leftovers == [Path(lake.root, layout.OBT), Path(lake.root, layout.SITE_MONTHS)]
 
 
 def test_layers_left_by_an_earlier_run_do_not_count_as_finished(lake, exports, tmp_path):
@@ -97,6 +98,24 @@ def test_gold_files_are_in_order_of_region_product_and_date(spark, lake):
     assert len(files) > 1 and keys == sorted(keys)
 
 
+def test_the_published_path_follows_reruns_and_refreshes_and_outlives_cleanup(spark, tmp_path):
+    folder = sample_extract("sf0.001")
+    lake = inputs.lake_with_gold(spark, folder, str(tmp_path))
+    path = gold.publish(lake)
+    gold.build(lake)
+    assert gold.publish(lake) == path
+    assert_matches_sql(pq.read_table(path), "gold_obt", folder)
+
+    refresh.refresh_gold(lake, *inputs.feeds(spark, folder))
+    gold.publish(lake)
+    assert len(lake.remove_replaced()) == 4 and lake.superseded_paths() == []
+    published = pq.read_table(path)
+    assert published == published.sort_by([(column, "ascending") for column in ("region", "product", "date")])
+    for table in (published, lake.read(layout.OBT)):
+        assert_matches_sql(table, "gold_incremental_refresh", folder)
+    assert all(lake.read(table).count() for table in lake.snapshot().tables())
+
+
 def test_exact_copies_of_orders_are_removed_only_on_request(spark, lake, tiny_extract):
     raw = inputs.raw_tables(spark, tiny_extract)
     silver.transform(lake, raw, drop_order_copies=True)
