@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive
-from quayside.functions.joins import join_hot_keys_apart, lookup, sized_for_join
+from quayside.functions.joins import join_hot_keys_apart, lookup
 from quayside.models.logistic import fit_logistic, season_features, stepped
 from quayside.operators.promises import PROMISED_DAYS
 from quayside.schemas import SITE
@@ -21,7 +21,8 @@ _PLAUSIBLE_SIZE = "quantity BETWEEN 1 AND 1000000"
 
 _FEATURES = {
     "site_record": stepped("ln(late_rate / (1 - late_rate))", -4, 4, 0.25, missing=0),
-    "no_count": "IF(late_rate IS NULL, 1D, 0D)",
+    "no_site": "IF(late_rate IS NULL, 1D, 0D)",
+    "no_count": "IF(warehouse_utilization IS NULL, 1D, 0D)",
     "stock_fill": stepped("warehouse_utilization", -0.2, 1.2, 0.1, missing=0.5),
     "log_promise": stepped(f"ln(greatest(coalesce(promise, {PROMISED_DAYS}), 0.5))", -1, 4, 0.1, missing=0),
     "log_size": stepped(f"IF({_PLAUSIBLE_SIZE}, ln(quantity), NULL)", 0, 14, 0.25, missing=0),
@@ -61,11 +62,11 @@ def late_delivery_scores(orders: DataFrame, cells: DataFrame, cutoff: dt.date) -
         "NOT on_time AS late",
     )
     stock = cells.selectExpr("date AS order_date", *SITE, "warehouse_utilization")
-    context = stock.join(sized_for_join(_site_records(rows, in_training)), list(SITE))
+    records = _site_records(rows, in_training)
 
     def with_features(period: str) -> DataFrame:
-        described = join_hot_keys_apart(rows.where(period), context.where(period), ["order_date", *SITE])
-        return derive(described, **_FEATURES)
+        with_record = lookup(rows.where(period), records, SITE)
+        return derive(join_hot_keys_apart(with_record, stock.where(period), ["order_date", *SITE]), **_FEATURES)
 
     model = fit_logistic(with_features(in_training).where("late IS NOT NULL"), list(_FEATURES), "late")
     return with_features(f"NOT {in_training}").selectExpr(

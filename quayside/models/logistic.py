@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,10 @@ from pyspark.sql import functions as F
 from quayside.functions.frames import aggregate, total
 from quayside.session import checkpointed
 
+log = logging.getLogger(__name__)
+
+_MAX_ITERATIONS = 50
+
 
 def stepped(value: str, low: float, high: float, step: float, missing: float) -> str:
     """SQL that puts a feature on a grid: clamped to a range and rounded to steps, ``missing`` for null."""
@@ -49,7 +54,9 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Lo
     if not positive or not negative:
         return LogisticModel(math.log((positive + 1) / (negative + 1)), {})
     vectors = grid.withColumn("features", array_to_vector(F.expr(f"array({', '.join(features)})")))
-    fit = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5, maxIter=50).fit(vectors)
+    fit = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5, maxIter=_MAX_ITERATIONS).fit(vectors)
+    if fit.summary.totalIterations >= _MAX_ITERATIONS:
+        log.warning("The model of %s had not converged after %d iterations", label, _MAX_ITERATIONS)
     # Rounding hides the last bits, which depend on the order of summation, so that reruns score alike.
     weights = [round(float(weight), 6) for weight in fit.coefficients]
     return LogisticModel(round(fit.intercept, 6), dict(zip(features, weights)))

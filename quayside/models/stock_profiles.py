@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -13,6 +14,8 @@ from quayside.functions.frames import aggregate, derive, total
 from quayside.schemas import SITE
 from quayside.session import checkpointed
 
+log = logging.getLogger(__name__)
+
 _MAX_ITERATIONS = 200
 _SITES_PER_PARTITION = 200_000
 
@@ -47,6 +50,8 @@ def _centres(profiles: DataFrame, clusters: int, seed: int) -> list[list[float]]
     laid_out = profiles.repartition(partitions, *SITE).sortWithinPartitions(*SITE)
     points = laid_out.select(array_to_vector("profile").alias("features"))
     fit = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3).fit(points)
+    if fit.summary.numIter >= _MAX_ITERATIONS:
+        log.warning("The clusters had not settled after %d iterations", _MAX_ITERATIONS)
     return [centre.tolist() for centre in fit.clusterCenters()]
 
 

@@ -3,7 +3,8 @@
 The plain comparison in ``operators.exposure`` overstates the harm twice. A late order waits longer and so
 has more days on which to meet a stockout; and stockouts gather at sites and in seasons that are slow anyway.
 Here an order is *affected* if its site ran out between the order day and the *promised* day, a window fixed
-in advance, and it is compared only with unaffected orders of the same site, quarter and size class.
+in advance, and it is compared only with unaffected orders of the same site, quarter and size class whose
+site was in the same state of production on the day before: idle, normal, over capacity or unknown.
 
 The result is causal only so far as nothing else drives both stockouts and delays within those groups.
 """
@@ -14,36 +15,53 @@ from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.frames import aggregate, derive, total
+from quayside.functions.frames import aggregate, derive, total, union_all
 from quayside.functions.rounding import rounded
 from quayside.operators.obt import join_cells
 from quayside.schemas import CELL, SITE
+from quayside.session import checkpointed
 
-_GROUP_COUNTS = ("affected_orders", "affected_on_time", "other_orders", "other_on_time")
+_GROUP_COUNTS = ("orders", "affected_orders", "affected_on_time", "other_orders", "other_on_time")
 
 
-def _strata(orders: DataFrame, cells: DataFrame) -> DataFrame:
-    """Affected and other orders, and those on time, per site, quarter and size class (a doubling of quantity)."""
-    promised = orders.where("requested_delivery_date IS NOT NULL").selectExpr(
-        "order_date AS date",
-        *SITE,
-        "requested_delivery_date",
-        "on_time",
-        "IF(quantity > 0, floor(log2(quantity + 0.5D)), NULL) AS size_class",
-    )
-    alike = aggregate(
-        promised, [*CELL, "requested_delivery_date", "size_class"], orders="count(*)", on_time="count_if(on_time)"
+def _outlook(order_days: DataFrame, production: DataFrame, cells: DataFrame) -> DataFrame:
+    """For every order day of a site, counted or not: its next stockout and the day before's production."""
+    state = "CASE WHEN produced_quantity <= 0 THEN 0 WHEN over_capacity THEN 2 WHEN NOT over_capacity THEN 1 END"
+    events = [
+        order_days.selectExpr(*CELL, "true AS ordered"),
+        cells.selectExpr(*CELL, "stockout_flag"),
+        production.selectExpr("date + 1 AS date", *SITE, f"{state} AS production_state"),
+    ]
+    days = aggregate(
+        union_all(events),
+        CELL,
+        ordered="bool_or(ordered)",
+        stockout_flag="bool_or(stockout_flag)",
+        production_state="max(production_state)",
     )
     from_here_on = "OVER (PARTITION BY region, product ORDER BY date DESC ROWS UNBOUNDED PRECEDING)"
-    outlook = cells.selectExpr(*CELL, f"min(IF(stockout_flag, date, NULL)) {from_here_on} AS next_stockout")
+    return derive(
+        days,
+        next_stockout=f"min(IF(stockout_flag, date, NULL)) {from_here_on}",
+        reports_stock="count(stockout_flag) OVER (PARTITION BY region, product) > 0",
+    ).where("ordered")
+
+
+def _strata(orders: DataFrame, production: DataFrame, cells: DataFrame) -> DataFrame:
+    """Order counts per site, quarter, state of production and size class (a doubling of quantity)."""
+    sized = derive(orders, date="order_date", size_class="IF(quantity > 0, floor(log2(quantity + 0.5D)), NULL)")
+    kinds = [*CELL, "requested_delivery_date", "size_class"]
+    alike = checkpointed(aggregate(sized, kinds, orders="count(*)", on_time="count_if(on_time)"))
     marked = derive(
-        join_cells(alike, outlook, "inner"),
+        join_cells(alike, _outlook(alike, production, cells), "left"),
         quarter="quarter(date)",
-        affected="coalesce(next_stockout <= requested_delivery_date, false)",
+        affected="""IF(reports_stock AND requested_delivery_date IS NOT NULL,
+            coalesce(next_stockout <= requested_delivery_date, false), NULL)""",
     )
     return aggregate(
         marked,
-        [*SITE, "quarter", "size_class"],
+        [*SITE, "quarter", "production_state", "size_class"],
+        orders=total("orders"),
         affected_orders=total("orders", where="affected"),
         affected_on_time=total("on_time", where="affected"),
         other_orders=total("orders", where="NOT affected"),
@@ -58,16 +76,19 @@ def _student_quantile(confidence: float, degrees: str) -> str:
     return "(" + " + ".join(f"{term!r}D / pow({degrees}, {power})" for power, term in enumerate(terms)) + ")"
 
 
-def stockout_effect(orders: DataFrame, cells: DataFrame, confidence: float = 0.95) -> DataFrame:
+def stockout_effect(orders: DataFrame, production: DataFrame, cells: DataFrame, confidence: float = 0.95) -> DataFrame:
     """On-time deliveries lost to stockouts, overall (null region) and per region.
 
     ``effect_points`` is the loss in percentage points among the ``compared_orders``, the affected orders that
     have counterparts; ``naive_points`` is the gap without any adjustment. Orders of a site share their
     stockouts, so the interval treats sites, not orders, as independent, and needs three of them.
+
+    Every one of the ``orders`` is affected, unaffected or left out. Those left out have no promised day, or a
+    site that never reports stock, so that nothing can be said about them.
     """
     comparable = "other_orders > 0"
     sites = aggregate(
-        _strata(orders, cells),
+        _strata(orders, production, cells),
         SITE,
         **{name: total(name) for name in _GROUP_COUNTS},
         compared=total("affected_orders", where=comparable),
@@ -93,6 +114,9 @@ def stockout_effect(orders: DataFrame, cells: DataFrame, confidence: float = 0.9
         "scope",
         "region",
         "sites",
+        "orders",
+        "orders - affected_orders - other_orders AS left_out_orders",
+        "other_orders AS unaffected_orders",
         "affected_orders",
         "compared_orders",
         f"{rounded(f'100 * ({naive})', 2)} AS naive_points",

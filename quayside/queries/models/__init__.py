@@ -52,4 +52,5 @@ def stockout_risk_model(spark: SparkSession, data_dir: str, cutoff: dt.date = MO
 
 def stockout_causal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time deliveries lost to stockouts among like orders, with a 95 % interval, overall and by region."""
-    return stockout_effect.stockout_effect(inputs.orders(spark, data_dir), inputs.stock_cells(spark, data_dir))
+    orders, production = inputs.orders(spark, data_dir), inputs.production(spark, data_dir)
+    return stockout_effect.stockout_effect(orders, production, inputs.stock_cells(spark, data_dir))

@@ -18,13 +18,13 @@ from quayside.models import (
     stockout_effect,
     stockout_risk,
 )
-from quayside.operators.cleaning import silver_inventory, silver_orders
+from quayside.operators.cleaning import silver_inventory, silver_orders, silver_production
 from quayside.queries import inputs, models
 from quayside.queries.defaults import MODEL_CUTOFF
 from quayside.queries.statements import statement
-from quayside.schemas import INVENTORY, ORDERS
+from quayside.schemas import INVENTORY, ORDERS, PRODUCTION
 from quayside.sources.extract import read_extract
-from tests.support import assert_same, count, frame, order, rows_of, run_sql, sample_extract
+from tests.support import assert_same, count, frame, order, output, rows_of, run_sql, sample_extract
 
 SITE = ["region", "product"]
 
@@ -208,6 +208,40 @@ def test_scores_do_not_depend_on_the_future(spark):
     assert all(real) and real == scores(other_orders, other_counts)
 
 
+def test_a_sites_record_counts_on_a_day_without_a_stock_count(spark):
+    lead_times = {"always late": 9, "never late": 2}
+    orders = [order(1, on, on + days, product=site) for site, days in lead_times.items() for on in range(-90, 3)]
+    counts = [count(on, 50, product=site) for site in lead_times for on in range(-90, 2)]
+    scores = late_delivery.late_delivery_scores(
+        silver_orders(frame(spark, ORDERS, orders)), silver_inventory(frame(spark, INVENTORY, counts)), MODEL_CUTOFF
+    )
+    assert [round(row[-1], 1) for row in rows_of(scores)] == [1, 1, 0, 0]
+
+
+def effects_of(spark, orders, production, counts):
+    effects = stockout_effect.stockout_effect(
+        silver_orders(frame(spark, ORDERS, orders)),
+        silver_production(frame(spark, PRODUCTION, production)),
+        silver_inventory(frame(spark, INVENTORY, counts)),
+    )
+    return sorted(effects.collect())
+
+
+def test_delays_that_idle_plants_cause_are_not_blamed_on_stockouts(spark):
+    rng, orders, production, counts = random.Random(3), [], [], []
+    for site in map(str, range(40)):
+        for on in range(2, 90, 7):
+            idle = rng.random() < 0.5
+            production.append(output(on - 1, 0 if idle else 30, product=site))
+            counts.append(count(on + 3, 0 if rng.random() < (0.75 if idle else 0.25) else 50, product=site))
+            lead_times = (5 if rng.random() < (0.3 if idle else 0.9) else 9 for _ in range(20))
+            orders += [order(1, on, on + days, product=site) for days in lead_times]
+    unjudged = [order(2, 2, 4, promise=None, product="0"), order(3, 2, 4, product="never counted")]
+    adjusted, blind = (effects_of(spark, orders + unjudged, known, counts)[0] for known in (production, []))
+    assert adjusted.effect_points_low < 0 < adjusted.effect_points_high < 5 and blind.effect_points_low > 20
+    assert (adjusted.orders, adjusted.left_out_orders) == (len(orders) + 2, 2)
+
+
 def test_stockout_effect_recovers_a_planted_loss_despite_confounding(spark):
     rng, orders, counts = random.Random(7), [], []
     for site in range(40):
@@ -219,26 +253,26 @@ def test_stockout_effect_recovers_a_planted_loss_despite_confounding(spark):
             for _ in range(20):
                 lead_time = 5 if rng.random() < on_time_chance else 9
                 orders.append(order(len(orders), on, on + lead_time, product=str(site)))
-    effects = stockout_effect.stockout_effect(
-        silver_orders(frame(spark, ORDERS, orders)), silver_inventory(frame(spark, INVENTORY, counts))
-    )
-    overall, europe = sorted(effects.collect())
+    overall, europe = effects_of(spark, orders, [], counts)
     assert (overall.scope, europe.region, overall[2:]) == ("overall", "EU", europe[2:])
     assert 15 < overall.effect_points_low < 20 < overall.effect_points_high < 25 < overall.naive_points
     assert overall.lost_orders == pytest.approx(overall.compared_orders * overall.effect_points / 100, abs=1)
 
 
 def test_stockout_effect_matches_a_row_by_row_comparison(spark, folder):
-    lost = f"""WITH marked AS (
+    lost = f"""WITH made AS ({statement("silver_production")}), marked AS (
             SELECT *, EXISTS (FROM inventory i WHERE (i.region, i.product) = (o.region, o.product) AND stock_level <= 0
-                              AND i.date BETWEEN o.order_date AND o.requested_delivery_date) AS hit
+                              AND i.date BETWEEN o.order_date AND o.requested_delivery_date) AS hit,
+                   (SELECT IF(produced_quantity <= 0, 'idle', over_capacity::TEXT) FROM made p
+                    WHERE p.region = o.region AND p.product = o.product AND p.date = o.order_date - 1) AS state
             FROM ({statement("silver_orders")}) o
             WHERE requested_delivery_date IS NOT NULL
-              AND EXISTS (FROM inventory i WHERE i.region = o.region AND i.product = o.product AND date = order_date)
+              AND EXISTS (FROM inventory i WHERE i.region = o.region AND i.product = o.product AND stock_level NOTNULL)
         ), strata AS (
             SELECT count(*) FILTER (hit) AS n,
                    avg((on_time IS TRUE)::INT) FILTER (NOT hit) - avg((on_time IS TRUE)::INT) FILTER (hit) AS gap
-            FROM marked GROUP BY region, product, quarter(order_date), IF(quantity > 0, length(bin(quantity)), NULL)
+            FROM marked
+            GROUP BY region, product, state, quarter(order_date), IF(quantity > 0, length(bin(quantity)), NULL)
         ) SELECT sum(n)::BIGINT AS a, sum(n) FILTER (gap IS NOT NULL)::BIGINT AS b, sum(n * gap) AS c FROM strata"""
     overall = models.stockout_causal_effect(spark, folder).where("scope = 'overall'")
     [expected] = rows_of(run_sql(folder, lost))
