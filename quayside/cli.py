@@ -9,11 +9,13 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions.periods import GRANULARITIES
 from quayside.operators.slicing import Slice
-from quayside.plans import bronze, dashboard, gold, insights, layout, medallion, profiles, refresh, silver
-from quayside.queries.catalog import all_queries
+from quayside.plans import bronze, dashboard, editions, gold, insights, layout, medallion, profiles, refresh, silver
+from quayside.queries.catalog import WORST_FIRST, all_queries
+from quayside.queries.defaults import MAIN_PLANTS
 from quayside.schemas import EXPORT_FILES, INVENTORY_UPDATES, ORDER_UPDATES, Dataset
 from quayside.session import build_session
 from quayside.sources.csv_exports import CsvExports
@@ -44,7 +46,7 @@ def _parquet(spark: SparkSession, path: str | None, dataset: Dataset) -> DataFra
 
 def _source(spark: SparkSession, args: Arguments) -> medallion.Source:
     if args.csv:
-        return CsvExports(args.csv, args.verbatim)
+        return CsvExports(args.csv)
     return ParquetExtract(args.parquet) if args.parquet else _parquet(spark, args.inbox, EXPORT_FILES)
 
 
@@ -79,9 +81,14 @@ def _gold(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
-    """Merge change feeds into silver and gold."""
+    """Merge change feeds into silver and gold, and on request into a new edition of the reports."""
     feeds = _parquet(spark, args.orders, ORDER_UPDATES), _parquet(spark, args.inventory, INVENTORY_UPDATES)
-    refresh.refresh_gold(Lake(spark, args.lake), *feeds)
+    (editions.update if args.reports else refresh.refresh_gold)(Lake(spark, args.lake), *feeds)
+
+
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Put the gold table as plain Parquet at the lake's fixed path for other tools, and print that path."""
+    print(gold.publish(Lake(spark, args.lake)))
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -98,7 +105,7 @@ def _insights(spark: SparkSession, args: Arguments) -> None:
 
 def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the profile of one layer."""
-    return profiles.profile(Lake(spark, args.lake), args.layer)
+    return profiles.profile(Lake(spark, args.lake), args.layer, args.plants)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -107,7 +114,7 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     for table in stored.tables():
         view = gold.VIEW if table == layout.OBT else table.replace("/", "_")
         if view.lower() in args.statement.lower():
-            stored.read(table).createOrReplaceTempView(view)
+            (layout.current_gold(stored) if table == layout.OBT else stored.read(table)).createOrReplaceTempView(view)
     return spark.sql(args.statement)
 
 
@@ -137,7 +144,10 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     unknown = sorted(options.keys() - inspect.signature(query).parameters.keys())
     if unknown:
         raise SystemExit(f"{args.name} takes no {' or '.join(unknown)}")
-    return query(spark, args.data, **options)
+    result = query(spark, args.data, **options)
+    if args.name in WORST_FIRST and not args.output:
+        return result.orderBy(F.expr(WORST_FIRST[args.name]).asc_nulls_last(), *result.columns)
+    return result
 
 
 def _add_source_options(command: argparse.ArgumentParser) -> None:
@@ -145,7 +155,6 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
     source.add_argument("--csv", help="folder with orders.csv, production.csv and inventory.csv")
     source.add_argument("--parquet", help="folder of a Parquet extract")
     source.add_argument("--inbox", help="Parquet table of sent-in CSV texts")
-    command.add_argument("--verbatim", action="store_true", help='allow line breaks in quotes, and read "" as text')
 
 
 def _add_slice_options(command: argparse.ArgumentParser) -> None:
@@ -176,12 +185,16 @@ def _parser() -> argparse.ArgumentParser:
     feeds = add(_refresh)
     feeds.add_argument("--orders", help="Parquet feed of order changes")
     feeds.add_argument("--inventory", help="Parquet feed of stock changes")
+    feeds.add_argument("--reports", action="store_true", help="also store the dashboard and the findings anew")
+    add(_publish)
     tabs = add(_dashboard)
     _add_slice_options(tabs)
     tabs.add_argument("--granularity", choices=GRANULARITIES, default="quarter")
     tabs.add_argument("--name", default="dashboard", help="name under which this slice is stored")
     add(_insights)
-    add(_profile).add_argument("layer", choices=layout.LAYERS)
+    profile = add(_profile)
+    profile.add_argument("layer", choices=layout.LAYERS)
+    profile.add_argument("--plants", nargs="*", default=MAIN_PLANTS, help="plants with a column in the plant matrix")
     add(_sql).add_argument("statement")
     stream = add(_stream)
     stream.add_argument("job", choices=_STREAMS)

@@ -7,9 +7,41 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from quayside.queries import changes, delivery, inbox, layers, live, models, quality, reports, stock, stockouts
+from quayside.queries import (
+    changes,
+    delivery,
+    inbox,
+    layers,
+    live,
+    models,
+    planning,
+    quality,
+    reports,
+    stock,
+    stockouts,
+)
 
-_TOPICS = (layers, inbox, changes, reports, quality, delivery, stock, stockouts, live, models)
+_TOPICS = (layers, inbox, changes, reports, quality, delivery, stock, stockouts, planning, live, models)
+
+# For the queries that are read as rankings: a SQL expression that is lowest for the worst row.
+WORST_FIRST = {
+    "otif_by_region": "otif_pct",
+    "otif_by_product": "otif_pct",
+    "otif_period_ranking": "worst_rank",
+    "undelivered_by_site": "-undelivered_orders",
+    "nonpositive_stock_profile": "-days",
+    "overflow_excess_profile": "-days",
+    "over_capacity_profile": "-days",
+    "stockout_overflow_frequency": "-stockout_pct",
+    "region_stock_health": "-stockout_pct",
+    "negative_balance_days": "-negative_days",
+    "plant_site_utilization": "-avg_utilization",
+    "imbalance_routes": "-days",
+    "imbalance_by_overflow_region": "-days",
+    "stockout_episodes": "-orders_hit",
+    "open_order_ageing": "-age_days",
+    "stock_movement_audit": "-abs(difference)",
+}
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

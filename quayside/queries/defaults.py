@@ -11,3 +11,7 @@ MAIN_PLANTS = ("APAC-1", "EU-1", "LATAM-1", "NA-1")
 
 # The predictive models learn from the days before this one and score the days from it on.
 MODEL_CUTOFF = dt.date(2024, 7, 1)
+LAST_FORECAST_WEEK = dt.date(2024, 12, 30)
+
+# The day up to which the extract knows of deliveries.
+REPORT_DAY = dt.date(2025, 1, 5)

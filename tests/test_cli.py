@@ -7,11 +7,13 @@ import pytest
 from quayside.cli import main
 from quayside.plans.medallion import unfinished_layers
 from quayside.queries import inputs
+from quayside.queries.catalog import WORST_FIRST
+from quayside.queries.statements import statement
 from quayside.schemas import INVENTORY_UPDATES, ORDER_UPDATES
 from quayside.sources.csv_exports import write_exports
 from quayside.sources.extract import extract_path
 from quayside.sources.lake import Lake
-from tests.support import assert_matches_sql, sample_extract
+from tests.support import assert_matches_sql, run_sql, sample_extract
 
 
 def test_load_refresh_query_and_compact(spark, tmp_path, capsys):
@@ -25,6 +27,9 @@ def test_load_refresh_query_and_compact(spark, tmp_path, capsys):
     main(["sql", "SELECT * FROM obt", "--output", str(tmp_path / "answer"), *lake])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "answer")), "gold_incremental_refresh", folder)
 
+    main(["publish", *lake])
+    assert_matches_sql(spark.read.parquet(capsys.readouterr().out.strip()), "gold_incremental_refresh", folder)
+
     main(["compact", *lake])
     stored = Lake(spark, lake[1])
     [gold_folder] = stored.snapshot().paths("gold/obt")
@@ -39,3 +44,11 @@ def test_a_query_takes_a_slice_only_if_it_can(spark, capsys):
     assert "EU|" in printed and "NA|" not in printed
     with pytest.raises(SystemExit, match="takes no selection"):
         main(["query", "calendar_gaps", *options])
+
+
+def test_rankings_are_printed_worst_first(spark, capsys):
+    folder = sample_extract("sf0.001")
+    ranked = {name: run_sql(folder, f"FROM ({statement(name)}) ORDER BY {by}") for name, by in WORST_FIRST.items()}
+    main(["query", "otif_by_region", "--data", folder])
+    printed = [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if "|" in line]
+    assert printed == ["region", *ranked["otif_by_region"]["region"].to_pylist()]

@@ -1,4 +1,4 @@
-"""Properties of the physical plans that small data cannot reveal through results."""
+"""Properties of plans, and of the work they cause, that small data cannot reveal through results."""
 
 from __future__ import annotations
 
@@ -6,11 +6,16 @@ import re
 
 import pytest
 
-from quayside.queries import delivery, layers
+from quayside.plans import dashboard, gold, layout, refresh
+from quayside.queries import delivery, inputs, layers
 from quayside.queries.catalog import all_queries
 from quayside.queries.defaults import WESTERN_SLICE
+from quayside.schemas import INVENTORY_UPDATES, ORDER_UPDATES
 from quayside.session import session_settings
-from tests.support import sample_extract
+from quayside.sources.extract import read_extract
+from quayside.streaming import alerts, orders
+from tests.support import frame, moment, rows_of, sample_extract
+from tests.work import measured
 
 # The most shuffles that each query's final plan may hold when nothing is small enough to broadcast.
 SHUFFLE_BUDGETS = {
@@ -27,6 +32,11 @@ SHUFFLE_BUDGETS = {
     "same_day_exposure_undercount": 5,
     "stockout_episodes": 2,
     "delay_driver_regression": 3,
+    "order_backlog": 4,
+    "stock_movement_audit": 3,
+    "reorder_points": 2,
+    "replenishment_replay": 3,
+    "demand_forecast": 2,
 }
 
 
@@ -59,3 +69,55 @@ def test_a_slice_reaches_every_scan(plan_of, query):
 def test_scans_read_only_the_columns_in_use(plan_of):
     plan = plan_of(delivery.otif_by_month)
     assert not re.search("order_id|quantity|stock_level", " ".join(re.findall("ReadSchema: (.*)", plan)))
+
+
+@pytest.fixture
+def built(spark, tmp_path):
+    return inputs.lake_with_gold(spark, sample_extract("sf0.01"), str(tmp_path))
+
+
+def test_silver_is_read_by_month(built, capsys):
+    for table in layout.LAYERS["silver"]:
+        built.snapshot().read(table, "month = 202403").explain()
+        assert re.search(r"PartitionFilters: \[[^]]*month#\d+ = 202403", capsys.readouterr().out)
+
+
+def test_the_gold_build_moves_each_row_once(spark, built):
+    silver = {name: rows.count() for name, rows in layout.read_layer(built.snapshot(), "silver").items()}
+    with measured(spark) as work:
+        gold.build(built)
+    assert work.shuffle_read == work.shuffle_written < sum(silver.values()) + silver["orders"] / 2
+
+
+def test_two_messages_read_a_small_part_of_silver(spark, built):
+    [old_order] = rows_of(built.read(layout.SILVER_ORDERS).where("order_date = '2023-05-17'").dropna().limit(1))
+    [old_count] = rows_of(built.read(layout.SILVER_INVENTORY).where("date = '2024-10-09'").limit(1))
+    order_feed = frame(spark, ORDER_UPDATES, [(1, moment(0), *old_order[:6], 1)])
+    stock_feed = frame(spark, INVENTORY_UPDATES, [(1, moment(0), *old_count[:3], 0, 100)])
+    with measured(spark) as work:
+        refresh.refresh_gold(built, order_feed, stock_feed)
+    for table in (layout.SILVER_INVENTORY, layout.SILVER_PRODUCTION):
+        assert 0 < work.rows_read(table) < 0.15 * built.read(table).count()
+    assert work.shuffle_written < 500
+
+
+def test_a_dashboard_reads_and_merges_gold_once(spark, built):
+    refresh.refresh_gold(built, *inputs.feeds(spark, sample_extract("sf0.01")))
+    first_build = built.snapshot().paths(layout.OBT)[0]
+    with measured(spark) as work:
+        dashboard.refresh(built)
+    assert work.rows_read(first_build) == spark.read.parquet(first_build).count()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [alerts.STOCKOUT_ALERTS, alerts.IMBALANCE_ALERTS, orders.DISTINCT_ORDERS, orders.ORDER_STATE],
+    ids=lambda job: job.table,
+)
+def test_one_late_row_shuffles_no_more_than_its_own_sites_history(spark, lake, job):
+    history = read_extract(spark, sample_extract("sf0.01"), job.source)
+    job.apply_batch(lake, history, 0)
+    late = frame(spark, job.source, [(*rows_of(history)[0][:-1], -(10**6))])
+    with measured(spark) as work:
+        job.apply_batch(lake, late, 1)
+    assert work.shuffle_written < (2 * 731 + 30 if job is alerts.STOCKOUT_ALERTS else 30)
