@@ -16,7 +16,7 @@ def _downhill(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``id`` and ``component``, the smallest id reachable, for every id that the two columns link to another.
+    """``id`` and ``component``, the smallest id reachable, for every id that can reach a smaller one.
 
     A node's parent is its smallest neighbour below it. In each step a node moves on to its parent's
     parent, and hands its other links to its parent. Paths halve, links never multiply, and the steps

@@ -30,7 +30,7 @@ MAX_LANGUAGES = 256
 
 _BUCKET_BITS = 18
 _SEGMENT_BYTES = 32
-_EM_ROUNDS = 8
+_EM_STEPS = 8
 
 # Probability spread evenly over all buckets, so that an n-gram no language has seen favours none.
 _UNSEEN_MASS = 0.01
@@ -110,7 +110,7 @@ def fit_shares(likelihoods: np.ndarray, sizes: np.ndarray, allowed: np.ndarray)
     """
     starts = np.cumsum(sizes) - sizes
     shares = allowed / allowed.sum(axis=0)
-    for _ in range(_EM_ROUNDS if allowed.sum() > len(sizes) else 1):
+    for _ in range(_EM_STEPS if allowed.sum() > len(sizes) else 1):
         responsibility = np.repeat(shares, sizes, axis=1)
         responsibility *= likelihoods
         evidence = responsibility.sum(axis=0)

@@ -103,7 +103,8 @@ def _last_draws(sized: DataFrame, quotas: DataFrame) -> DataFrame:
     inside = lookup(sized, decisive, ["source_key", "stratum"], "inner")
     draws = aggregate(inside, ["source_key", "lacking", "draw"], words="sum(size)")
     draws = derive(draws, midpoint="sum(words) OVER (PARTITION BY source_key ORDER BY draw) - words / 2")
-    return aggregate(draws, ["source_key"], last_draw="coalesce(max(IF(midpoint < lacking, draw, NULL)), min(draw) - 1)")
+    last_taken = "max(IF(midpoint < lacking, draw, NULL))"
+    return aggregate(draws, ["source_key"], last_draw=f"coalesce({last_taken}, min(draw) - 1)")
 
 
 def _measure_and_plan(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:

@@ -25,6 +25,7 @@ from quayside.llm.tasks import in_lists, map_rows
 
 _BUCKET_BITS = 9
 _GRADES = np.linspace(0, 1, 16)
+_LONGEST_GRADE_BYTES = 2**20
 _TERMS = 2 * 2**_BUCKET_BITS + 3 * len(_GRADES)
 _BLOCK_ROWS = 256
 _UNDECIDED = 0.5
@@ -69,7 +70,8 @@ def _repeated_share(parts: list[bytes]) -> float:
 def term_vector(text: str | None) -> np.ndarray:
     """The term weights of a whole text. A measure weighs on the grades near its value."""
     data = (text or "").encode()
-    measures = [min(math.log2(len(data) + 1) / 20, 1), _repeated_share(data.split()), _repeated_share(data.splitlines())]
+    length = min(math.log(len(data) + 1, _LONGEST_GRADE_BYTES), 1)
+    measures = [length, _repeated_share(data.split()), _repeated_share(data.splitlines())]
     grades = np.maximum(0, 0.5 - 2 * np.abs(np.subtract.outer(measures, _GRADES)))
     return np.concatenate([_ngram_terms(data.lower()), _ngram_terms(data.translate(_SHAPES)), grades.ravel()])
 

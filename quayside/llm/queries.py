@@ -41,8 +41,8 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's languages, under a model learned from the three quarters that are not ``held_out``."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
-    found = language.identify(docs, language.train(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.to_json("mixture").alias("mixture"))
+    found = language.identify(docs, language.train(docs.where(~held_out))).withColumn("held_out", held_out)
+    return found.selectExpr("doc_id", "held_out", "lang_pred", "score", "to_json(mixture) AS mixture")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

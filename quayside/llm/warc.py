@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.frames import aggregate, derive
-from quayside.functions.joins import lookup
 from quayside.llm.bloom import bloom_filter
 from quayside.llm.tasks import map_rows
 from quayside.llm.warc_format import Excerpt, Record, build_record, locate, split_http

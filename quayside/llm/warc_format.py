@@ -39,8 +39,9 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 def build_record(fields: Mapping[str, str | None], block: bytes, compress: bool) -> bytes:
     """A whole record. Fields without a value are left out."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
-    record = "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    header = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"])
+    record = header.encode() + _BLANK_LINE + block + _BLANK_LINE
     if not compress:
         return record
     member = zlib.compressobj(_GZIP_LEVEL, wbits=_GZIP_WINDOW)
