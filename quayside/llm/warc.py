@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.frames import aggregate, derive
+from quayside.functions.joins import lookup
 from quayside.llm.bloom import bloom_filter
 from quayside.llm.tasks import map_rows
 from quayside.llm.warc_format import Excerpt, Record, build_record, locate, split_http
@@ -47,9 +48,10 @@ def page_id_of(record_id: Column | str) -> Column:
     return F.regexp_extract(record_id, rf"^<{_ID_PREFIX}(-?\d+)>$", 1).try_cast("long")
 
 
-def _page_record(page: tuple, date: str, compress: bool) -> bytes:
-    page_id, url, payload, original = page
-    revisit = original is not None and original != page_id
+def _page_record(
+    date: str, compress: bool, page_id: int | None, url: str | None, payload: bytes, original: int | None = None
+) -> bytes:
+    revisit = original is not None
     record_id = uuid.uuid4().urn if page_id is None else f"{_ID_PREFIX}{page_id}"
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
@@ -68,7 +70,7 @@ def _page_record(page: tuple, date: str, compress: bool) -> bytes:
 def _write_files(folder: str, date: str, compress: bool, max_bytes: int, pages: Iterator[tuple]) -> Iterator[tuple]:
     """Write a task's files under hidden names, and publish each by a rename that a second attempt repeats."""
     system, root = locate(folder)
-    records = (_page_record(page, date, compress) for page in pages)
+    records = (_page_record(date, compress, *page) for page in pages)
     for number, first in enumerate(records):
         name = f"part-{TaskContext.get().partitionId():05}-{number:03}.warc{'.gz' if compress else ''}"
         draft, count, size = f"{root}/.{name}.{uuid.uuid4().hex}", 0, 0
@@ -82,13 +84,18 @@ def _write_files(folder: str, date: str, compress: bool, max_bytes: int, pages:
 
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """Add the largest ``page_id`` with the same payload. Only pages that are likely repeated can shuffle."""
-    keyed = derive(pages, digest=f"IF(length(payload) >= {min_bytes}, unhex(sha2(payload, 256)), NULL)")
-    groups = aggregate(keyed, ["digest"], original="max(page_id)", copies="count(digest)")
-    repeated = checkpointed(groups.where("copies > 1").drop("copies"))
-    suspects, unique = bloom_filter(repeated, "digest").split(keyed)
-    resolved = suspects.join(repeated.hint("merge"), "digest", "left")
-    return resolved.unionByName(unique, allowMissingColumns=True).select(*pages.columns, "original")
+    """Give each page that repeats a payload the largest ``page_id`` with it, as ``original``.
+
+    Only pages that are likely repeats shuffle, and by their own id, so a common payload is no hot key.
+    """
+    digest = "unhex(sha2(payload, 256))"
+    digests = checkpointed(pages.where(f"length(payload) >= {min_bytes}").selectExpr("page_id", f"{digest} AS digest"))
+    groups = checkpointed(aggregate(digests, ["digest"], original="max(page_id)", pages="count(*)").where("pages > 1"))
+    repeats = lookup(digests, groups.drop("pages"), ["digest"], "inner").where("page_id < original")
+    repeats = checkpointed(repeats.distinct())
+    suspects, others = bloom_filter(repeats, "page_id").split(pages)
+    resolved = derive(suspects, digest=digest).join(repeats.hint("merge"), ["page_id", "digest"], "left")
+    return resolved.unionByName(others, allowMissingColumns=True).select(*pages.columns, "original")
 
 
 def write_warc(
@@ -107,8 +114,8 @@ def write_warc(
     response and the others as revisits of it; None stores all. Each record is its own gzip member.
 
     A null ``html`` is an empty payload. A missing ``url`` becomes the record's id, other URLs are
-    percent-encoded where a header needs it, and a null ``page_id`` gets a random record id. Repeated
-    rows are each written. Memory follows the longest page, not the size of a file.
+    percent-encoded where a header needs it, and a page without an id is a response with a random record
+    id. Repeated rows are each written. Memory follows the longest page, not the size of a file.
     """
     folder = folder.rstrip("/")
     if Folder(pages.sparkSession, folder).exists(""):
@@ -116,7 +123,8 @@ def write_warc(
     system, root = locate(folder)
     system.create_dir(root)
     rows = pages.selectExpr("page_id", "url", "binary(coalesce(html, '')) AS payload")
-    rows = derive(rows, original="page_id") if revisit_from_bytes is None else _with_originals(rows, revisit_from_bytes)
+    if revisit_from_bytes is not None:
+        rows = _with_originals(rows, revisit_from_bytes)
     write = partial(_write_files, folder, date, compress, max_file_bytes)
     return checkpointed(map_rows(rows.sortWithinPartitions("page_id"), write, "path string, records long, bytes long"))
 

@@ -15,7 +15,9 @@ PLAIN_MAGIC = b"WARC/1."
 GZIP_MAGIC = b"\x1f\x8b\x08"
 
 _BLANK_LINE = b"\r\n\r\n"
-_HEADER = re.compile(rb"WARC/1\.\d\r\n((?:[\w-]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*\r\n)*)+)\r\n")
+_FIELD_LINE = rb"(?:[\w-]+:|[ \t])[^\r\n]*\r\n"
+_HEADER = re.compile(rb"WARC/1\.\d\r\n((?:%s){1,256})\r\n" % _FIELD_LINE)
+_UNFINISHED_HEADER = re.compile(rb"WARC/1\.\d\r\n(?:%s){0,256}[^\r\n]*\r?" % _FIELD_LINE)
 _MAX_HEADER_BYTES = 2**22
 _FIRST_READ_BYTES = 4096
 _GZIP_WINDOW = 31
@@ -96,7 +98,7 @@ class Excerpt:
 
     def _plain_at(self, offset: int, with_block: bool) -> Record | None:
         opening = self._read(offset, _FIRST_READ_BYTES)
-        if _BLANK_LINE not in opening and opening.startswith(b"\r\n", len(PLAIN_MAGIC) + 1):
+        if _BLANK_LINE not in opening and _UNFINISHED_HEADER.fullmatch(opening):
             opening = self._read(offset, _MAX_HEADER_BYTES)
         if not (header := _header(opening)):
             return None
@@ -107,18 +109,21 @@ class Excerpt:
         return Record(fields, block, offset + end + len(_BLANK_LINE))
 
     def _member_at(self, offset: int) -> Record | None:
-        member, parts, reached = zlib.decompressobj(_GZIP_WINDOW), [], offset
+        """Inflating stops as soon as the member is known to hold anything but one record."""
+        member, data, reached = zlib.decompressobj(_GZIP_WINDOW), bytearray(), offset
+        header = None
         while not member.eof:
-            packed = self._read(reached, max(_FIRST_READ_BYTES, reached - offset))
-            if not packed:
-                return None
+            packed = b"" if member.unconsumed_tail else self._read(reached, max(_FIRST_READ_BYTES, reached - offset))
+            reached += len(packed)
             try:
-                parts.append(member.decompress(packed))
+                inflated = member.decompress(member.unconsumed_tail + packed, _MAX_HEADER_BYTES)
             except zlib.error:
                 return None
-            reached += len(packed)
-        data = b"".join(parts)
-        if not (header := _header(data)) or data[header[2] :] != _BLANK_LINE:
+            data += inflated
+            header = header or _header(bytes(data))
+            if not (packed or inflated or member.eof) or len(data) > _MAX_HEADER_BYTES + (header[2] if header else 0):
+                return None
+        if not header or data[header[2] :] != _BLANK_LINE:
             return None
         fields, start, end = header
-        return Record(fields, data[start:end], reached - len(member.unused_data))
+        return Record(fields, bytes(data[start:end]), reached - len(member.unused_data))

@@ -68,6 +68,7 @@ def test_foreign_archives_that_hold_archives_or_are_damaged(spark, tmp_path):
     (tmp_path / "nested.warc.gz").write_bytes(b"".join(members))
     (tmp_path / "cut.warc").write_bytes(sound + record("d", FORGED)[:-50])
     (tmp_path / "other.warc").write_bytes(b"<html>" + FORGED)
+    (tmp_path / "one_member.warc.gz").write_bytes(gzip.compress(sound * 200_000))
     (tmp_path / "empty.warc").write_bytes(b"")
     records = read_warc(spark, str(tmp_path), range_bytes=300).select("record_id", "offset", "record_type", "payload")
     assert rows_of(records) == [
@@ -75,10 +76,19 @@ def test_foreign_archives_that_hold_archives_or_are_damaged(spark, tmp_path):
         ("b", len(members[0]), "resource", nested),
         ("c", 0, "resource", b"\x00\xff"),
         (None, 0, "unreadable", None),
+        (None, 0, "unreadable", None),
         (None, len(sound), "unreadable", None),
     ]
 
 
+@pytest.mark.parametrize("compress", [False, True])
+def test_a_very_long_url_and_a_payload_full_of_magic(spark, tmp_path, compress):
+    page = (1, "http://example.org/" + "a" * 50_000, "WARC/1.1\r\n" * 20_000 + " " * 9_000_000)
+    write_warc(pages(spark, [page, (2, "b", "c")]).coalesce(1), str(tmp_path / "out"), date=DATE, compress=compress)
+    records = read_warc(spark, str(tmp_path / "out")).select(page_id_of("record_id"), "target_uri", "payload")
+    assert rows_of(records) == [(*page[:2], page[2].encode()), (2, "b", b"c")]
+
+
 def test_the_bytes_of_a_record(spark, tmp_path):
     write_warc(pages(spark, [(1, "http://example.org/", "hi")]), f"file://{tmp_path}/out", date=DATE)
     [file] = (tmp_path / "out").iterdir()
