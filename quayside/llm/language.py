@@ -81,11 +81,12 @@ def train(examples: DataFrame) -> LanguageModel:
         raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages")
     per_task = map_rows(examples.dropna(), _count_ngrams, "lang string, bucket array<long>, seen array<long>")
     cells = per_task.selectExpr("lang", "inline(arrays_zip(bucket, seen))")
-    totals = aggregate(cells, ["lang", "bucket"], seen="sum(seen)").toArrow()
+    totals = aggregate(cells, ["lang", "bucket"], seen="float(sum(seen))")
+    place = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    totals = totals.select((place * 2**_BUCKET_BITS + F.col("bucket")).cast("int").alias("cell"), "seen").toArrow()
 
     counts = np.zeros((len(languages), 2**_BUCKET_BITS), np.float32)
-    places = pc.index_in(totals["lang"], pa.array(languages, pa.string()))
-    counts[places.to_numpy(), totals["bucket"].to_numpy()] = totals["seen"].to_numpy()
+    counts.put(totals["cell"].to_numpy(), totals["seen"].to_numpy())
     frequencies = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     # Every byte lies in several n-grams, which would otherwise count as independent evidence.
     weights = np.log((1 - _UNSEEN_MASS) * frequencies + _UNSEEN_MASS / 2**_BUCKET_BITS) / NGRAM_BYTES
