@@ -74,13 +74,15 @@ def _band_keys(shingles: str, bands: int, rows: int) -> str:
     return f"explode(transform(sequence(1, {bands}), band -> {key})) AS band_key"
 
 
-def _windows(docs: DataFrame, templates: DataFrame) -> DataFrame:
-    """The windows that hold any shingle of a template, with these ``hits`` and their distinct ``shingles``."""
-    vocabulary = templates.selectExpr("stride", "explode(wanted) AS shingle").distinct()
+def _windows(docs: DataFrame, templates: DataFrame, min_containment: float) -> DataFrame:
+    """The windows with enough template shingles for any match: these ``hits``, and their distinct ``shingles``."""
+    sized = derive(templates, shortest="min(size(wanted)) OVER (PARTITION BY stride)")
+    vocabulary = sized.selectExpr("stride", "shortest", "explode(wanted) AS shingle").distinct()
     hits = _shingles(docs, "doc_id").join(F.broadcast(vocabulary), "shingle")
     hits = hits.selectExpr("*", "explode(array(position div stride - 1, position div stride)) AS window")
-    windows = aggregate(hits, _WINDOW, hits="collect_set(struct(position, shingle))")
-    return derive(windows, shingles="array_distinct(hits.shingle)")
+    windows = aggregate(hits, _WINDOW, hits="collect_set(struct(position, shingle))", shortest="min(shortest)")
+    windows = derive(windows, shingles="array_distinct(hits.shingle)")
+    return windows.where(f"size(shingles) / shortest >= {min_containment}D")
 
 
 def _verified(docs: DataFrame, templates: DataFrame, min_containment: float, miss_probability: float) -> DataFrame:
@@ -90,7 +92,7 @@ def _verified(docs: DataFrame, templates: DataFrame, min_containment: float, mis
     settings = band_settings(lowest_similarity, miss_probability)
 
     index = templates.selectExpr("template", _band_keys("wanted", *settings))
-    probes = _windows(docs, templates).selectExpr(*_WINDOW, "hits", _band_keys("shingles", *settings))
+    probes = _windows(docs, templates, min_containment).selectExpr(*_WINDOW, "hits", _band_keys("shingles", *settings))
     retrieved = probes.join(F.broadcast(index), "band_key").drop("band_key").distinct()
     compared = retrieved.join(F.broadcast(templates.drop("stride")), "template")
     common = derive(compared, common="filter(hits, hit -> array_contains(wanted, hit.shingle))")
