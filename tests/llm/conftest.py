@@ -19,6 +19,7 @@ def sample():
 
 @pytest.fixture(scope="session")
 def vocabulary_file():
+    assert "TOKENIZER_DIR" in os.environ, f"Set TOKENIZER_DIR to the folder that holds {DEFAULT_VOCABULARY}"
     return Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
 
 
