@@ -58,13 +58,14 @@ def _matrix(vectors: pa.ChunkedArray, min_width: int = 1) -> np.ndarray:
 
 
 def _approximate(rows: pa.Table) -> pa.Table:
-    """One block: a cell number per component, each cell's lowest and highest value, and the exact vectors."""
+    """One block: a cell per component, each cell's extreme values, and the exact vectors in the narrowest type."""
     exact = _matrix(rows["vector"])
     marks = np.sort(exact, axis=0)[np.arange(1, _CELLS) * len(exact) // _CELLS]
     cells = np.column_stack([np.searchsorted(*dimension, side="right") for dimension in zip(marks.T, exact.T)])
     lows, highs = np.tile(exact.max(axis=0), (_CELLS, 1)), np.tile(exact.min(axis=0), (_CELLS, 1))
     np.minimum.at(lows, (cells, np.arange(exact.shape[1])), exact)
     np.maximum.at(highs, (cells, np.arange(exact.shape[1])), exact)
+    exact = exact.astype(np.min_scalar_type(-1 - np.abs(exact).max()))
     arrays = dict(ids=rows["vec_id"].to_numpy(), cells=cells.astype(np.uint8), lows=lows, highs=highs, exact=exact)
     return pa.table({"block": rows["block"][:1], **{name: [array.tobytes()] for name, array in arrays.items()}})
 
@@ -79,7 +80,9 @@ def build_index(vectors: DataFrame, *, rows_per_block: int = 8192) -> DataFrame:
     return checkpointed(blocked.distinct().groupBy("block").applyInArrow(_approximate, _BLOCK))
 
 
-def refine(query: np.ndarray, best_case: np.ndarray, rows: np.ndarray, ids: np.ndarray, exact: np.ndarray, k: int):
+def refine(
+    query: np.ndarray, best_case: np.ndarray, rows: np.ndarray, ids: np.ndarray, exact: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The positions and scores of the top ``k`` of ``rows``, read by falling ``best_case`` in growing steps."""
     rows = rows[np.argsort(-best_case[rows])]
     top, scores, read = rows[:0], np.zeros(0, np.int64), 0
@@ -94,7 +97,7 @@ def refine(query: np.ndarray, best_case: np.ndarray, rows: np.ndarray, ids: np.n
 def _search_block(block: dict, queries: pa.Table, k: int, skip_own_id: bool) -> Iterator[tuple[int, int, int]]:
     ids = np.frombuffer(block["ids"], np.int64)
     cells = np.frombuffer(block["cells"], np.uint8).reshape(len(ids), -1)
-    exact = np.frombuffer(block["exact"], np.int64).reshape(cells.shape)
+    exact = np.frombuffer(block["exact"], f"i{len(block['exact']) // cells.size}").reshape(cells.shape)
     lows, highs = (
         np.take_along_axis(np.frombuffer(block[name], np.int64).reshape(_CELLS, -1).astype(float), cells, axis=0)
         for name in ("lows", "highs")
