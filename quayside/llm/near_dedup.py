@@ -3,12 +3,12 @@
 Documents with identical shingle sets are one *class* from the start. Classes that share a band lie in
 one *bucket*, and every pair in a bucket is either tested or already connected, without being listed:
 
-1. Each class is tested against its buckets' smallest members, their *hubs*. That is linear work, and it
-   connects a group of near copies of any size.
+1. Each class is tested against the *hubs* of its buckets. That is linear work, and it connects a group
+   of near copies of any size.
 2. Buckets that still hold several components test the pairs across them.
 
-Both steps work on *tiles* of one or two bounded blocks of classes. Signatures prune a tile first, texts
-move only for classes with a surviving partner, and a tile returns only a forest that spans its links.
+Both steps work on bounded tiles. Signatures prune a tile first, texts move only for classes with a
+surviving partner, and a tile returns only a forest that spans its links.
 """
 
 from __future__ import annotations
@@ -28,10 +28,9 @@ from quayside.llm import minhash
 from quayside.llm.bloom import bloom_filter, without_keys
 from quayside.llm.components import connected_components
 from quayside.llm.tasks import map_groups, map_rows
+from quayside.llm.tiles import TILE, cross_party_seats, hub_seats, layouts, shared_buckets
 from quayside.session import checkpointed
 
-_TILE = ["bucket", "low", "high"]
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -98,26 +97,21 @@ def _links(seats: DataFrame, candidates: DataFrame, rule: Similarity) -> DataFra
     required = minhash.required_matches(rule.threshold, rule.miss_probability / 2)
     signed = seats.join(candidates.select("id", "signature").hint("merge"), "id")
     hopeful = map_groups(
-        signed.select(*_TILE, "id", "block", "component", "signature"),
-        _TILE,
+        signed.select(*TILE, "id", "block", "component", "signature"),
+        TILE,
         lambda tile, rows: _prune(required, tile, sorted(rows)),
         "bucket long, low long, high long, id long, component long, seat int, partners binary",
     )
     worded = hopeful.join(candidates.select("id", "text").hint("merge"), "id")
-    return map_groups(worded, _TILE, partial(_confirm, rule), "a long, b long")
+    return map_groups(worded, TILE, partial(_confirm, rule), "a long, b long")
 
 
-def _shared_buckets(classes: DataFrame, rule: Similarity) -> DataFrame:
-    """``bucket``, ``hub``, ``id`` and ``load``, a class's share of a block, for buckets of several classes."""
+def _band_buckets(classes: DataFrame, rule: Similarity) -> DataFrame:
     rows = minhash.band_rows(rule.threshold, rule.miss_probability / 2)
     starts = range(1, minhash.SIGNATURE_BYTES - rows + 2, rows)
     bands = ", ".join(f"xxhash64({start}, substring(signature, {start}, {rows}))" for start in starts)
     load = f"least(1, greatest(1 / {rule.block_classes}, n_shingles / {rule.block_shingles}))"
-    members = classes.selectExpr("id", f"{load} AS load", f"explode(array({bands})) AS bucket")
-    hubs = aggregate(members, ["bucket"], hub="min(id)", classes="count(*)").where("classes > 1")
-    hubs = checkpointed(hubs.drop("classes"))
-    suspects, _ = bloom_filter(hubs, "bucket").split(members)
-    return checkpointed(suspects.join(hubs.hint("merge"), "bucket"))
+    return classes.selectExpr("id", f"{load} AS load", f"explode(array({bands})) AS bucket")
 
 
 def _candidates(docs: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
@@ -130,43 +124,11 @@ def _candidates(docs: DataFrame, classes: DataFrame, members: DataFrame) -> Data
     return checkpointed(aggregate(texts, ["id"], text="min(text)").join(signatures.hint("merge"), "id"))
 
 
-def _hub_seats(members: DataFrame) -> DataFrame:
-    """Tiles of a hub and a block of the classes that meet it in any bucket."""
-    spokes = checkpointed(members.where("id != hub").select("hub", "id", "load").distinct())
-    hubs = checkpointed(aggregate(spokes, ["hub"], blocks="ceil(sum(load))"))
-    around = lookup(spokes, hubs, ["hub"]).selectExpr("hub", "id", "pmod(xxhash64(id), blocks) AS high")
-    centres = hubs.selectExpr("hub", "hub AS id", "explode(sequence(0, blocks - 1)) AS high")
-    return around.unionByName(centres).selectExpr(
-        "hub AS bucket", "-1L AS low", "high", "id", "IF(id = hub, -1, high) AS block", "id AS component"
-    )
-
-
 def _remaining_seats(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles that cover every pair of a bucket's classes, the hub aside, that is not yet connected.
-
-    The largest component of a bucket fills its last blocks, which need not meet each other. The work is
-    thus the number of stragglers times the bucket's size. Of buckets with the same members one is kept.
-    """
+    """Tiles for the pairs in a bucket, the hub aside, that are not yet connected."""
     placed = derive(lookup(members.where("id != hub"), components, ["id"]), component="coalesce(component, id)")
-    parts = aggregate(placed, ["bucket", "component"], load="sum(load)", roll="bit_xor(xxhash64(id))")
-    divided = aggregate(
-        parts,
-        ["bucket"],
-        components="count(*)",
-        roll="bit_xor(roll)",
-        largest="max_by(component, load)",
-        straggler_blocks="ceil(sum(load) - max(load))",
-        largest_blocks="ceil(max(load))",
-    ).where("components > 1")
-    layouts = checkpointed(divided.dropDuplicates(["roll"]).drop("components", "roll"))
-
-    in_largest, straggling = "straggler_blocks + pmod(hash, largest_blocks)", "pmod(hash, straggler_blocks)"
-    seated = derive(lookup(placed, layouts, ["bucket"], "inner"), hash="xxhash64(id)")
-    seated = derive(seated, block=f"IF(component = largest, {in_largest}, {straggling})")
-    last_met = "straggler_blocks - 1 + IF(component = largest, 0, largest_blocks)"
-    return seated.selectExpr("*", f"explode(sequence(0, {last_met})) AS met").selectExpr(
-        "bucket", "least(block, met) AS low", "greatest(block, met) AS high", "id", "block", "component"
-    )
+    placed = derive(placed, party="component")
+    return cross_party_seats(placed, layouts(placed))
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -182,9 +144,9 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     identity = ["fingerprint", "n_shingles", "signature"]
     classes = checkpointed(aggregate(sketches.dropna(), identity, id="min(doc_id)", copies="count(*)"))
 
-    members = _shared_buckets(classes, rule)
+    members = shared_buckets(_band_buckets(classes, rule))
     candidates = _candidates(docs, classes, members)
-    components = connected_components(_links(_hub_seats(members), candidates, rule))
+    components = connected_components(_links(hub_seats(members), candidates, rule))
     remaining = _links(_remaining_seats(members, components), candidates, rule)
     components = connected_components(components.union(remaining))
 
