@@ -5,7 +5,8 @@ one *bucket*, and every pair in a bucket is either tested or already connected,
 
 1. Each class is tested against the *hubs* of its buckets. That is linear work, and it connects a group
    of near copies of any size.
-2. Buckets that still hold several components test the pairs across them.
+2. Buckets that still hold several components test the pairs across them. A *crowd* of many, such as
+   pages that share a template and little else, is first divided by its members' rarest shingles.
 
 Both steps work on bounded tiles. Signatures prune a tile first, texts move only for classes with a
 surviving partner, and a tile returns only a forest that spans its links.
@@ -31,6 +32,12 @@ from quayside.llm.tasks import map_groups, map_rows
 from quayside.llm.tiles import TILE, cross_party_seats, hub_seats, layouts, shared_buckets
 from quayside.session import checkpointed
 
+# With more blocks of stragglers than this, dividing a bucket costs less than tiling it.
+_CROWDED = "straggler_blocks > 2"
+
+# Shingles held by at most this many members of crowds rank as equally rare.
+_RARE_HOLDERS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -51,6 +58,10 @@ class Similarity:
         if not (0 < self.threshold <= 1 and 0 < self.miss_probability < 1 and self.words_per_shingle > 0):
             raise ValueError("threshold and miss_probability must lie between 0 and 1, and a shingle needs words")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 def _sketch(rule: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
     for doc_id, text in rows:
@@ -81,7 +92,7 @@ def _confirm(rule: Similarity, _: tuple, seats: list[tuple]) -> Iterator[tuple[i
     left, right = np.nonzero(np.unpackbits(bits, axis=1)[:, places])
     sets = [minhash.shingle_set(text, rule.words_per_shingle) for text in texts]
     sizes, common = np.array(list(map(len, sets))), minhash.intersection_sizes(sets, left, right)
-    share = Fraction(rule.threshold).limit_denominator(10**6)
+    share = rule.exact_threshold
     linked = share.denominator * common >= share.numerator * (sizes[left] + sizes[right] - common)
     left, right = left[linked], right[linked]
 
@@ -124,11 +135,41 @@ def _candidates(docs: DataFrame, classes: DataFrame, members: DataFrame) -> Data
     return checkpointed(aggregate(texts, ["id"], text="min(text)").join(signatures.hint("merge"), "id"))
 
 
-def _remaining_seats(members: DataFrame, components: DataFrame) -> DataFrame:
+def _rare_shingle_buckets(crowd: DataFrame, rule: Similarity) -> DataFrame:
+    """New buckets for rows of ``id``, ``component``, ``load`` and ``text``, such that every link lies in one.
+
+    This is the prefix filter of Xiao et al. (WWW 2008). Linked sets have so much in common that, listed
+    from the rarest on, their first common shingle comes early in both, and earlier still in the smaller
+    set. The members in which a bucket's shingle does not come that early form one party.
+    """
+
+    def shingled(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((*member, minhash.shingle_set(text, rule.words_per_shingle).view(np.int64)) for *member, text in rows)
+
+    def leaves(share: Fraction) -> str:
+        return f"(size - place + 1) * {share.denominator}L >= size * {share.numerator}L"
+
+    sets = map_rows(crowd, shingled, "id long, component long, load double, shingles array<long>")
+    held = sets.selectExpr("id", "component", "load", "size(shingles) AS size", "explode(shingles) AS bucket")
+    frequent = checkpointed(aggregate(held, ["bucket"], holders="count(*)").where(f"holders > {_RARE_HOLDERS}"))
+    rarest_first = "row_number() OVER (PARTITION BY id, load ORDER BY holders NULLS FIRST, bucket)"
+    threshold = rule.exact_threshold
+    early = derive(lookup(held, frequent, ["bucket"]), place=rarest_first).where(leaves(threshold))
+    party = f"IF({leaves(2 * threshold / (1 + threshold))}, component, NULL) AS party"
+    return checkpointed(early.selectExpr("bucket", "id", "component", "load", party))
+
+
+def _remaining_seats(members: DataFrame, components: DataFrame, candidates: DataFrame, rule: Similarity) -> DataFrame:
     """Tiles for the pairs in a bucket, the hub aside, that are not yet connected."""
     placed = derive(lookup(members.where("id != hub"), components, ["id"]), component="coalesce(component, id)")
     placed = derive(placed, party="component")
-    return cross_party_seats(placed, layouts(placed))
+    blocks = layouts(placed)
+    seats = cross_party_seats(placed, blocks.where(f"NOT {_CROWDED}"))
+    if blocks.where(_CROWDED).isEmpty():
+        return seats
+    crowd = lookup(placed, blocks.where(_CROWDED), ["bucket"], "left_semi").select("id", "component", "load").distinct()
+    divided = _rare_shingle_buckets(checkpointed(crowd.join(candidates.select("id", "text").hint("merge"), "id")), rule)
+    return seats.union(cross_party_seats(divided, layouts(divided)))
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -147,7 +188,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     members = shared_buckets(_band_buckets(classes, rule))
     candidates = _candidates(docs, classes, members)
     components = connected_components(_links(hub_seats(members), candidates, rule))
-    remaining = _links(_remaining_seats(members, components), candidates, rule)
+    remaining = _links(_remaining_seats(members, components, candidates, rule), candidates, rule)
     components = connected_components(components.union(remaining))
 
     grouped = lookup(classes.select("id", "fingerprint", "copies"), components, ["id"])

@@ -43,7 +43,8 @@ def test_the_query_matches_its_statement(spark, sample):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_chains_borderline_crowds_and_shared_passages_in_small_blocks(spark):
+@pytest.mark.parametrize("block_classes", [2, 48])
+def test_chains_borderline_crowds_and_shared_passages_in_small_blocks(spark, block_classes):
     rng, base = random.Random(1), prose(0, 130).split()
     crowd = [" ".join(f"x{n}" if rng.random() < 0.02 else word for word in base) for n in range(150)]
     chain = [numbered_words("c", 6 * step, 104) for step in range(25)]
@@ -52,7 +53,7 @@ def test_chains_borderline_crowds_and_shared_passages_in_small_blocks(spark):
     just_below = [numbered_words("u", 0, count) for count in (88, 104)]
     short = ["One Two", "one\ttwo ", "two one", "Été x", "été x"]
     texts = rng.sample(everything := crowd + chain + quoting + at_threshold + just_below + short, len(everything))
-    found = near_duplicates(documents(spark, enumerate(texts)), Similarity(0.85, block_classes=16))
+    found = near_duplicates(documents(spark, enumerate(texts)), Similarity(0.85, block_classes=block_classes))
     assert rows_of(found) == by_all_pairs(texts, "0.85")
 
 
@@ -63,6 +64,17 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark):
     assert work.shuffle_written < 300 * 3000
 
 
+def test_large_groups_above_and_just_below_the_threshold_take_linear_work(spark):
+    original, template = numbered_words("o", 0, 90), numbered_words("t", 0, 90)
+    altered = [f"{original} {numbered_words(f'a{n}-', 0, 12)}" for n in range(2000)]
+    pairs_on_a_template = [f"{template} {numbered_words(f'p{n // 2}-', 0, 12)} {n}" for n in range(2000)]
+    docs = documents(spark, enumerate([*pairs_on_a_template, *altered, original]))
+    with measured(spark) as work:
+        found = rows_of(near_duplicates(docs, Similarity(block_classes=8)).select("doc_id", "component_id"))
+    assert found == [(n, min(n - n % 2, 2000)) for n in range(4001)]
+    assert work.shuffle_written < 400 * 4001
+
+
 def test_odd_rows(spark):
     long_copy = documents(spark, [(20, prose(5, 60_000) + " the end")])
     docs = odd_documents(spark).unionByName(long_copy, allowMissingColumns=True)
