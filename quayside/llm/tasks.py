@@ -6,13 +6,24 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Rows that exist as Python objects at once, on the way in and on the way out.
 _ROWS_AT_ONCE = 512
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to 4 MiB, unless the session has chosen a size.
+
+    A task holds several copies of a batch outside the heap, and whole texts fill Spark's usual 64 MiB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * 2**20))
+
 
 def in_lists(items: Iterable, size: int) -> Iterator[list]:
     """Consecutive lists of ``size`` items; the last may be shorter."""
@@ -29,6 +40,7 @@ def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 def map_rows(rows: DataFrame, produce: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition through ``produce`` as tuples, in Arrow batches both ways."""
+    prefer_small_batches(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
