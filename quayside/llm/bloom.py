@@ -38,7 +38,7 @@ def _is_set(cell: str) -> str:
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A filter over the values of the column ``key``, as a table of bitmap pages."""
+    """A filter over the column ``key``, as a table of bitmap pages. Probed rows must hold it in the same type."""
 
     key: str
     page_count: int

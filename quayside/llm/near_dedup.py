@@ -200,5 +200,6 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """The whole rows that :func:`near_duplicates` keeps: the smallest ``doc_id`` of each component."""
-    dropped = near_duplicates(docs, rule).where("NOT kept").select("doc_id").to(docs.select("doc_id").schema)
-    return without_keys(docs, checkpointed(dropped), "doc_id")
+    dropped = near_duplicates(docs, rule).where("NOT kept")
+    ids = dropped.select(dropped["doc_id"].cast(docs.schema["doc_id"].dataType))
+    return without_keys(docs, checkpointed(ids), "doc_id")

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quayside.llm import minhash, queries, statements
+from quayside.llm import minhash, queries, statements, tiles
 from quayside.llm.components import connected_components
 from quayside.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 from tests.llm.support import documents, odd_documents, prose, sample_sql
@@ -85,6 +85,22 @@ def test_odd_rows(spark):
     assert_same(drop_near_duplicates(docs), docs.where("doc_id IS NULL OR doc_id NOT IN (7, 20)"))
 
 
+def test_ids_that_are_narrow_and_never_null(spark):
+    docs = spark.sql("VALUES (1, 'a b'), (2, 'A  B'), (3, 'c') AS given(doc_id, text)")
+    assert rows_of(drop_near_duplicates(docs)) == [(1, "a b"), (3, "c")]
+
+
+def test_tiles_bring_all_members_of_different_parties_together_and_stay_small(spark):
+    parties = {n: n if n < 20 else 20 if n < 40 else None for n in range(400)}
+    members = spark.createDataFrame(pa.table({"id": list(parties), "party": list(parties.values())}))
+    members = members.selectExpr("*", "id AS component", "0.1D AS load", "explode(array(1L, 2L)) AS bucket")
+    seats = tiles.cross_party_seats(members, tiles.layouts(members))
+    seated = [sorted(row[-1]) for row in seats.groupBy(tiles.TILE).agg({"id": "collect_list"}).collect()]
+    met = {pair for ids in seated for pair in combinations(ids, 2)}
+    assert all(pair in met for pair in combinations(parties, 2) if parties[pair[0]] != parties[pair[1]])
+    assert max(map(len, seated)) < 40 and sum(map(len, seated)) < 10 * len(parties)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
 
