@@ -22,6 +22,7 @@ class Work:
     shuffle_written: int = 0
     shuffle_read: int = 0
     shuffle_bytes: int = 0
+    most_read_by_a_task: int = 0
     operators: set[str] = field(default_factory=set)
     _scanned_paths: dict[int, str] = field(default_factory=dict)
     _counters: Counter = field(default_factory=Counter)
@@ -42,6 +43,7 @@ class Work:
         self.shuffle_written += written["Shuffle Records Written"]
         self.shuffle_bytes += written["Shuffle Bytes Written"]
         self.shuffle_read += read["Total Records Read"]
+        self.most_read_by_a_task = max(self.most_read_by_a_task, read["Total Records Read"])
         for counter in event["Task Info"]["Accumulables"]:
             if counter.get("Name") == "number of output rows":
                 self._counters[counter["ID"]] += int(counter["Update"])
