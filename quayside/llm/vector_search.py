@@ -2,10 +2,14 @@
 
 The method is that of Weber, Schek and Blott (VLDB 1998), with the negated inner product as the distance.
 Rows are hashed into blocks, and each block quantises every dimension into cells of equal population.
-A search scans the cells for the best and the worst that each row could score, then reads exact vectors
-from the most promising on until no unread row can enter the result.
 
-Every block of queries meets every block of rows in a task of its own, so neither side is broadcast.
+1. Every query is held against the cells of all blocks, for the best and the worst that each row could
+   score. The kth highest worst case is a score that its result is *certain* to reach.
+2. It visits only the blocks whose best case reaches that score. There it reads exact vectors from the
+   most promising on, until no unread row can enter the result.
+
+Queries and blocks meet in bounded groups, so neither side is broadcast. Exact vectors stay out of the
+first step, which is the one whose work is queries times rows.
 """
 
 from __future__ import annotations
@@ -17,13 +21,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from quayside.functions.frames import derive
+from quayside.functions.frames import aggregate, derive
+from quayside.functions.joins import lookup
 from quayside.session import checkpointed
 
 _CELLS = 256
 _QUERIES_AT_ONCE = 128
-_MATCHES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+_QUERIES_PER_BLOCK = 8192
+
+# Blocks that are scanned together share one copy of the queries, and rule each other out before the shuffle.
+_BLOCKS_PER_SCAN = 16
+
+_BOUNDS = pa.schema({"vec_id": pa.int64(), "block": pa.int64(), "best_case": pa.float64(), "worst_case": pa.float64()})
+_MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 _BLOCK = "block long, ids binary, cells binary, lows binary, highs binary, exact binary"
 
 # Below this squared length, the inner product of any two vectors fits into 64 bits.
@@ -58,14 +70,14 @@ def _matrix(vectors: pa.ChunkedArray, min_width: int = 1) -> np.ndarray:
 
 
 def _approximate(rows: pa.Table) -> pa.Table:
-    """One block: a cell per component, each cell's extreme values, and the exact vectors in the narrowest type."""
+    """One block: a cell per component, and in the narrowest type each cell's extremes and the exact vectors."""
     exact = _matrix(rows["vector"])
+    exact = exact.astype(np.min_scalar_type(-1 - np.abs(exact).max()))
     marks = np.sort(exact, axis=0)[np.arange(1, _CELLS) * len(exact) // _CELLS]
     cells = np.column_stack([np.searchsorted(*dimension, side="right") for dimension in zip(marks.T, exact.T)])
     lows, highs = np.tile(exact.max(axis=0), (_CELLS, 1)), np.tile(exact.min(axis=0), (_CELLS, 1))
     np.minimum.at(lows, (cells, np.arange(exact.shape[1])), exact)
     np.maximum.at(highs, (cells, np.arange(exact.shape[1])), exact)
-    exact = exact.astype(np.min_scalar_type(-1 - np.abs(exact).max()))
     arrays = dict(ids=rows["vec_id"].to_numpy(), cells=cells.astype(np.uint8), lows=lows, highs=highs, exact=exact)
     return pa.table({"block": rows["block"][:1], **{name: [array.tobytes()] for name, array in arrays.items()}})
 
@@ -94,50 +106,107 @@ def refine(
     return top, scores
 
 
-def _search_block(block: dict, queries: pa.Table, k: int, skip_own_id: bool) -> Iterator[tuple[int, int, int]]:
+def _unpacked(block: dict, name: str, rows: int) -> np.ndarray:
+    """One of a block's integer matrices, whose type follows from its size."""
+    dimensions = len(block["cells"]) * 8 // len(block["ids"])
+    return np.frombuffer(block[name], f"i{len(block[name]) // (rows * dimensions)}").reshape(rows, dimensions)
+
+
+def _bounds(block: dict, queries: pa.Table, skip_own_id: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few queries at a time: their vectors, and the best and worst case of each row, from the cells alone."""
     ids = np.frombuffer(block["ids"], np.int64)
     cells = np.frombuffer(block["cells"], np.uint8).reshape(len(ids), -1)
-    exact = np.frombuffer(block["exact"], f"i{len(block['exact']) // cells.size}").reshape(cells.shape)
     lows, highs = (
-        np.take_along_axis(np.frombuffer(block[name], np.int64).reshape(_CELLS, -1).astype(float), cells, axis=0)
-        for name in ("lows", "highs")
+        np.take_along_axis(_unpacked(block, name, _CELLS).astype(float), cells, axis=0) for name in ("lows", "highs")
     )
     centres = (highs + lows) / 2
     radii = (highs - lows) / 2 + _SLACK * (np.abs(highs) + np.abs(lows))
     query_ids, wanted = queries["vec_id"].to_numpy(), _matrix(queries["vector"], cells.shape[1])[:, : cells.shape[1]]
-
     for first in range(0, len(wanted), _QUERIES_AT_ONCE):
         batch = slice(first, first + _QUERIES_AT_ONCE)
         estimates, errors = wanted[batch] @ centres.T, np.abs(wanted[batch]) @ radii.T
-        for query_id, query, estimate, error in zip(query_ids[batch].tolist(), wanted[batch], estimates, errors):
-            rows = np.flatnonzero(ids != query_id) if skip_own_id else np.arange(len(ids))
-            best_case = estimate + error
-            if len(rows) > k:
-                rows = rows[best_case[rows] >= np.partition((estimate - error)[rows], -k)[-k]]
-            top, scores = refine(query, best_case, rows, ids, exact, k)
-            yield from ((query_id, *match) for match in zip(ids[top].tolist(), scores.tolist()))
+        if skip_own_id:
+            estimates[np.equal.outer(query_ids[batch], ids)] = -np.inf
+        yield wanted[batch], estimates + errors, estimates - errors
+
+
+def _highest(values: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` highest values of each row, the lowest of them first. Missing ones are minus infinity."""
+    filled = np.pad(values, [(0, 0), (0, max(0, k - values.shape[1]))], constant_values=-np.inf)
+    return np.partition(filled, -k, axis=1)[:, -k:].copy()
+
+
+def _scan(k: int, skip_own_id: bool, blocks: pa.Table, queries: pa.Table) -> pa.Table:
+    """Per query and block that the other blocks here do not rule out: its best case and ``k`` highest worst cases."""
+    if not len(blocks) or not len(queries):
+        return _BOUNDS.empty_table()
+    best_cases, worst_cases = np.empty((len(queries), len(blocks))), np.empty((len(queries), len(blocks), k))
+    for place, block in enumerate(blocks.to_pylist()):
+        extremes = [(best.max(axis=1), _highest(worst, k)) for _, best, worst in _bounds(block, queries, skip_own_id)]
+        best_cases[:, place], worst_cases[:, place] = map(np.concatenate, zip(*extremes))
+    query, place = np.nonzero(best_cases >= _highest(worst_cases.reshape(len(queries), -1), k)[:, :1])
+    hopeful = queries["vec_id"].to_numpy()[query], blocks["block"].to_numpy()[place], best_cases[query, place]
+    return pa.table([*(column.repeat(k) for column in hopeful), worst_cases[query, place].ravel()], _BOUNDS)
+
+
+def _matches(k: int, skip_own_id: bool, block: dict, visitors: pa.Table) -> Iterator[tuple[int, int, int]]:
+    ids = np.frombuffer(block["ids"], np.int64)
+    exact = _unpacked(block, "exact", len(ids))
+    bounded = (pair for vectors, best, _ in _bounds(block, visitors, skip_own_id) for pair in zip(vectors, best))
+    for visitor, (query, best_case) in zip(visitors.select(["vec_id", "certain"]).to_pylist(), bounded):
+        rows = np.flatnonzero(np.isfinite(best_case) & (best_case >= visitor["certain"]))
+        top, scores = refine(query, best_case, rows, ids, exact, k)
+        yield from ((visitor["vec_id"], *match) for match in zip(ids[top].tolist(), scores.tolist()))
+
+
+def promising_blocks(
+    index: DataFrame, queries: DataFrame, k: int, skip_own_id: bool = True, queries_per_block: int = _QUERIES_PER_BLOCK
+) -> DataFrame:
+    """A query's ``vec_id``, each ``block`` that may hold one of its top ``k``, and a score ``certain`` for them all."""
+    asked, batches = _in_blocks(queries, "batch", queries_per_block)
+    blocks = index.selectExpr("coalesce(max(block), 0) + 1").first()[0]
+    scans = min(blocks, max(-(-blocks // _BLOCKS_PER_SCAN), index.sparkSession.sparkContext.defaultParallelism))
+    cells = derive(index.drop("exact"), scan=f"block % {scans}")
+    cells = cells.selectExpr("*", f"explode(sequence(0L, {batches - 1})) AS batch").groupBy("scan", "batch")
+    asked = asked.distinct().selectExpr("*", f"explode(sequence(0L, {scans - 1})) AS scan").groupBy("scan", "batch")
+    bounds = cells.cogroup(asked).applyInArrow(
+        lambda scanned, batch: _scan(k, skip_own_id, scanned, batch), from_arrow_schema(_BOUNDS)
+    )
+    falling = "PARTITION BY vec_id ORDER BY worst_case DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    judged = derive(bounds, certain=f"nth_value(worst_case, {k}) OVER ({falling})")
+    return judged.where("best_case >= certain").select("vec_id", "block", "certain").distinct()
 
 
 def top_k(
-    index: DataFrame, queries: DataFrame, k: int, *, skip_own_id: bool = True, queries_per_block: int = 8192
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    *,
+    skip_own_id: bool = True,
+    queries_per_block: int = _QUERIES_PER_BLOCK,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     ``queries`` has the columns and follows the rules of :func:`build_index`. Ties go to the smaller
-    ``vec_id``, and a query with fewer candidates gets them all.
+    ``vec_id``, and a query with fewer candidates gets them all. A block's exact vectors move once for
+    every ``queries_per_block`` queries that visit it, so a block that all of them want is no hot key.
     """
     if k < 1:
         raise ValueError("k must be positive")
 
-    def search(blocks: pa.Table, asked: pa.Table) -> pa.Table:
-        blocks = blocks.to_pylist() if len(asked) else []
-        matches = np.array([row for block in blocks for row in _search_block(block, asked, k, skip_own_id)], np.int64)
+    def search(blocks: pa.Table, batch: pa.Table) -> pa.Table:
+        blocks = blocks.to_pylist() if len(batch) else []
+        matches = np.array([row for block in blocks for row in _matches(k, skip_own_id, block, batch)], np.int64)
         return pa.table(list(matches.reshape(-1, len(_MATCHES)).T), _MATCHES)
 
-    asked, batches = _in_blocks(queries, "batch", queries_per_block)
-    last_block = index.selectExpr("coalesce(max(block), 0)").first()[0]
-    tiles = index.selectExpr("*", f"explode(sequence(0L, {batches - 1})) AS batch").groupBy("block", "batch")
-    asked = asked.distinct().selectExpr("*", f"explode(sequence(0L, {last_block})) AS block").groupBy("block", "batch")
-    matches = tiles.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score long")
+    visits = checkpointed(promising_blocks(index, queries, k, skip_own_id, queries_per_block))
+    demand = checkpointed(aggregate(visits, ["block"], batches=f"ceil(count(*) / {queries_per_block})"))
+    visitors = lookup(visits, demand, ["block"]).join(_usable(queries).distinct().hint("merge"), "vec_id")
+    visitors = visitors.selectExpr(
+        "block AS visited", "pmod(xxhash64(vec_id), batches) AS batch", "vec_id", "vector", "certain"
+    )
+    visited = lookup(index, demand, ["block"], "inner").selectExpr("*", "explode(sequence(0, batches - 1)) AS batch")
+    met = visited.groupBy("block", "batch").cogroup(visitors.groupBy("visited", "batch"))
+    matches = met.applyInArrow(search, from_arrow_schema(_MATCHES))
     ranked = derive(matches, rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
     return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from quayside.llm import queries, statements
-from quayside.llm.vector_search import build_index, fixed_point, refine, top_k
+from quayside.llm.vector_search import build_index, fixed_point, promising_blocks, refine, top_k
 from tests.llm.support import sample_sql, with_clashing_columns
 from tests.support import assert_same, rows_of
 
@@ -38,6 +38,20 @@ def test_many_blocks_with_wide_cells_ties_and_a_hot_vector(spark):
     assert rows_of(found) == by_scoring_all(rows, rows[::40], 7)
 
 
+def test_cells_alone_narrow_a_query_down_to_a_few_blocks(spark, as_if_large):
+    rows = list(enumerate(np.random.default_rng(1).integers(-(10**6), 10**6, (16_000, 4)).tolist()))
+    index, asked = build_index(vectors(spark, rows), rows_per_block=400), rows[::800]
+    visits = promising_blocks(index.drop("exact"), vectors(spark, asked), 3)
+    assert index.count() == 40 and visits.count() < 6 * len(asked)
+    assert rows_of(top_k(index, vectors(spark, asked), 3, queries_per_block=2)) == by_scoring_all(rows, asked, 3)
+
+
+def test_blocks_with_fewer_rows_than_are_asked_for(spark):
+    rows = list(enumerate(np.random.default_rng(2).integers(-2, 3, (30, 2)).tolist()))
+    given = vectors(spark, rows)
+    assert rows_of(top_k(build_index(given, rows_per_block=2), given, 6)) == by_scoring_all(rows, rows, 6)
+
+
 def test_exact_vectors_are_read_only_until_the_result_is_certain():
     exact = np.arange(1000, 0, -1)[:, None]
     top, scores = refine(np.array([1]), exact[:, 0] + 2.5, np.arange(1000), np.arange(1000), exact[:6], 3)
