@@ -29,7 +29,7 @@ from quayside.llm import minhash
 from quayside.llm.bloom import bloom_filter, without_keys
 from quayside.llm.components import connected_components
 from quayside.llm.tasks import map_groups, map_rows
-from quayside.llm.tiles import TILE, cross_party_seats, hub_seats, layouts, shared_buckets
+from quayside.llm.tiles import TILE, busy_members, cross_party_seats, hub_seats, join_members, layouts, shared_buckets
 from quayside.session import checkpointed
 
 # With more blocks of stragglers than this, dividing a bucket costs less than tiling it.
@@ -106,14 +106,15 @@ def _confirm(rule: Similarity, _: tuple, seats: list[tuple]) -> Iterator[tuple[i
 def _links(seats: DataFrame, candidates: DataFrame, rule: Similarity) -> DataFrame:
     """Prune and confirm tiles given as rows of the tile, ``id``, ``block`` and ``component``."""
     required = minhash.required_matches(rule.threshold, rule.miss_probability / 2)
-    signed = seats.join(candidates.select("id", "signature").hint("merge"), "id")
+    busy = busy_members(seats)
+    signed = join_members(seats, candidates.select("id", "signature"), busy)
     hopeful = map_groups(
         signed.select(*TILE, "id", "block", "component", "signature"),
         TILE,
         lambda tile, rows: _prune(required, tile, sorted(rows)),
         "bucket long, low long, high long, id long, component long, seat int, partners binary",
     )
-    worded = hopeful.join(candidates.select("id", "text").hint("merge"), "id")
+    worded = join_members(hopeful, candidates.select("id", "text"), busy)
     return map_groups(worded, TILE, partial(_confirm, rule), "a long, b long")
 
 

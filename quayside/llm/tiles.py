@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive
-from quayside.functions.joins import lookup
+from quayside.functions.joins import join_hot_keys_apart, lookup
 from quayside.llm.bloom import bloom_filter
 from quayside.session import checkpointed
 
@@ -19,6 +19,9 @@ TILE = ["bucket", "low", "high"]
 # Only the hub is repeated from one of its tiles to the next, so they can be small and spread evenly.
 _HUB_TILES_PER_BLOCK = 8
 
+# Beyond this many, the seats of one member are divided between tasks.
+_SEATS_AT_ONCE = 1024
+
 
 def shared_buckets(members: DataFrame) -> DataFrame:
     """The rows of ``bucket``, ``id`` and ``load`` whose bucket has other members, and that bucket's ``hub``.
@@ -28,7 +31,7 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     """
     sizes = checkpointed(aggregate(members, ["bucket"], others="count(*) - 1").where("others > 0"))
     suspects, _ = bloom_filter(sizes, "bucket").split(members)
-    shared = suspects.join(sizes.hint("merge"), "bucket")
+    shared = join_hot_keys_apart(suspects, sizes, ["bucket"], "inner")
     shared = checkpointed(derive(shared, others="sum(others) OVER (PARTITION BY id)"))
     hubs = checkpointed(aggregate(shared, ["bucket"], hub="min_by(id, (-others, id))"))
     return checkpointed(lookup(shared.drop("others"), hubs, ["bucket"]))
@@ -39,7 +42,9 @@ def hub_seats(members: DataFrame) -> DataFrame:
     spokes = checkpointed(members.where("id != hub").select("hub", "id", "load").distinct())
     hubs = checkpointed(aggregate(spokes, ["hub"], tiles=f"least(count(*), ceil({_HUB_TILES_PER_BLOCK} * sum(load)))"))
     around = lookup(spokes, hubs, ["hub"]).selectExpr("hub", "id", "pmod(xxhash64(id), tiles) AS high")
-    centres = hubs.selectExpr("hub", "hub AS id", "explode(sequence(0, tiles - 1)) AS high")
+    runs = hubs.selectExpr("*", f"explode(sequence(0, tiles - 1, {_SEATS_AT_ONCE})) AS start")
+    in_run = f"explode(sequence(start, least(start + {_SEATS_AT_ONCE}, tiles) - 1)) AS high"
+    centres = runs.repartition("hub", "start").selectExpr("hub", "hub AS id", in_run)
     return around.unionByName(centres).selectExpr(
         "hub AS bucket", "-1L AS low", "high", "id", "IF(id = hub, -1, high) AS block", "id AS component"
     )
@@ -73,3 +78,22 @@ def cross_party_seats(members: DataFrame, blocks: DataFrame) -> DataFrame:
     return seated.selectExpr("*", f"explode(sequence(0, {last_met})) AS met").selectExpr(
         "bucket", "least(block, met) AS low", "greatest(block, met) AS high", "id", "block", "component"
     )
+
+
+def busy_members(seats: DataFrame) -> DataFrame:
+    """The ``id`` of each member with very many seats, and over how many ``lanes`` to spread them.
+
+    The hub of a large group sits in all of its tiles. With the square root of its seats as lanes, the task
+    that copies its text to the lanes makes as few copies as each task that copies it on to the seats.
+    """
+    counted = aggregate(seats, ["id"], seats="count(*)").where(f"seats > {_SEATS_AT_ONCE}")
+    return checkpointed(counted.selectExpr("id", "ceil(sqrt(seats)) AS lanes"))
+
+
+def join_members(seats: DataFrame, members: DataFrame, busy: DataFrame) -> DataFrame:
+    """Give each seat the columns of its member, by a join on ``id`` that is salted for the ``busy`` ones."""
+    if busy.isEmpty():
+        return seats.join(members.hint("merge"), "id")
+    salted = derive(lookup(seats, busy, ["id"]), lane=f"pmod(xxhash64({', '.join(TILE)}), nvl(lanes, 1))")
+    copies = lookup(members, busy, ["id"]).selectExpr("*", "explode(sequence(0, nvl(lanes, 1) - 1)) AS lane")
+    return salted.drop("lanes").join(copies.drop("lanes").hint("merge"), ["id", "lane"]).drop("lane")
