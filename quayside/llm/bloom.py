@@ -32,8 +32,14 @@ def _page(page_count: int) -> str:
     return f"shiftrightunsigned(hash, {_PROBES * _CELL_BITS}) & {page_count - 1} AS page"
 
 
+def _as_words(bitmap: str) -> str:
+    """SQL for a bitmap as 64-bit words. A probe reads one of those in place, but would copy a whole binary."""
+    return f"transform(regexp_extract_all(hex({bitmap}), '.{{16}}', 0), word -> bigint(conv(word, 16, -10)))"
+
+
 def _is_set(cell: str) -> str:
-    return f"getbit(int(conv(hex(substring(bits, int({cell} div 8) + 1, 1)), 16, 10)), int({cell} % 8)) = 1"
+    """SQL for a cell's bit. Words are big-endian, so the place of its byte is mirrored."""
+    return f"getbit(words[int({cell} div 64)], int({cell} % 64) ^ 56) = 1"
 
 
 @dataclass(frozen=True)
@@ -63,7 +69,7 @@ def bloom_filter(rows: DataFrame, key: str, *, at_least: int = 1, max_bytes: int
     hashed = rows.selectExpr(f"xxhash64({key}) AS hash")
     hits = hashed.selectExpr(_page(page_count), f"explode(array({', '.join(_CELLS)})) AS cell")
     cells = hits.groupBy("page", "cell").count().where(f"count >= {at_least}")
-    pages = aggregate(cells.repartition("page"), ["page"], bits="bitmap_construct_agg(cell)")
+    pages = aggregate(cells.repartition("page"), ["page"], words=_as_words("bitmap_construct_agg(cell)"))
     return BloomFilter(key, page_count, checkpointed(pages))
 
 
