@@ -26,8 +26,10 @@ def text_digest(text: Column | str) -> Column:
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), _UNEVEN_SPACE, " "), 256)
 
 
-def _suspects_and_unique(rows: DataFrame, max_filter_bytes: int) -> tuple[DataFrame, DataFrame]:
-    return bloom_filter(rows, "text_sha256", at_least=2, max_bytes=max_filter_bytes).split(rows)
+def _suspects_and_unique(docs: DataFrame, max_filter_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id`` and ``text_sha256`` of the rows whose text may be repeated, and of those whose text is not."""
+    digests = checkpointed(docs.select("doc_id", text_digest("text").alias("text_sha256")))
+    return bloom_filter(digests, "text_sha256", at_least=2, max_bytes=max_filter_bytes).split(digests)
 
 
 def duplicate_groups(docs: DataFrame, *, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
@@ -36,8 +38,7 @@ def duplicate_groups(docs: DataFrame, *, max_filter_bytes: int = MAX_FILTER_BYTE
     Of equal texts the smallest ``doc_id`` is kept, and a null id only if the group has no other.
     Repeated rows each count towards ``group_size`` and get the same verdict. Texts are read once.
     """
-    digests = checkpointed(docs.select("doc_id", text_digest("text").alias("text_sha256")))
-    suspects, unique = _suspects_and_unique(digests, max_filter_bytes)
+    suspects, unique = _suspects_and_unique(docs, max_filter_bytes)
     groups = checkpointed(aggregate(suspects, ["text_sha256"], keep_id="min(doc_id)", group_size="count(*)"))
     judged = lookup(suspects, groups, ["text_sha256"]).unionByName(derive(unique, keep_id="doc_id", group_size="1L"))
     return judged.selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256")
@@ -46,8 +47,10 @@ def duplicate_groups(docs: DataFrame, *, max_filter_bytes: int = MAX_FILTER_BYTE
 def drop_duplicates(docs: DataFrame, *, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """One whole row per text: that with the smallest ``doc_id``, nulls last, and one of several that tie.
 
+    Whole rows are routed by a filter of the suspects' ids, so only their texts are hashed a second time.
     Each task sends on at most one row of a text, however many copies it reads.
     """
-    keyed = docs.select(F.struct("*").alias("row"), text_digest("text").alias("text_sha256"))
-    suspects, unique = _suspects_and_unique(keyed, max_filter_bytes)
-    return unique.unionByName(keep_first(suspects, ["text_sha256"], "row.doc_id NULLS LAST")).select("row.*")
+    suspect_ids, _ = _suspects_and_unique(docs, max_filter_bytes)
+    suspects, unique = bloom_filter(suspect_ids, "doc_id", max_bytes=max_filter_bytes).split(docs)
+    keyed = suspects.select(F.struct("*").alias("row"), text_digest("text").alias("text_sha256"))
+    return unique.union(keep_first(keyed, ["text_sha256"], "row.doc_id NULLS LAST").select("row.*"))

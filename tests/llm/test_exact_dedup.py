@@ -62,3 +62,9 @@ def test_unique_texts_are_not_shuffled(spark):
 
 def test_an_anti_join_through_the_filter(spark):
     assert without_keys(spark.range(1000), spark.range(0, 2000, 4), "id").count() == 750
+
+
+def test_rows_that_share_an_id_or_lack_one_are_judged_by_their_own_texts(spark):
+    rows = [(1, "a"), (2, "a"), (2, "b"), (None, "a"), (None, "c"), (None, "d"), (None, "d")]
+    kept = drop_duplicates(documents(spark, rows)).select("text", "doc_id")
+    assert rows_of(kept) == [("a", 1), ("b", 2), ("c", None), ("d", None)]
