@@ -29,7 +29,7 @@ _CELLS = [f"(shiftright(hash, {probe * _CELL_BITS}) & {2**_CELL_BITS - 1})" for
 
 
 def _page(page_count: int) -> str:
-    return f"shiftrightunsigned(hash, {_PROBES * _CELL_BITS}) & {page_count - 1} AS page"
+    return f"int(shiftrightunsigned(hash, {_PROBES * _CELL_BITS}) & {page_count - 1}) AS page"
 
 
 def _as_words(bitmap: str) -> str:
@@ -69,7 +69,9 @@ def bloom_filter(rows: DataFrame, key: str, *, at_least: int = 1, max_bytes: int
     hashed = rows.selectExpr(f"xxhash64({key}) AS hash")
     hits = hashed.selectExpr(_page(page_count), f"explode(array({', '.join(_CELLS)})) AS cell")
     cells = hits.groupBy("page", "cell").count().where(f"count >= {at_least}")
-    pages = aggregate(cells.repartition("page"), ["page"], words=_as_words("bitmap_construct_agg(cell)"))
+    # Pages are equally full, so dealing them out in turn is even where hashing them would not be.
+    tasks = min(page_count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pages = aggregate(cells.repartitionById(tasks, "page"), ["page"], words=_as_words("bitmap_construct_agg(cell)"))
     return BloomFilter(key, page_count, checkpointed(pages))
 
 
