@@ -23,6 +23,7 @@ class Work:
     shuffle_read: int = 0
     shuffle_bytes: int = 0
     most_read_by_a_task: int = 0
+    most_scanned_by_a_task: int = 0
     operators: set[str] = field(default_factory=set)
     _scanned_paths: dict[int, str] = field(default_factory=dict)
     _counters: Counter = field(default_factory=Counter)
@@ -44,6 +45,8 @@ class Work:
         self.shuffle_bytes += written["Shuffle Bytes Written"]
         self.shuffle_read += read["Total Records Read"]
         self.most_read_by_a_task = max(self.most_read_by_a_task, read["Total Records Read"])
+        scanned = event["Task Metrics"]["Input Metrics"]["Records Read"]
+        self.most_scanned_by_a_task = max(self.most_scanned_by_a_task, scanned)
         for counter in event["Task Info"]["Accumulables"]:
             if counter.get("Name") == "number of output rows":
                 self._counters[counter["ID"]] += int(counter["Update"])
