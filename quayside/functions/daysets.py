@@ -45,3 +45,26 @@ def last_day(block: str, mask: str) -> str:
 def day_masks(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per ``by`` and ``block``, the mask ``days`` of the dates on which ``rows`` has a row."""
     return aggregate(derive(rows, block=block_of("date")), [*by, "block"], days=f"bit_or({bit_of('date')})")
+
+
+def repeat_masks(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per ``by`` and ``block`` in which a date repeats, a mask ``days`` that holds every repeated date.
+
+    Dates that come twice cancel out under XOR. If they account for all surplus rows, the mask holds just them;
+    otherwise it holds all dates of the block. Repeated rows without a date get a null block.
+    """
+    tallies = aggregate(
+        derive(rows, block=block_of("date"), bit=f"coalesce({bit_of('date')}, 1L)"),
+        [*by, "block"],
+        row_count="count(*)",
+        seen="bit_or(bit)",
+        even="bit_or(bit) ^ bit_xor(bit)",
+    )
+    days = "IF(row_count = bit_count(seen) + bit_count(even), even, seen)"
+    return tallies.where("row_count > bit_count(seen)").selectExpr(*by, "block", f"{days} AS days")
+
+
+def dates_in(masks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row of ``by`` and ``date`` for each day that the masks hold."""
+    positions = derive(masks, bit=f"explode(sequence(0, {BLOCK_DAYS - 1}))").where("getbit(days, bit) = 1")
+    return positions.selectExpr(*by, f"{date_at('block', 'bit')} AS date")

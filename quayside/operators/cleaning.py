@@ -6,12 +6,16 @@ needs is null, so an undelivered order is neither on time nor late.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from quayside.functions import daysets
 from quayside.functions.frames import aggregate, derive, keep_first
-from quayside.schemas import CELL, INVENTORY, ORDERS, PRODUCTION
+from quayside.functions.joins import sift
+from quayside.functions.sizing import is_large
+from quayside.schemas import CELL, INVENTORY, ORDERS, PRODUCTION, SITE
+from quayside.session import checkpointed
 
 DELIVERED = "actual_delivery_date IS NOT NULL"
 
@@ -20,6 +24,17 @@ STOCKOUT = "stock_level <= 0"
 OVERFLOW = "stock_level > warehouse_capacity"
 OVER_CAPACITY = "produced_quantity > production_capacity"
 
+# The silver columns that follow from others of the same row.
+STOCK_FLAGS = {
+    "stockout_flag": STOCKOUT,
+    "overflow_flag": OVERFLOW,
+    "warehouse_utilization": "try_divide(stock_level, warehouse_capacity)",
+}
+CAPACITY_USE = {
+    "utilization_rate": "try_divide(produced_quantity, production_capacity)",
+    "over_capacity": OVER_CAPACITY,
+}
+
 
 def silver_orders(orders: DataFrame) -> DataFrame:
     """Every order row with its lead time, its delay (negative when early) and whether it was on time."""
@@ -36,14 +51,20 @@ def without_exact_copies(orders: DataFrame) -> DataFrame:
     return orders.selectExpr(*ORDERS.columns).distinct()
 
 
+def _one_per_cell(rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``choose(rows)``, which keeps one row of each cell. In a large table, rows without a rival do not move."""
+    if not is_large(rows.sparkSession, rows.count()):
+        return choose(rows)
+    repeated = daysets.dates_in(checkpointed(daysets.repeat_masks(rows, SITE)), SITE)
+    contested, alone = sift(rows, repeated, CELL)
+    return choose(contested).unionByName(alone)
+
+
 def silver_production(production: DataFrame) -> DataFrame:
     """One row per cell, the lowest by plant, output and capacity with nulls last, and its capacity use."""
     order = "plant NULLS LAST, produced_quantity NULLS LAST, production_capacity NULLS LAST"
-    return derive(
-        keep_first(production.selectExpr(*PRODUCTION.columns), CELL, order),
-        utilization_rate="try_divide(produced_quantity, production_capacity)",
-        over_capacity=OVER_CAPACITY,
-    )
+    lowest = _one_per_cell(production.selectExpr(*PRODUCTION.columns), lambda rows: keep_first(rows, CELL, order))
+    return derive(lowest, **CAPACITY_USE)
 
 
 def lowest_counts(inventory: DataFrame) -> DataFrame:
@@ -68,17 +89,12 @@ def lowest_counts(inventory: DataFrame) -> DataFrame:
 
 def with_stock_flags(counts: DataFrame) -> DataFrame:
     """Stock counts with their stockout and overflow flags and the share of the warehouse in use."""
-    return counts.selectExpr(
-        *INVENTORY.columns,
-        f"{STOCKOUT} AS stockout_flag",
-        f"{OVERFLOW} AS overflow_flag",
-        "try_divide(stock_level, warehouse_capacity) AS warehouse_utilization",
-    )
+    return derive(counts.selectExpr(*INVENTORY.columns), **STOCK_FLAGS)
 
 
 def silver_inventory(inventory: DataFrame) -> DataFrame:
     """One flagged stock count per cell. Of conflicting counts the lowest wins, so no stockout is hidden."""
-    return with_stock_flags(lowest_counts(inventory))
+    return with_stock_flags(_one_per_cell(inventory.selectExpr(*INVENTORY.columns), lowest_counts))
 
 
 def silver_tables(raw: Mapping[str, DataFrame], drop_order_copies: bool = False) -> dict[str, DataFrame]:

@@ -9,6 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, union_all
+from quayside.functions.periods import month_number
+from quayside.functions.sizing import is_large, task_rows
 from quayside.operators.cleaning import silver_tables, without_exact_copies
 from quayside.plans.layout import COPIES_REPORT, DISTINCT_ORDERS, SILVER_DATES, ledger_of, read_layer
 from quayside.session import concurrently
@@ -16,6 +18,18 @@ from quayside.sources.lake import Lake, Snapshot
 
 log = logging.getLogger(__name__)
 
+# A table is shuffled by month if a full task's rows would otherwise end up in more files than this.
+_MAX_FILES_PER_TASK = 50
+
+
+def _worth_gathering(rows: DataFrame, date: str) -> bool:
+    """Whether to bring each month together before writing: if that costs little, or avoids a mass of tiny files."""
+    spark, row_count = rows.sparkSession, rows.count()
+    if not is_large(spark, row_count):
+        return True
+    files = rows.selectExpr("spark_partition_id()", month_number(date)).distinct().count()
+    return files > _MAX_FILES_PER_TASK * row_count / task_rows(spark)
+
 
 def transform(lake: Lake, bronze: Mapping[str, DataFrame] | None = None, drop_order_copies: bool = False) -> None:
     """Rebuild the silver table of each table in ``bronze``, by default the lake's whole bronze layer.
@@ -24,11 +38,15 @@ def transform(lake: Lake, bronze: Mapping[str, DataFrame] | None = None, drop_or
     """
     with lake.commit() as commit:
         raw = read_layer(commit, "bronze") if bronze is None else bronze
-        clean = {f"silver/{name}": rows for name, rows in silver_tables(raw, drop_order_copies).items()}
-        concurrently(lake.spark, lambda name: commit.replace(name, clean[name], months_of=SILVER_DATES[name]), clean)
-        for table in clean:
+
+        def store(name: str) -> None:
+            table, clean = f"silver/{name}", silver_tables({name: raw[name]}, drop_order_copies)[name]
+            date = SILVER_DATES[table]
+            commit.replace(table, clean, months_of=date, gather=_worth_gathering(raw[name], date))
             commit.forget(ledger_of(table))
 
+        concurrently(lake.spark, store, raw)
+
 
 def removal_report(stored: Lake | Snapshot, bronze: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Per table of ``bronze``, its rows, the rows stored in silver, and the difference."""

@@ -149,11 +149,15 @@ class Commit(Snapshot):
         self.new_folders.append(folder)
         return folder
 
-    def _write(self, name: str, rows: DataFrame, months_of: str | None, rows_per_file: int | None = None) -> str:
+    def _write(
+        self, name: str, rows: DataFrame, months_of: str | None, rows_per_file: int | None = None, gather: bool = True
+    ) -> str:
         part, writer = self._new_folder(name), rows.write
         if months_of:
-            # Rebalancing gives a month few files, and still divides a large one between tasks.
-            by_month = derive(rows, month=month_number(months_of)).hint("rebalance", "month")
+            by_month = derive(rows, month=month_number(months_of))
+            if gather:
+                # Rebalancing gives a month few files, and still divides a large one between tasks.
+                by_month = by_month.hint("rebalance", "month")
             order = [column for column in SITE if column in rows.columns]
             writer = by_month.sortWithinPartitions("month", *order, months_of).write.partitionBy("month")
         if rows_per_file:
@@ -162,10 +166,18 @@ class Commit(Snapshot):
         return part
 
     def replace(
-        self, name: str, rows: DataFrame, rows_per_file: int | None = None, months_of: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        rows_per_file: int | None = None,
+        months_of: str | None = None,
+        gather: bool = True,
     ) -> DataFrame:
-        """Make ``rows`` the whole content of a table, in a folder per month of the column ``months_of`` if given."""
-        part = self._write(name, rows, months_of, rows_per_file)
+        """Make ``rows`` the whole content of a table, in a folder per month of the column ``months_of`` if given.
+
+        Without ``gather`` no row is shuffled, and each task writes a file for every month that it holds.
+        """
+        part = self._write(name, rows, months_of, rows_per_file, gather)
         self._entries[name] = _table_entry(rows, months_of) | {"parts": [part], "version": self.version}
         return self.read(name)
 
