@@ -51,3 +51,9 @@ def test_rows_scattered_over_many_months_are_still_gathered(spark, lake):
         silver.transform(lake, {ORDERS.name: orders.repartition(8, "order_id")})
     [stored] = lake.snapshot().paths(layout.SILVER_ORDERS)
     assert len(list(Path(stored).rglob("*.parquet"))) == 60
+
+
+def test_a_silver_profile_shuffles_little_beyond_its_figures(spark, extract, small_tasks):
+    with measured(spark) as work:
+        assert all_queries()["silver_profile_report"](spark, extract).count()
+    assert work.shuffle_bytes < 4_000_000
