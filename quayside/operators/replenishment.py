@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive, total, union_all
 from quayside.functions.periods import period_label
+from quayside.functions.sizing import spread
 from quayside.schemas import CELL, SITE
 
 # Standard deviations of safety stock that cover 95 % of replenishment cycles.
@@ -21,20 +22,25 @@ _LEAD_SUMS = {"leads": "count(lead)", "lead_sum": "sum(lead)", "lead_squares": "
 
 
 def _demand_cells(orders: DataFrame, stock: DataFrame) -> DataFrame:
-    """Every stock cell with its quarter, its orders' ``demand`` and their lead time sums."""
+    """Every stock cell with its quarter, its orders' ``demand`` and their lead time sums, gathered by site.
+
+    Orders are summed per cell before that, so a busy site brings no more rows than any other.
+    """
     placed = orders.selectExpr(
         "order_date AS date", *SITE, "quantity", "IF(lead_time_days >= 0, DOUBLE(lead_time_days), NULL) AS lead"
     )
     counts = stock.selectExpr(*CELL, "stock_level", "warehouse_capacity", "true AS counted")
     kept = {column: f"min({column})" for column in ("counted", "stock_level", "warehouse_capacity")}
-    cells = aggregate(union_all([placed, counts]), CELL, demand=total("quantity"), **_LEAD_SUMS, **kept)
+    daily = aggregate(placed, CELL, demand="sum(quantity)", **_LEAD_SUMS)
+    by_site = spread(union_all([daily, counts]), SITE, orders.count() + stock.count())
+    cells = aggregate(by_site, CELL, **{name: total(name) for name in ("demand", *_LEAD_SUMS)}, **kept)
     return derive(cells.where("counted"), quarter=period_label("quarter"))
 
 
 def _policies(cells: DataFrame, service_factor: float, /, **further: str) -> DataFrame:
     """The policy per site and quarter, followed by ``further`` aggregates of its cells."""
     quarters = aggregate(
-        cells.repartition(*SITE),
+        cells,
         [*SITE, "quarter"],
         days="count(*)",
         mean_demand="avg(demand)",
