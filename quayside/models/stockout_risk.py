@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from quayside.functions.frames import derive
+from quayside.functions.sizing import spread
 from quayside.models.logistic import fit_logistic, season_features, stepped
-from quayside.schemas import CELL
+from quayside.schemas import CELL, SITE
 from quayside.session import checkpointed
 
 _FEATURES = {
@@ -25,7 +26,7 @@ def _with_history_and_outcome(cells: DataFrame, horizon_days: int) -> DataFrame:
     in_order = "PARTITION BY region, product ORDER BY date"
     so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
     moves = derive(
-        cells,
+        spread(cells, SITE, cells.count()),
         move=f"abs(BIGINT(stock_level) - lag(stock_level) OVER ({in_order}))",
         stockout_day="IF(stockout_flag, date, NULL)",
     )

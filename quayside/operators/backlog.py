@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive, total, union_all
 from quayside.functions.joins import lookup
+from quayside.functions.sizing import spread
 from quayside.operators.cleaning import DELIVERED
 from quayside.operators.promises import promise_for_targets
 from quayside.schemas import CELL, SITE
@@ -56,23 +57,33 @@ def ageing(orders: DataFrame, report_day: dt.date) -> DataFrame:
 
 
 def _daily_changes(waits: DataFrame) -> DataFrame:
-    """What each order adds to the levels on the day it is placed, falls overdue, and is delivered."""
+    """Per cell, what orders add to the levels by being placed, falling overdue and being delivered.
+
+    ``closes`` is the day number by which all orders placed that day are served.
+    """
     waits = derive(waits, due="IF(requested_delivery_date < order_date, order_date, requested_delivery_date)")
     waits = derive(waits, overdue="IF(unix_date(due) < closes, 1, 0)", units="BIGINT(quantity)")
     changes = f"""stack(3,
-        order_date, 1, units, 0, IF({DELIVERED}, 0, 1),
-        IF(overdue = 1, due, NULL), 0, 0L, 1, 0,
-        actual_delivery_date, -1, -units, -overdue, 0
-    ) AS (date, {", ".join(_LEVELS)})"""
-    return waits.selectExpr(*SITE, changes).where("date IS NOT NULL")
+        order_date, 1, units, 0, IF({DELIVERED}, 0, 1), closes,
+        IF(overdue = 1, due, NULL), 0, 0L, 1, 0, NULL,
+        actual_delivery_date, -1, -units, -overdue, 0, NULL
+    ) AS (date, {", ".join(_LEVELS)}, closes)"""
+    events = waits.selectExpr(*SITE, changes).where("date IS NOT NULL")
+    return aggregate(events, CELL, **{level: f"sum({level})" for level in _LEVELS}, closes="max(closes)")
 
 
-def _oldest_from(waits: DataFrame) -> DataFrame:
-    """The ``date`` from which on each order day is the ``oldest`` with an open order: once all before it are served."""
-    days = aggregate(waits, [*SITE, "order_date"], closes="max(closes)")
-    earlier = "OVER (PARTITION BY region, product ORDER BY order_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    turns = derive(days, turn=f"greatest(unix_date(order_date), max(closes) {earlier})").where("turn < closes")
-    return turns.selectExpr("date_from_unix_date(turn) AS date", *SITE, "order_date AS oldest")
+def _with_turns(days: DataFrame) -> DataFrame:
+    """Add an uncounted row for the date from which on an order day is the ``oldest`` with an open order.
+
+    That is the date by which all orders before it are served.
+    """
+    earlier = "OVER (PARTITION BY region, product ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    turns = derive(days, turn=f"greatest(unix_date(date), max(closes) {earlier})")
+    rows = """stack(2,
+        date, counted, NULL,
+        IF(turn < closes, date_from_unix_date(turn), NULL), false, IF(turn < closes, date, NULL)
+    ) AS (date, counted, oldest)"""
+    return turns.selectExpr(*SITE, "stock_level", *_LEVELS, rows).where("counted OR oldest IS NOT NULL")
 
 
 def daily_backlog(orders: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -85,15 +96,17 @@ def daily_backlog(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     waits = waits.where("unix_date(order_date) < closes")
     counts = inventory.selectExpr(*CELL, "stock_level", "true AS counted")
     days = aggregate(
-        union_all([_daily_changes(waits), _oldest_from(waits), counts]),
+        spread(union_all([_daily_changes(waits), counts]), SITE, orders.count() + inventory.count()),
         CELL,
         **{level: total(level) for level in _LEVELS},
-        oldest="max(oldest)",
+        closes="max(closes)",
         stock_level="min(stock_level)",
         counted="bool_or(counted)",
     )
     so_far = "OVER (PARTITION BY region, product ORDER BY date ROWS UNBOUNDED PRECEDING)"
-    levels = derive(days, **{level: f"sum({level}) {so_far}" for level in _LEVELS}, oldest=f"max(oldest) {so_far}")
-    return levels.where("counted").selectExpr(
+    levels = derive(days, **{level: f"sum({level}) {so_far}" for level in _LEVELS})
+    turns_first = "OVER (PARTITION BY region, product ORDER BY date, counted ROWS UNBOUNDED PRECEDING)"
+    aged = derive(_with_turns(levels), oldest=f"max(oldest) {turns_first}")
+    return aged.where("counted").selectExpr(
         *CELL, "stock_level", *_LEVELS, "IF(open_orders > 0, datediff(date, oldest), NULL) AS oldest_open_days"
     )

@@ -18,6 +18,11 @@ from tests.work import measured
 # The most rows that each query may shuffle. The sample has about 50,000 rows in each table.
 SHUFFLED_ROWS = {
     "silver_transform": 20_000,
+    "silver_inventory": 10_000,
+    "stock_placement_kpis": 30_000,
+    "transfer_plan": 25_000,
+    "imbalance_by_overflow_region": 25_000,
+    "imbalance_pairs": 25_000,
 }
 
 
