@@ -27,6 +27,11 @@ class Work:
     operators: set[str] = field(default_factory=set)
     _scanned_paths: dict[int, str] = field(default_factory=dict)
     _counters: Counter = field(default_factory=Counter)
+    _read_by_stage: dict[int, list[int]] = field(default_factory=dict)
+
+    def largest_stage(self) -> list[int]:
+        """The shuffled records that each task read, in the stage that read the most."""
+        return max(self._read_by_stage.values(), key=sum)
 
     def rows_read(self, path_fragment: str) -> int:
         return sum(self._counters[counter] for counter, path in self._scanned_paths.items() if path_fragment in path)
@@ -45,6 +50,7 @@ class Work:
         self.shuffle_bytes += written["Shuffle Bytes Written"]
         self.shuffle_read += read["Total Records Read"]
         self.most_read_by_a_task = max(self.most_read_by_a_task, read["Total Records Read"])
+        self._read_by_stage.setdefault(event["Stage ID"], []).append(read["Total Records Read"])
         scanned = event["Task Metrics"]["Input Metrics"]["Records Read"]
         self.most_scanned_by_a_task = max(self.most_scanned_by_a_task, scanned)
         for counter in event["Task Info"]["Accumulables"]:
