@@ -38,7 +38,7 @@ def work_of(spark, name: str, folder: str) -> Work:
     return work
 
 
-@pytest.mark.parametrize("name", ["gold_obt"])
+@pytest.mark.parametrize("name", ["gold_obt", "gold_profile_report"])
 def test_sites_without_stock_do_not_pile_up_in_one_range(spark, mostly_unstocked, name):
     assert work_of(spark, name, mostly_unstocked).most_read_by_a_task < MOST_ROWS
 
