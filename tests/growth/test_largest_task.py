@@ -6,6 +6,7 @@ import pytest
 
 from quayside.queries.catalog import all_queries
 from quayside.queries.statements import has_statement
+from quayside.session import session_settings
 from tests.support import assert_matches_sql, count, order, output, write_extract
 from tests.work import Work, measured
 
@@ -24,6 +25,11 @@ TABLES = {
 MOST_ROWS = 8000
 
 
+@pytest.fixture(scope="module")
+def full_grid(tmp_path_factory):
+    return write_extract(tmp_path_factory.mktemp("grid"), TABLES)
+
+
 @pytest.fixture(scope="module")
 def mostly_unstocked(tmp_path_factory):
     return write_extract(tmp_path_factory.mktemp("unstocked"), TABLES | {"inventory": TABLES["inventory"][:900]})
@@ -46,3 +52,8 @@ def test_sites_without_stock_do_not_pile_up_in_one_range(spark, mostly_unstocked
 def test_several_orders_a_day_are_summed_in_many_tasks(spark, tmp_path):
     folder = write_extract(tmp_path, TABLES | {"orders": 3 * TABLES["orders"]})
     assert work_of(spark, "gold_obt", folder).most_read_by_a_task < MOST_ROWS + 2 * 2000
+
+
+def test_findings_on_more_stockouts_than_a_broadcast_holds_use_many_tasks(spark, full_grid):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert work_of(spark, "insights_report", full_grid).most_read_by_a_task < MOST_ROWS
