@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from quayside.functions.joins import HOT_KEY_ROWS_SETTING
 from quayside.queries.catalog import all_queries
 from quayside.queries.statements import has_statement
 from quayside.session import session_settings
@@ -57,3 +58,13 @@ def test_several_orders_a_day_are_summed_in_many_tasks(spark, tmp_path):
 def test_findings_on_more_stockouts_than_a_broadcast_holds_use_many_tasks(spark, full_grid):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         assert work_of(spark, "insights_report", full_grid).most_read_by_a_task < MOST_ROWS
+
+
+def test_a_full_run_checks_its_keys_in_many_tasks(spark, full_grid):
+    assert work_of(spark, "medallion_full_run", full_grid).most_read_by_a_task < MOST_ROWS
+
+
+def test_a_key_with_a_mass_of_copies_is_counted_where_it_is_read(spark, tmp_path):
+    folder = write_extract(tmp_path, {name: rows + rows[::50] + 10_000 * rows[:1] for name, rows in TABLES.items()})
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "1000"}):
+        assert work_of(spark, "bronze_load_validate", folder).most_read_by_a_task < MOST_ROWS
