@@ -68,3 +68,9 @@ def test_a_key_with_a_mass_of_copies_is_counted_where_it_is_read(spark, tmp_path
     folder = write_extract(tmp_path, {name: rows + rows[::50] + 10_000 * rows[:1] for name, rows in TABLES.items()})
     with session_settings(spark, {HOT_KEY_ROWS_SETTING: "1000"}):
         assert work_of(spark, "bronze_load_validate", folder).most_read_by_a_task < MOST_ROWS
+
+
+def test_a_resumed_run_moves_stock_and_output_only_to_build_gold(spark, full_grid):
+    work = work_of(spark, "medallion_resume", full_grid)
+    assert work.most_read_by_a_task < MOST_ROWS
+    assert work.shuffle_written < 5 * len(CELLS)
