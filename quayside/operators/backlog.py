@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive, total, union_all
-from quayside.functions.joins import lookup
-from quayside.functions.sizing import spread
+from quayside.functions.joins import lookup, split_hot
+from quayside.functions.sizing import is_large, spread
 from quayside.operators.cleaning import DELIVERED
 from quayside.operators.promises import promise_for_targets
 from quayside.schemas import CELL, SITE
@@ -19,6 +19,7 @@ _LEVELS = ("open_orders", "open_quantity", "overdue_orders", "undelivered_orders
 
 # The day number on which an order without a delivery closes: after every date.
 _NEVER = 2**31 - 1
+_CLOSES = f"coalesce(unix_date(actual_delivery_date), {_NEVER})"
 
 
 def _delivered_elsewhere(orders: DataFrame, waiting: DataFrame) -> DataFrame:
@@ -56,20 +57,38 @@ def ageing(orders: DataFrame, report_day: dt.date) -> DataFrame:
     )
 
 
-def _daily_changes(waits: DataFrame) -> DataFrame:
-    """Per cell, what orders add to the levels by being placed, falling overdue and being delivered.
+def _changes(rows: DataFrame, *kept: str) -> DataFrame:
+    """What each order adds to the levels by being placed, falling overdue and being delivered, a row for each.
 
-    ``closes`` is the day number by which all orders placed that day are served.
+    ``closes`` is the day number by which it is served. Rows that have a ``date`` are no orders and stay as they are.
     """
-    waits = derive(waits, due="IF(requested_delivery_date < order_date, order_date, requested_delivery_date)")
-    waits = derive(waits, overdue="IF(unix_date(due) < closes, 1, 0)", units="BIGINT(quantity)")
-    changes = f"""stack(3,
-        order_date, 1, units, 0, IF({DELIVERED}, 0, 1), closes,
-        IF(overdue = 1, due, NULL), 0, 0L, 1, 0, NULL,
-        actual_delivery_date, -1, -units, -overdue, 0, NULL
-    ) AS (date, {", ".join(_LEVELS)}, closes)"""
-    events = waits.selectExpr(*SITE, changes).where("date IS NOT NULL")
-    return aggregate(events, CELL, **{level: f"sum({level})" for level in _LEVELS}, closes="max(closes)")
+    rows = derive(rows, due="IF(requested_delivery_date < order_date, order_date, requested_delivery_date)")
+    rows = derive(rows, overdue=f"IF(unix_date(due) < {_CLOSES}, 1L, 0L)", units="BIGINT(quantity)")
+    columns = f"date, {', '.join(_LEVELS)}, closes"
+    changes = [
+        f"order_date, 1L, units, 0L, IF({DELIVERED}, 0L, 1L), {_CLOSES}",
+        "IF(overdue = 1, due, NULL), 0L, 0L, 1L, 0L, NULL",
+        "actual_delivery_date, -1L, -units, -overdue, 0L, NULL",
+    ]
+    if "date" in rows.columns:
+        changes.append(columns)
+    stacked = f"stack({len(changes)}, {', '.join(changes)}) AS ({columns})"
+    return rows.selectExpr(*SITE, *kept, stacked).where("date IS NOT NULL")
+
+
+def _changes_and_counts(orders: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The changes of each site and its ``counted`` stock rows together, in as many tasks as they need.
+
+    Orders of a large table move once and become changes on arrival. Those of a hot site are summed per day first.
+    """
+    waits = orders.dropna(subset=SITE).where(f"unix_date(order_date) < {_CLOSES}")
+    waits = waits.select(*SITE, "order_date", "requested_delivery_date", "actual_delivery_date", "quantity")
+    order_count = orders.count()
+    single, summed = split_hot(waits, SITE) if is_large(orders.sparkSession, order_count) else (waits.limit(0), waits)
+    daily = aggregate(_changes(summed), CELL, **{level: f"sum({level})" for level in _LEVELS}, closes="max(closes)")
+    counts = inventory.selectExpr(*CELL, "stock_level", "true AS counted")
+    gathered = spread(union_all([single, daily, counts]), SITE, order_count + inventory.count())
+    return _changes(gathered, "stock_level", "counted")
 
 
 def _with_turns(days: DataFrame) -> DataFrame:
@@ -92,11 +111,8 @@ def daily_backlog(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     The levels are running sums of daily changes, so an order costs the same however long it stays open.
     ``inventory`` may be raw or silver.
     """
-    waits = derive(orders.dropna(subset=SITE), closes=f"coalesce(unix_date(actual_delivery_date), {_NEVER})")
-    waits = waits.where("unix_date(order_date) < closes")
-    counts = inventory.selectExpr(*CELL, "stock_level", "true AS counted")
     days = aggregate(
-        spread(union_all([_daily_changes(waits), counts]), SITE, orders.count() + inventory.count()),
+        _changes_and_counts(orders, inventory),
         CELL,
         **{level: total(level) for level in _LEVELS},
         closes="max(closes)",

@@ -74,3 +74,12 @@ def test_a_resumed_run_moves_stock_and_output_only_to_build_gold(spark, full_gri
     work = work_of(spark, "medallion_resume", full_grid)
     assert work.most_read_by_a_task < MOST_ROWS
     assert work.shuffle_written < 5 * len(CELLS)
+
+
+def test_a_backlog_moves_orders_once_and_sums_a_hot_site_first(spark, tmp_path):
+    rush = [order(-row, row % 90, row % 97 if row % 5 else None, product="P00") for row in range(10_000)]
+    folder = write_extract(tmp_path, TABLES | {"orders": TABLES["orders"] + rush})
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "1000"}):
+        work = work_of(spark, "order_backlog", folder)
+    assert work.most_read_by_a_task < MOST_ROWS
+    assert work.shuffle_written < 2.5 * len(CELLS)
