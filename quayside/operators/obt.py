@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 
 from quayside.functions import daysets
 from quayside.functions.frames import aggregate, derive, total, union_all
-from quayside.functions.joins import having_key_in, hot_keys, lacking_key_in
+from quayside.functions.joins import having_key_in, hot_keys, lacking_key_in, lookup
 from quayside.functions.ordering import KeyRanges
 from quayside.functions.periods import month_number, month_start
 from quayside.functions.rounding import mean
 from quayside.operators.cleaning import CAPACITY_USE, STOCK_FLAGS
 from quayside.schemas import CELL, SITE
+from quayside.session import checkpointed
 
 SITE_MONTH = (*SITE, "month")
 
 ALONG_SITE = "OVER (PARTITION BY region, product ORDER BY date NULLS LAST)"
 
+# Whether the day mask ``days`` of a site's stock rows holds ``date``.
+_COUNTED = f"coalesce((days & {daysets.bit_of('date')}) <> 0, false)"
+
 _ORDER_COUNTS = ("total_orders", "total_quantity", "on_time_orders", "late_orders", "undelivered_orders")
 
 _ORDER_MEASURES = {
@@ -46,16 +50,11 @@ def join_cells(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(right.hint("merge"), list(CELL), how)
 
 
-def _with_counted(cells: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Add ``counted``: whether ``inventory`` has a row for the cell. Its day masks are all that is joined."""
-    masks = daysets.day_masks(inventory, SITE)
-    blocks = derive(cells, block=daysets.block_of("date")).join(masks, [*SITE, "block"], "left")
-    return blocks.selectExpr(*cells.columns, f"coalesce((days & {daysets.bit_of('date')}) <> 0, false) AS counted")
-
-
 def on_stocked_days(cells: DataFrame, inventory: DataFrame) -> DataFrame:
     """The ``cells`` for which ``inventory``, raw or silver, has a row: those that reach the gold table."""
-    return _with_counted(cells, inventory).where("counted").drop("counted")
+    masks = daysets.day_masks(inventory, SITE)
+    blocks = derive(cells, block=daysets.block_of("date")).join(masks, [*SITE, "block"], "left")
+    return blocks.where(_COUNTED).select(*cells.columns)
 
 
 def _zero_filled(cells: DataFrame) -> DataFrame:
@@ -145,10 +144,12 @@ def reconciliation(orders: DataFrame, inventory: DataFrame) -> DataFrame:
 
     The outcomes are ``null_key`` (no region or product), ``unknown_site`` (never stocked),
     ``no_stock_row`` (no count on the order day) and ``matched``. All four are always listed.
+    Orders look their day up in the stock table's day masks, so they are shuffled once at most.
     """
-    dated = orders.withColumnRenamed("order_date", "date")
-    placed = aggregate(dated, CELL, orders="count(*)", quantity="sum(quantity)")
-    cells = union_all([_with_counted(placed, inventory), inventory.selectExpr(*SITE, "true AS counted")])
+    masks = checkpointed(daysets.day_masks(inventory, SITE))
+    dated = orders.selectExpr("order_date AS date", *SITE, f"{daysets.block_of('order_date')} AS block", "quantity")
+    placed = derive(lookup(dated, masks, [*SITE, "block"], row_count=orders.count()), orders="1", counted=_COUNTED)
+    cells = union_all([placed, masks.selectExpr(*SITE, "true AS counted")])
     sums = {"orders": total("orders"), "quantity": total("quantity")}
     outcome = """CASE
         WHEN region IS NULL OR product IS NULL THEN 'null_key'

@@ -83,3 +83,14 @@ def test_a_backlog_moves_orders_once_and_sums_a_hot_site_first(spark, tmp_path):
         work = work_of(spark, "order_backlog", folder)
     assert work.most_read_by_a_task < MOST_ROWS
     assert work.shuffle_written < 2.5 * len(CELLS)
+
+
+def test_a_silver_profile_shuffles_order_numbers_and_no_cells(spark, full_grid):
+    assert work_of(spark, "silver_profile_report", full_grid).shuffle_written < 1.5 * len(CELLS)
+
+
+def test_orders_meet_more_stock_masks_than_a_broadcast_holds_in_one_shuffle(spark, full_grid):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        work = work_of(spark, "gold_reconciliation", full_grid)
+    assert work.most_read_by_a_task < MOST_ROWS
+    assert work.shuffle_written < 1.5 * len(CELLS)
