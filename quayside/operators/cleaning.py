@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 
 from quayside.functions import daysets
 from quayside.functions.frames import aggregate, derive, keep_first
-from quayside.functions.joins import sift
+from quayside.functions.joins import per_key
 from quayside.functions.sizing import is_large
 from quayside.schemas import CELL, INVENTORY, ORDERS, PRODUCTION, SITE
-from quayside.session import checkpointed
 
 DELIVERED = "actual_delivery_date IS NOT NULL"
 
@@ -55,9 +54,8 @@ def _one_per_cell(rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) ->
     """``choose(rows)``, which keeps one row of each cell. In a large table, rows without a rival do not move."""
     if not is_large(rows.sparkSession, rows.count()):
         return choose(rows)
-    repeated = daysets.dates_in(checkpointed(daysets.repeat_masks(rows, SITE)), SITE)
-    contested, alone = sift(rows, repeated, CELL)
-    return choose(contested).unionByName(alone)
+    contested, alone, contested_count = daysets.sift_repeats(rows, SITE)
+    return per_key(contested, CELL, contested_count, choose).unionByName(alone)
 
 
 def silver_production(production: DataFrame) -> DataFrame:

@@ -36,6 +36,12 @@ def mostly_unstocked(tmp_path_factory):
     return write_extract(tmp_path_factory.mktemp("unstocked"), TABLES | {"inventory": TABLES["inventory"][:900]})
 
 
+@pytest.fixture(scope="module")
+def sent_twice(tmp_path_factory):
+    again = {name: TABLES[name] + [(*row[:-1], 90) for row in TABLES[name]] for name in ("production", "inventory")}
+    return write_extract(tmp_path_factory.mktemp("twice"), TABLES | again)
+
+
 def work_of(spark, name: str, folder: str) -> Work:
     with measured(spark) as work:
         result = all_queries()[name](spark, folder).toArrow()
@@ -94,3 +100,8 @@ def test_orders_meet_more_stock_masks_than_a_broadcast_holds_in_one_shuffle(spar
         work = work_of(spark, "gold_reconciliation", full_grid)
     assert work.most_read_by_a_task < MOST_ROWS
     assert work.shuffle_written < 1.5 * len(CELLS)
+
+
+@pytest.mark.parametrize("name", ["silver_inventory", "silver_production"])
+def test_a_table_in_which_every_cell_repeats_is_cleaned_in_many_tasks(spark, sent_twice, name):
+    assert work_of(spark, name, sent_twice).most_read_by_a_task < MOST_ROWS
