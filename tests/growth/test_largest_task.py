@@ -105,3 +105,11 @@ def test_orders_meet_more_stock_masks_than_a_broadcast_holds_in_one_shuffle(spar
 @pytest.mark.parametrize("name", ["silver_inventory", "silver_production"])
 def test_a_table_in_which_every_cell_repeats_is_cleaned_in_many_tasks(spark, sent_twice, name):
     assert work_of(spark, name, sent_twice).most_read_by_a_task < MOST_ROWS
+
+
+MATCHING_REGIONS = ["stock_placement_kpis"]
+
+
+@pytest.mark.parametrize("name", MATCHING_REGIONS)
+def test_the_regions_of_a_product_meet_in_many_tasks(spark, full_grid, name):
+    assert work_of(spark, name, full_grid).most_read_by_a_task < MOST_ROWS
