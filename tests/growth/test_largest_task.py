@@ -102,7 +102,7 @@ def test_orders_meet_more_stock_masks_than_a_broadcast_holds_in_one_shuffle(spar
     assert work.shuffle_written < 1.5 * len(CELLS)
 
 
-@pytest.mark.parametrize("name", ["silver_inventory", "silver_production"])
+@pytest.mark.parametrize("name", ["silver_inventory", "silver_production", "stockout_risk_model"])
 def test_a_table_in_which_every_cell_repeats_is_cleaned_in_many_tasks(spark, sent_twice, name):
     assert work_of(spark, name, sent_twice).most_read_by_a_task < MOST_ROWS
 
