@@ -107,7 +107,7 @@ def test_a_table_in_which_every_cell_repeats_is_cleaned_in_many_tasks(spark, sen
     assert work_of(spark, name, sent_twice).most_read_by_a_task < MOST_ROWS
 
 
-MATCHING_REGIONS = ["stock_placement_kpis", "transfer_plan", "imbalance_by_overflow_region"]
+MATCHING_REGIONS = ["stock_placement_kpis", "transfer_plan", "imbalance_by_overflow_region", "imbalance_pairs"]
 
 
 @pytest.mark.parametrize("name", MATCHING_REGIONS)
