@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from quayside.functions.joins import HOT_KEY_ROWS_SETTING
+from quayside.plans import gold
+from quayside.queries import inputs
 from quayside.queries.catalog import all_queries
 from quayside.queries.statements import has_statement
 from quayside.session import session_settings
@@ -42,6 +44,18 @@ def sent_twice(tmp_path_factory):
     return write_extract(tmp_path_factory.mktemp("twice"), TABLES | again)
 
 
+@pytest.fixture(scope="module")
+def one_day_per_site(tmp_path_factory):
+    """Made up for these tests: as many sites as cells, so that no subtotal per site is smaller than its input."""
+    cells = [(on % 3, region, f"{product}-{on}") for on, region, product in CELLS]
+    tables = {
+        "orders": [order(row, on, on + row % 9, region, product) for row, (on, region, product) in enumerate(cells)],
+        "production": [output(on, 40, 50, f"{region}-1", region, product) for on, region, product in cells],
+        "inventory": [count(on, 0 if region == "NA" else 150 + on, 100, region, item) for on, region, item in cells],
+    }
+    return write_extract(tmp_path_factory.mktemp("sites"), tables)
+
+
 def work_of(spark, name: str, folder: str) -> Work:
     with measured(spark) as work:
         result = all_queries()[name](spark, folder).toArrow()
@@ -113,3 +127,17 @@ MATCHING_REGIONS = ["stock_placement_kpis", "transfer_plan", "imbalance_by_overf
 @pytest.mark.parametrize("name", MATCHING_REGIONS)
 def test_the_regions_of_a_product_meet_in_many_tasks(spark, full_grid, name):
     assert work_of(spark, name, full_grid).most_read_by_a_task < MOST_ROWS
+
+
+def test_the_months_of_very_many_sites_are_listed_in_many_tasks(spark, lake, one_day_per_site):
+    inputs.lake_with_silver(spark, one_day_per_site, lake.root)
+    with measured(spark) as work:
+        table = gold.build(lake)
+    assert_matches_sql(table, "gold_obt", one_day_per_site)
+    assert work.most_read_by_a_task < MOST_ROWS
+
+
+def test_busy_neighbouring_sites_do_not_share_one_range(spark, tmp_path):
+    rush = [order(-row, row % 150, row % 157, "EU", f"P{row % 13:02d}") for row in range(1, 18_000)]
+    folder = write_extract(tmp_path, TABLES | {"orders": TABLES["orders"] + rush})
+    assert work_of(spark, "gold_profile_report", folder).most_read_by_a_task < MOST_ROWS + 2000
