@@ -141,3 +141,11 @@ def test_busy_neighbouring_sites_do_not_share_one_range(spark, tmp_path):
     rush = [order(-row, row % 150, row % 157, "EU", f"P{row % 13:02d}") for row in range(1, 18_000)]
     folder = write_extract(tmp_path, TABLES | {"orders": TABLES["orders"] + rush})
     assert work_of(spark, "gold_profile_report", folder).most_read_by_a_task < MOST_ROWS + 2000
+
+
+def test_rarely_counted_stock_is_searched_for_repeats_in_many_tasks(spark, tmp_path):
+    """Counts that lie 64 days apart take a day mask each."""
+    counts = [count(64 * on, LEVELS[region], 100, region, product) for on, region, product in CELLS]
+    folder = write_extract(tmp_path, {"inventory": counts + counts[::50]})
+    assert work_of(spark, "stockout_risk_model", folder).most_read_by_a_task < MOST_ROWS
+    assert work_of(spark, "silver_inventory", folder).most_read_by_a_task < MOST_ROWS
