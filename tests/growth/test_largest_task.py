@@ -149,3 +149,7 @@ def test_rarely_counted_stock_is_searched_for_repeats_in_many_tasks(spark, tmp_p
     folder = write_extract(tmp_path, {"inventory": counts + counts[::50]})
     assert work_of(spark, "stockout_risk_model", folder).most_read_by_a_task < MOST_ROWS
     assert work_of(spark, "silver_inventory", folder).most_read_by_a_task < MOST_ROWS
+
+
+def test_very_many_overflowing_sites_are_summed_in_many_tasks(spark, one_day_per_site):
+    assert work_of(spark, "imbalance_by_overflow_region", one_day_per_site).most_read_by_a_task < MOST_ROWS
