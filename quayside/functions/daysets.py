@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quayside.functions.frames import aggregate, derive, total
-from quayside.functions.joins import sift
+from quayside.functions.joins import sift, strays
 from quayside.functions.sizing import merged_in_tasks, outgrows_session
 
 BLOCK_DAYS = 64
@@ -82,5 +82,6 @@ def sift_repeats(rows: DataFrame, by: Sequence[str], row_count: int) -> tuple[Da
     """
     masks = merged_in_tasks(repeat_masks(rows, by), row_count, checkpoint=True)
     contested, alone = sift(rows, dates_in(masks, by), ["date", *by])
-    [passing] = masks.selectExpr(total("bit_count(days) + surplus")).first()
+    [repeats] = masks.selectExpr(total("bit_count(days) + surplus")).first()
+    passing = repeats + strays(rows.sparkSession, row_count)
     return contested, alone, contested.count() if outgrows_session(rows.sparkSession, passing) else passing

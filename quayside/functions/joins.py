@@ -31,6 +31,7 @@ _SIGHTINGS = 100
 
 # A key filter has a 64-bit word per four keys, and then lets through about one in 200 of the other rows.
 _KEYS_PER_WORD = 4
+_ROWS_PER_STRAY = 200
 
 # Bounds the filter's broadcast. From eight million keys on, more rows pass it and take the exact join.
 MAX_FILTER_WORDS = 2**21
@@ -94,6 +95,11 @@ def sift(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> tuple[DataFra
     return probed.where(passes).select(*rows.columns), probed.where(f"NOT {passes}").select(*rows.columns)
 
 
+def strays(spark: SparkSession, row_count: int) -> int:
+    """About how many of ``row_count`` rows ``sift`` lets through although their key is not in the table."""
+    return row_count if _broadcast_limit(spark) < 0 else row_count // _ROWS_PER_STRAY
+
+
 def without_keys_of(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """``lacking_key_in`` for a stored ``table`` of any size. At most the rows that may be in it are shuffled."""
     if fits_broadcast(table):

@@ -153,3 +153,8 @@ def test_rarely_counted_stock_is_searched_for_repeats_in_many_tasks(spark, tmp_p
 
 def test_very_many_overflowing_sites_are_summed_in_many_tasks(spark, one_day_per_site):
     assert work_of(spark, "imbalance_by_overflow_region", one_day_per_site).most_read_by_a_task < MOST_ROWS
+
+
+def test_without_broadcasts_stock_is_still_cleaned_and_paired_in_many_tasks(spark, full_grid):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert work_of(spark, "imbalance_pairs", full_grid).most_read_by_a_task < MOST_ROWS
