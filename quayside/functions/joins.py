@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.frames import aggregate, derive, union_all
-from quayside.functions.sizing import byte_setting, outgrows_session, spread
+from quayside.functions.sizing import byte_setting, merged_in_tasks, outgrows_session, spread
 from quayside.session import checkpointed
 
 # Session setting: from about how many rows on a key is kept out of the shuffle.
@@ -86,10 +86,11 @@ def sift(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> tuple[DataFra
     if _broadcast_limit(rows.sparkSession) < 0 or rows.select(*key).dtypes != table.select(*key).dtypes:
         return rows, rows.limit(0)
     hashed = f"xxhash64({', '.join(key)})"
-    word = f"pmod(shiftright(_hash, 24), {min(table.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)})"
+    key_count = table.count()
+    word = f"pmod(shiftright(_hash, 24), {min(key_count // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)})"
     bits = " | ".join(f"shiftleft(1L, INT(shiftright(_hash, {shift}) & 63))" for shift in range(0, 24, 6))
     keys = derive(table.selectExpr(f"{hashed} AS _hash"), _word=word)
-    words = checkpointed(aggregate(keys, ["_word"], _bits=f"bit_or({bits})"))
+    words = merged_in_tasks(aggregate(keys, ["_word"], _bits=f"bit_or({bits})"), key_count, checkpoint=True)
     probed = derive(rows, _hash=hashed).join(F.broadcast(words), F.expr(f"_word = {word}"), "left")
     passes = f"(({bits}) & ~coalesce(_bits, 0L)) = 0"
     return probed.where(passes).select(*rows.columns), probed.where(f"NOT {passes}").select(*rows.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quayside.functions.joins import HOT_KEY_ROWS_SETTING
+from quayside.functions.joins import HOT_KEY_ROWS_SETTING, sift
 from quayside.plans import gold
 from quayside.queries import inputs
 from quayside.queries.catalog import all_queries
@@ -151,6 +151,15 @@ def test_rarely_counted_stock_is_searched_for_repeats_in_many_tasks(spark, tmp_p
     assert work_of(spark, "silver_inventory", folder).most_read_by_a_task < MOST_ROWS
 
 
+def test_a_filter_of_very_many_keys_is_built_in_many_tasks_and_misses_none(spark):
+    keys = spark.range(0, 40_000, 2, numPartitions=10)
+    with measured(spark) as work:
+        passing, others = sift(spark.range(40_000), keys, ["id"])
+    assert work.most_read_by_a_task < MOST_ROWS
+    assert passing.where("id % 2 = 0").count() == 20_000
+    assert 19_000 < others.count() == 40_000 - passing.count()
+
+
 def test_very_many_overflowing_sites_are_summed_in_many_tasks(spark, one_day_per_site):
     assert work_of(spark, "imbalance_by_overflow_region", one_day_per_site).most_read_by_a_task < MOST_ROWS
 
